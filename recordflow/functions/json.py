@@ -52,6 +52,11 @@ def whole_number(v: Column, path: str, type_name: str = "bigint") -> Column:
             .when((kind == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast(type_name)))
 
 
+def json_integer(v: Column, path: str, type_name: str = "int") -> Column:
+    """A JSON integer that fits ``type_name``; text, fractions and null give null."""
+    return F.when(field_type(v, path).isin(*INTEGER_TYPES), F.try_variant_get(v, path, type_name))
+
+
 def truncated_number(v: Column, path: str) -> Column:
     """A count read leniently: integers as they are, fractions cut toward zero,
     integer strings as their value.  Anything else gives null."""

@@ -19,7 +19,6 @@ from recordflow.session import new_run_dir
 from recordflow.sources import logs, versions
 
 TXN_TABLE = "txn_records"
-ORDER = F.struct(*[F.col(c) for c in logs.LOG_ORDER])
 
 
 def classify_transactions(df: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def classify_transactions(df: DataFrame) -> DataFrame:
     return doc.select(
         "*",
         binary.decode_int32(F.col("key")).alias("account"),
-        json.whole_number(v, "$.accountNo", "int").alias("account_no"),
+        json.json_integer(v, "$.accountNo", "int").alias("account_no"),
         json.text_field(v, "$.name").alias("name"),
         json.text_field(v, "$.timestamp").alias("event_time"),
         amount.alias("amount"),
@@ -61,7 +60,7 @@ def valid_transactions(df: DataFrame, dedup: bool = True) -> DataFrame:
 
 def fold_balances(valid: DataFrame) -> DataFrame:
     """Count, 64-bit balance, and name and timestamp of the last record in log order."""
-    last = F.max_by(F.struct("name", "event_time"), ORDER)
+    last = F.max_by(F.struct("name", "event_time"), logs.log_order())
     return (valid.groupBy("account")
             .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), last.alias("_last"))
             .select("account", "count", F.col("_last.name").alias("name"), "balance",

@@ -21,7 +21,6 @@ from recordflow.sources import logs, sinks, versions
 POST_TABLE = "post_records"
 TRACKED_TERMS = ["COVID-19"]
 FOLLOWER_THRESHOLD = 10000
-ORDER = F.struct(*[F.col(c) for c in logs.LOG_ORDER])
 
 
 def post_fields(df: DataFrame, terms=TRACKED_TERMS) -> DataFrame:
@@ -110,7 +109,7 @@ def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     tags = F.transform(F.try_variant_get(F.col("doc"), "$.entities.hashtags", "array<variant>"),
                        lambda e: F.lower(F.try_variant_get(e, "$.text", "string")))
     rows = rows.withColumn("_tags", F.array_distinct(F.filter(F.coalesce(tags, F.array()), lambda t: t.isNotNull())))
-    last = F.max_by(F.struct("_tags", "author"), ORDER)
+    last = F.max_by(F.struct("_tags", "author"), logs.log_order())
     per_post = rows.groupBy(*post_identity(rows)).agg(last.alias("_p"))
     exploded = per_post.select(F.explode("_p._tags").alias("hashtag"), F.col("_p.author").alias("author"))
     return exploded.groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"),
@@ -121,7 +120,7 @@ def author_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per author: distinct posts, latest screen name and followers, tracked posts."""
     rows = posts(spark, folder).filter(F.col("doc").isNotNull() & F.col("author").isNotNull())
     no_id = F.col("id_str").isNull()
-    last = F.max_by(F.struct("screen_name", "followers"), ORDER)
+    last = F.max_by(F.struct("screen_name", "followers"), logs.log_order())
     agg = rows.groupBy("author").agg(
         (F.count_distinct("id_str") + F.count_if(no_id)).alias("posts"),
         last.alias("_l"),
@@ -203,7 +202,7 @@ def upsert_documents(index: DataFrame, posts_rows: DataFrame) -> DataFrame:
     order replaces the whole document.  Copies and replays cannot change it."""
     stored = posts_rows.filter(F.col("reason").isNull())
     latest = (stored.groupBy(F.col("id_str").alias("doc_id"))
-              .agg(F.max_by("value_text", ORDER).alias("document")))
+              .agg(F.max_by("value_text", logs.log_order()).alias("document")))
     kept = index.select("doc_id", "document").join(latest.select("doc_id"), "doc_id", "left_anti")
     return kept.unionByName(latest)
 

@@ -53,6 +53,11 @@ DOCUMENTS_SCHEMA = T.StructType([
 ])
 
 
+def log_order() -> F.Column:
+    """Log order as one comparable struct: record time, partition, offset."""
+    return F.struct(*[F.col(c) for c in LOG_ORDER])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
