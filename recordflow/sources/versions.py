@@ -1,63 +1,99 @@
-"""Tables kept as immutable versions, with a log of what was merged.
-
-Each version is a complete parquet table in its own folder and is never
-overwritten, so a job can read version n while writing n+1.  A version
-becomes current only when its log entry is written, after its data; the log
-entry also names the input merged into it, which lets a repeated merge be
-recognised and skipped.  All I/O goes through Spark, so the folder may live
-on any file system the cluster can reach.
+"""Tables kept as immutable versions or as logged batches.
+
+Nothing is overwritten or deleted.  Data is written first, to a folder with a
+fresh name; it counts only once a log entry naming that folder is written.
+A crash between the two leaves an unnamed folder that readers ignore, and the
+retry writes a new one.  Log entries also name the input merged (a version)
+or the batch appended, so a repeated merge or a replayed batch is recognised
+and skipped.  All I/O goes through Spark, so the folder may live on any file
+system the cluster reaches.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("input_id", T.StringType(), True),
+    T.StructField("data_path", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
 
-class VersionedTable:
+class _Log:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
-    def log(self) -> list:
-        """The committed log entries (one small row per version)."""
+    def entries(self) -> list:
+        """Committed entries, one small row each (metadata, not data)."""
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
         except AnalysisException:
             return []
         return sorted(rows, key=lambda r: r.version)
 
+    def write(self, df: DataFrame, version: int, input_id: str | None) -> str:
+        data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(data_path)
+        entry = self.spark.createDataFrame(
+            [(version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        return data_path
+
+
+class VersionedTable(_Log):
+    """A table whose every change is a new complete version."""
+
     def current(self) -> int | None:
-        entries = self.log()
+        entries = self.entries()
         return entries[-1].version if entries else None
 
     def has_input(self, input_id: str) -> bool:
-        return any(r.input_id == input_id for r in self.log())
+        return any(r.input_id == input_id for r in self.entries())
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.current() if version is None else version
-        if version is None:
+        entries = {r.version: r for r in self.entries()}
+        if not entries:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(self._version_path(version))
+        version = max(entries) if version is None else version
+        return self.spark.read.parquet(entries[version].data_path)
 
     def commit(self, df: DataFrame, input_id: str | None = None) -> int:
         """Write ``df`` as the next version, then publish it in the log."""
         current = self.current()
         version = 0 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(self._version_path(version))
-        entry = self.spark.createDataFrame(
-            [(version, input_id, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        self.write(df, version, input_id)
         return version
+
+
+class BatchTable(_Log):
+    """An append-only table of micro-batch outputs, each written once.
+
+    ``append`` is idempotent on the batch id, which makes a ``foreachBatch``
+    sink exactly-once across replays after a failure or restart.
+    """
+
+    def has_batch(self, batch_id: int) -> bool:
+        return any(r.version == batch_id for r in self.entries())
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        if self.has_batch(batch_id):
+            return False
+        self.write(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, f"batch-{batch_id}")
+        return True
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        paths = [r.data_path for r in self.entries()]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed batch in {self.path}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
