@@ -52,6 +52,29 @@ def whole_number(v: Column, path: str, type_name: str = "bigint") -> Column:
             .when((kind == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast(type_name)))
 
 
+def number_parts(v: Column, path: str, prefix: str) -> list[Column]:
+    """The raw pieces a number is read from: its VARIANT type name, its text
+    and its value as a 64-bit integer.  Extract them once, then combine them
+    with :func:`whole_number_of` or :func:`truncated_number_of`."""
+    return [field_type(v, path).alias(f"{prefix}_type"), text_field(v, path).alias(f"{prefix}_text"),
+            F.try_variant_get(v, path, "bigint").alias(f"{prefix}_long")]
+
+
+def whole_number_of(kind: Column, as_text: Column, as_long: Column) -> Column:
+    """:func:`whole_number` from pieces extracted by :func:`number_parts`."""
+    return (F.when(kind.isin(*INTEGER_TYPES), as_long)
+            .when((kind == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
+
+
+def truncated_number_of(kind: Column, as_text: Column, as_long: Column) -> Column:
+    """:func:`truncated_number` from pieces extracted by :func:`number_parts`."""
+    numeric = F.lit(False)
+    for prefix in NUMBER_PREFIXES:
+        numeric = numeric | kind.startswith(prefix)
+    return (F.when(numeric, as_long)
+            .when((kind == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
+
+
 def json_integer(v: Column, path: str, type_name: str = "int") -> Column:
     """A JSON integer that fits ``type_name``; text, fractions and null give null."""
     return F.when(field_type(v, path).isin(*INTEGER_TYPES), F.try_variant_get(v, path, type_name))

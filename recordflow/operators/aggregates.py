@@ -41,7 +41,7 @@ def count_current_values_changelog(df: DataFrame, keys: Sequence[str], value: st
     step-1 row.  Both scans (per key for p, per value for the counts) are
     chunked by record time, so hot keys and popular values stay parallel.
     """
-    staged = scan.cluster_by_chunk(scan.with_chunk(df), list(keys), logs.POSITION)
+    staged = scan.cluster_by_chunk(scan.with_chunk(df), list(keys), dedup=True)
     prev = scan.carry_last(staged, list(keys), logs.LOG_ORDER, F.struct(F.col(value).alias("v")), "_prev")
     moves = prev.select(
         "topic", "partition", "offset", "timestamp", scan.CHUNK,
@@ -59,5 +59,5 @@ def count_current_values_changelog(df: DataFrame, keys: Sequence[str], value: st
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
     """The aggregate after each record: running sums per key in log order."""
-    staged = scan.cluster_by_chunk(scan.with_chunk(df), list(keys), logs.POSITION)
+    staged = scan.cluster_by_chunk(scan.with_chunk(df), list(keys), dedup=True)
     return scan.running_sums(staged, list(keys), logs.LOG_ORDER, measures)

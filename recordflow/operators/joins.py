@@ -58,7 +58,7 @@ def asof_rows(table: DataFrame, records: DataFrame, key: str = "user",
                      F.lit(None).cast("string").alias(item))
     r = records.select(*cols, F.lit(1).alias("side"),
                        F.lit(None).cast(t.schema["_ver"].dataType).alias("_ver"), F.col(item))
-    merged = scan.cluster_by_chunk(scan.with_chunk(t.unionByName(r)), [key], logs.POSITION)
+    merged = scan.cluster_by_chunk(scan.with_chunk(t.unionByName(r)), [key], dedup=True)
     scanned = scan.carry_last(merged, [key], ASOF_ORDER, F.col("_ver"), "_state")
     return scanned.filter(F.col("side") == 1)
 

@@ -34,16 +34,14 @@ def with_chunk(df: DataFrame, time_col: str = "timestamp",
     return df.withColumn(CHUNK, F.floor(F.unix_micros(F.col(time_col)) / (chunk_seconds * 1_000_000)))
 
 
-def cluster_by_chunk(df: DataFrame, keys: Sequence[str], dedup_on: Sequence[str] | None = None) -> DataFrame:
+def cluster_by_chunk(df: DataFrame, keys: Sequence[str], dedup: bool = False) -> DataFrame:
     """Hash-partition by (keys, chunk); optionally drop copies of a position.
 
     Copies are equal in every column, so they share key and chunk and meet in
-    one partition: dropping them here reuses the same shuffle.
+    one partition: ``distinct`` here reuses the same shuffle.
     """
     out = df.repartition(*keys, CHUNK)
-    if dedup_on:
-        out = out.dropDuplicates([*keys, CHUNK, *dedup_on])
-    return out
+    return out.distinct() if dedup else out
 
 
 def with_offset_chunk(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:

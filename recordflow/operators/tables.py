@@ -48,4 +48,4 @@ def upsert_latest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], va
 
 def ordered_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct records clustered by (key, time chunk) for ordered scans."""
-    return scan.cluster_by_chunk(scan.with_chunk(df), list(keys), logs.POSITION)
+    return scan.cluster_by_chunk(scan.with_chunk(df), list(keys), dedup=True)

@@ -29,23 +29,29 @@ def classify_transactions(df: DataFrame) -> DataFrame:
     timestamp missing; JSON null is present), ``amount`` (missing, null,
     fractional, not a whole number or beyond 64 bits).  ``reason`` is null for
     valid records.
+
+    The value is parsed once.  Its fields are extracted once, inside a
+    generator, so later filters on ``reason`` cannot be pushed down into
+    copies of the parse.
     """
-    doc = records.json_value(df, "_doc")
+    parsed = records.json_value(df, "_doc")
     v = F.col("_doc")
-    amount = json.whole_number(v, "$.amount")
-    reason = (F.when(F.col("key").isNull() | (F.octet_length("key") != 4), F.lit("key"))
-              .when(v.isNull(), F.lit("json"))
-              .when(~json.has_field(v, "$.name") | ~json.has_field(v, "$.timestamp"), F.lit("field"))
-              .when(amount.isNull(), F.lit("amount")))
-    return doc.select(
-        "*",
+    pieces = F.struct(
         binary.decode_int32(F.col("key")).alias("account"),
         json.json_integer(v, "$.accountNo", "int").alias("account_no"),
         json.text_field(v, "$.name").alias("name"),
         json.text_field(v, "$.timestamp").alias("event_time"),
-        amount.alias("amount"),
-        reason.alias("reason"),
-    ).drop("_doc")
+        v.isNull().alias("_bad_json"),
+        (json.has_field(v, "$.name") & json.has_field(v, "$.timestamp")).alias("_has_fields"),
+        *json.number_parts(v, "$.amount", "_amount"))
+    flat = parsed.select(*df.columns, F.inline(F.array(pieces)))
+    amount = json.whole_number_of(F.col("_amount_type"), F.col("_amount_text"), F.col("_amount_long"))
+    reason = (F.when(F.col("key").isNull() | (F.octet_length("key") != 4), F.lit("key"))
+              .when(F.col("_bad_json"), F.lit("json"))
+              .when(~F.col("_has_fields"), F.lit("field"))
+              .when(amount.isNull(), F.lit("amount")))
+    return flat.select(*df.columns, "account", "account_no", "name", "event_time", amount.alias("amount"),
+                       reason.alias("reason"))
 
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +113,14 @@ def balance_as_of(spark: SparkSession, folder: str, cutoff: str = "2026-06-15T00
 
 
 def ordered_valid(df: DataFrame) -> DataFrame:
-    """Valid transactions clustered by (account, time chunk), copies dropped in
-    the same shuffle, ready for ordered per-account scans."""
-    valid = classify_transactions(df).filter(F.col("reason").isNull())
-    return scan.cluster_by_chunk(scan.with_chunk(valid), ["account"], logs.POSITION)
+    """Valid transactions clustered by (account, time chunk), ready for
+    ordered per-account scans.  The account comes from the key alone, so
+    copies are dropped in the same shuffle and payloads are decoded after
+    it."""
+    keyed = scan.with_chunk(df.withColumn("_acct", binary.decode_int32(F.col("key"))))
+    clustered = scan.cluster_by_chunk(keyed, ["_acct"], dedup=True)
+    valid = classify_transactions(clustered.drop("_acct")).filter(F.col("reason").isNull())
+    return valid
 
 
 def running_balances(df: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ def preference_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def colour_switches(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: valid lines, actual colour changes, current colour, first and last time."""
-    pairs = scan.cluster_by_chunk(scan.with_chunk(colour_pairs(colour_lines(spark, folder))), ["user"],
-                                  logs.POSITION)
+    pairs = scan.cluster_by_chunk(scan.with_chunk(colour_pairs(colour_lines(spark, folder))), ["user"], dedup=True)
     prev = scan.carry_last(pairs, ["user"], logs.LOG_ORDER, F.struct(F.col("colour").alias("v")), "_prev")
     switch = F.col("_prev").isNotNull() & (F.col("_prev.v") != F.col("colour"))
     last = F.max_by("colour", F.struct(*[F.col(c) for c in logs.LOG_ORDER]))

@@ -24,18 +24,25 @@ FOLLOWER_THRESHOLD = 10000
 
 
 def post_fields(df: DataFrame, terms=TRACKED_TERMS) -> DataFrame:
-    """Envelope records with the post's fields decoded."""
-    doc = records.json_value(df, "doc")
+    """Envelope records with the post's fields decoded.
+
+    The value is parsed once and each field extracted once, inside a
+    generator, so later filters on the fields cannot be pushed down into
+    copies of the parse.
+    """
+    parsed = records.json_value(df, "doc")
     d = F.col("doc")
-    return doc.select(
-        "*",
+    pieces = F.struct(
         text.utf8(F.col("value")).alias("value_text"),
         json.text_field(d, "$.text").alias("text"),
         json.text_field(d, "$.id_str").alias("id_str"),
         json.text_field(d, "$.user.id_str").alias("author"),
         json.text_field(d, "$.user.screen_name").alias("screen_name"),
-        F.coalesce(json.truncated_number(d, "$.user.followers_count"), F.lit(0)).alias("followers"),
-    ).withColumn("tracked", text.mentions(F.col("text"), terms))
+        *json.number_parts(d, "$.user.followers_count", "_f"))
+    flat = parsed.select(*df.columns, "doc", F.inline(F.array(pieces)))
+    followers = F.coalesce(json.truncated_number_of(F.col("_f_type"), F.col("_f_text"), F.col("_f_long")), F.lit(0))
+    return flat.select(*df.columns, "doc", "value_text", "text", "id_str", "author", "screen_name",
+                       followers.alias("followers"), text.mentions(F.col("text"), terms).alias("tracked"))
 
 
 def posts(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:

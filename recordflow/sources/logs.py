@@ -82,10 +82,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log position.
 
-    Positions are spread evenly by the hash of (topic, partition, offset), so
-    this shuffle has no hot key even when one record key dominates.
+    Copies of a position are equal in every column, so a plain ``distinct``
+    keeps one of each; it runs as a hash aggregation whose shuffle spreads
+    positions evenly, with no hot key even when one record key dominates.
+    Streams drop copies by position, which keeps their state small.
     """
-    return df.dropDuplicates(POSITION)
+    if df.isStreaming:
+        return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def read_all_logs(spark: SparkSession, folder: str, tables=None) -> DataFrame:
