@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import shared_dir
+
 # Width of a time chunk.  A key holding a third of 100 TB over a month of
 # record time puts under a gigabyte into a one-minute chunk.
 DEFAULT_CHUNK_SECONDS = 60
@@ -44,6 +46,19 @@ def cluster_by_chunk(df: DataFrame, keys: Sequence[str], dedup: bool = False) ->
     return out.distinct() if dedup else out
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write prepared rows once to the shared checkpoint folder.
+
+    A chunked scan reads its rows twice (chunk summaries, then the per-row
+    pass), so without this the scan, shuffle and payload decoding would all
+    run twice.  The checkpoint keeps the (key, chunk) partitioning, so the
+    windows after it need no new shuffle, and it lives on shared storage, so
+    it survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_offset_chunk(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Chunk a partition's records by offset range instead of record time."""
     return df.withColumn(CHUNK, F.floor(F.col("offset") / chunk_offsets))
@@ -60,7 +75,7 @@ def running_agg(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     names = list(measures)
-    staged = df.withColumns({f"_m_{n}": c for n, c in measures.items()})
+    staged = materialize(df.withColumns({f"_m_{n}": c for n, c in measures.items()}))
     totals = staged.groupBy(*keys, CHUNK).agg(*[agg(f"_m_{n}").alias(f"_t_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, CHUNK, *[agg(f"_t_{n}").over(before).alias(f"_c_{n}") for n in names])
@@ -92,7 +107,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``include_current`` the row's own value counts.  ``df`` must carry the
     chunk column (see :func:`with_chunk`).
     """
-    staged = df.withColumn("_v", value)
+    staged = materialize(df.withColumn("_v", value))
     order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
     # One row per non-empty chunk with its last value (null when it has none).
     summary = staged.groupBy(*keys, CHUNK).agg(

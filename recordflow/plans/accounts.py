@@ -119,8 +119,11 @@ def ordered_valid(df: DataFrame) -> DataFrame:
     it."""
     keyed = scan.with_chunk(df.withColumn("_acct", binary.decode_int32(F.col("key"))))
     clustered = scan.cluster_by_chunk(keyed, ["_acct"], dedup=True)
-    valid = classify_transactions(clustered.drop("_acct")).filter(F.col("reason").isNull())
-    return valid
+    valid = classify_transactions(clustered).filter(F.col("reason").isNull())
+    # Keep the clustering column itself as the account, so the partitioning
+    # carries over to the scans; the raw bytes are no longer needed.
+    return valid.select("partition", "offset", "timestamp", scan.CHUNK, F.col("_acct").alias("account"),
+                        "account_no", "name", "event_time", "amount")
 
 
 def running_balances(df: DataFrame) -> DataFrame:

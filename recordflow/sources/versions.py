@@ -31,14 +31,21 @@ class _Log:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def entries(self) -> list:
-        """Committed entries, one small row each (metadata, not data)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.version)
+        self._entries: list | None = None
+
+    def entries(self, refresh: bool = False) -> list:
+        """Committed entries, one small row each (metadata, not data).
+
+        Read once per object and after each write; pass ``refresh`` to see
+        entries other writers added since.
+        """
+        if self._entries is None or refresh:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r.version)
+        return self._entries
 
     def write(self, df: DataFrame, version: int, input_id: str | None) -> str:
         data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -46,6 +53,7 @@ class _Log:
         entry = self.spark.createDataFrame(
             [(version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        self._entries = None
         return data_path
 
 
@@ -68,8 +76,8 @@ class VersionedTable(_Log):
 
     def commit(self, df: DataFrame, input_id: str | None = None) -> int:
         """Write ``df`` as the next version, then publish it in the log."""
-        current = self.current()
-        version = 0 if current is None else current + 1
+        entries = self.entries(refresh=True)
+        version = entries[-1].version + 1 if entries else 0
         self.write(df, version, input_id)
         return version
 
