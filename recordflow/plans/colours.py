@@ -76,3 +76,27 @@ def colour_daily_moves(spark: SparkSession, folder: str) -> DataFrame:
                  last.alias("end_count"))
             .select("day", "colour", "gained", "lost", (F.col("gained") - F.col("lost")).alias("net"),
                     "end_count"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return.
+
+COLOUR_PAIRS_SQL = """
+WITH lines AS (SELECT DISTINCT partition, "offset", "timestamp",
+                      string_split(regexp_replace(lower(decode("value")), ',+$', ''), ',') AS f
+               FROM colour_lines WHERE "value" IS NOT NULL),
+pairs AS (SELECT partition, "offset", "timestamp", f[1] AS "user", f[2] AS colour FROM lines WHERE len(f) = 2)
+"""
+
+PARSE_COLOUR_PAIRS_SQL = COLOUR_PAIRS_SQL + """
+SELECT partition, "offset", "timestamp", "user", colour FROM pairs
+"""
+
+PREFERENCE_COUNT_SQL = COLOUR_PAIRS_SQL + """
+SELECT colour, count(*) AS count
+FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+      FROM pairs) WHERE rn = 1 GROUP BY colour
+"""
+
+PREFERENCE_COUNT_AS_OF_SQL = PREFERENCE_COUNT_SQL.replace(
+    "FROM colour_lines WHERE", """FROM colour_lines WHERE "timestamp" < TIMESTAMPTZ '2026-06-15 00:00:00+00' AND""")

@@ -81,3 +81,46 @@ def unconsumed_transactions(spark: SparkSession, folder: str, group_id: str = "b
     rows = unconsumed_records(logs.read_log_table(spark, folder, "txn_records"), logs.read_commits(spark, folder),
                               group_id, topic)
     return rows.select("partition", "offset", "timestamp", "key", "value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return.
+
+POSITIONS_SQL = """
+SELECT group_id, topic, partition, committed_offset, commit_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                   ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+      FROM offset_commits) WHERE rn = 1
+"""
+
+RESUME_POSITIONS_SQL = POSITIONS_SQL
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (""" + POSITIONS_SQL + """),
+recs AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM (
+  SELECT * FROM txn_records UNION ALL SELECT * FROM word_lines UNION ALL SELECT * FROM colour_lines
+  UNION ALL SELECT * FROM profile_changes UNION ALL SELECT * FROM purchase_records UNION ALL SELECT * FROM post_records)),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset, max("timestamp") AS last_record_time
+         FROM recs GROUP BY topic, partition)
+SELECT p.group_id, p.topic, p.partition, p.committed_offset, e.end_offset,
+       (SELECT count(*) FROM recs r WHERE r.topic = p.topic AND r.partition = p.partition
+                                     AND r."offset" >= p.committed_offset) AS lag,
+       e.last_record_time, p.commit_ts
+FROM pos p LEFT JOIN ends e ON p.topic = e.topic AND p.partition = e.partition
+"""
+
+COMMIT_REWINDS_SQL = """
+SELECT group_id, topic, partition, commit_ts, committed_offset, previous_offset
+FROM (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                            ORDER BY commit_ts, committed_offset) AS previous_offset
+      FROM (SELECT DISTINCT * FROM offset_commits))
+WHERE committed_offset < previous_offset
+"""
+
+UNCONSUMED_TRANSACTIONS_SQL = """
+WITH pos AS (SELECT partition, committed_offset FROM (""" + POSITIONS_SQL + """)
+             WHERE group_id = 'balance-app' AND topic = 'bank-transactions')
+SELECT t.partition, t."offset", t."timestamp", t."key", t."value"
+FROM (SELECT DISTINCT * FROM txn_records) t LEFT JOIN pos USING (partition)
+WHERE pos.committed_offset IS NULL OR t."offset" >= pos.committed_offset
+"""

@@ -141,3 +141,65 @@ def profile_snapshot_merge(spark: SparkSession, folder: str, table_dir: str | No
         merged = tables.upsert_latest(table.read(), changes.filter(F.col("timestamp") >= cut), ["user"], "profile")
         table.commit(merged, input_id=input_id)
     return table.read().select("user", "profile", "partition", "offset", "timestamp")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return.  Keys and values are decoded as UTF-8.
+
+PROFILE_RECORDS_SQL = """
+WITH prof AS (SELECT DISTINCT partition, "offset", "timestamp", decode("key") AS "user", decode("value") AS profile
+              FROM profile_changes WHERE "key" IS NOT NULL),
+last_prof AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "user"
+                                       ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn FROM prof)
+              WHERE rn = 1),
+buys AS (SELECT DISTINCT partition, "offset", "timestamp", decode("key") AS "user", decode("value") AS purchase
+         FROM purchase_records WHERE "key" IS NOT NULL AND "value" IS NOT NULL)
+"""
+
+LATEST_PROFILES_SQL = PROFILE_RECORDS_SQL + """
+SELECT "user", profile, partition, "offset", "timestamp" FROM last_prof WHERE profile IS NOT NULL
+"""
+
+DELETED_USERS_SQL = PROFILE_RECORDS_SQL + """
+SELECT l."user", l."timestamp" AS deleted_at, l.partition, l."offset",
+       (SELECT count(*) FROM prof p WHERE p."user" = l."user" AND p.profile IS NOT NULL) AS versions
+FROM last_prof l WHERE l.profile IS NULL
+"""
+
+PURCHASES_PER_USER_SQL = PROFILE_RECORDS_SQL + """
+SELECT "user", count(*) AS purchases FROM buys GROUP BY "user"
+"""
+
+ITEM_TOTALS_SQL = PROFILE_RECORDS_SQL + """
+SELECT regexp_extract(purchase, '^(.*) \\(([0-9]+)\\)$', 1) AS item, count(*) AS purchases,
+       CAST(sum(CAST(regexp_extract(purchase, '^(.*) \\(([0-9]+)\\)$', 2) AS BIGINT)) AS BIGINT) AS quantity,
+       count(DISTINCT "user") AS buyers
+FROM buys WHERE regexp_matches(purchase, '^(.*) \\(([0-9]+)\\)$') GROUP BY 1
+"""
+
+SNAPSHOT_JOIN_SQL = PROFILE_RECORDS_SQL + """
+SELECT b.partition, b."offset", b."user", b.purchase, l.profile,
+       CASE WHEN l.profile IS NOT NULL THEN 'User Details: ' || l.profile || ' Purchase Details: ' || b.purchase
+            ELSE ' Purchase Details: ' || b.purchase END AS joined
+FROM buys b LEFT JOIN (SELECT * FROM last_prof WHERE profile IS NOT NULL) l ON b."user" = l."user"
+"""
+
+LOOKUP_JOIN_SNAPSHOT_LEFT_SQL = SNAPSHOT_JOIN_SQL
+LOOKUP_JOIN_SNAPSHOT_INNER_SQL = "SELECT * FROM (" + SNAPSHOT_JOIN_SQL + ") WHERE profile IS NOT NULL"
+
+ENRICH_PURCHASES_LEFT_SQL = PROFILE_RECORDS_SQL + """
+, merged AS (
+  SELECT partition, "offset", "timestamp", 0 AS side, "user", {'v': profile} AS ver, NULL AS purchase FROM prof
+  UNION ALL
+  SELECT partition, "offset", "timestamp", 1 AS side, "user", NULL AS ver, purchase FROM buys),
+scanned AS (
+  SELECT *, last_value(ver IGNORE NULLS) OVER (PARTITION BY "user" ORDER BY "timestamp", side, partition, "offset"
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state
+  FROM merged)
+SELECT partition, "offset", "user", purchase, state.v AS profile,
+       CASE WHEN state.v IS NOT NULL THEN 'User Details: ' || state.v || ' Purchase Details: ' || purchase
+            ELSE ' Purchase Details: ' || purchase END AS joined
+FROM scanned WHERE side = 1
+"""
+
+ENRICH_PURCHASES_INNER_SQL = "SELECT * FROM (" + ENRICH_PURCHASES_LEFT_SQL + ") WHERE profile IS NOT NULL"
