@@ -51,9 +51,10 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 def move_users(key, chunks, state) -> Iterator[pd.DataFrame]:
     """Per user: each newer valid line moves the user from the stored colour
-    to the line's colour, giving -1 and +1 deltas.  Lines older than the
-    stored one are ignored, so disorder across batches cannot change the
-    final colours."""
+    to the line's colour, giving -1 and +1 deltas.  A line older than the
+    stored one moves nobody, so disorder across batches cannot change the
+    final colours; its colour still gets a 0 delta, so that every colour of
+    a valid line is reported."""
     rows = _rows(chunks, ["ts", "partition", "offset"])
     colour, order = None, None
     if state.exists:
@@ -63,6 +64,8 @@ def move_users(key, chunks, state) -> Iterator[pd.DataFrame]:
     for ts, part, off, new in zip(rows["ts"], rows["partition"], rows["offset"], rows["colour"]):
         here = (int(ts), int(part), int(off))
         if order is not None and here <= order:
+            out_colour.append(new)
+            out_delta.append(0)
             continue
         if colour is not None:
             out_colour.append(colour)
