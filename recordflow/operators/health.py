@@ -70,10 +70,11 @@ def late_records(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
 
 def hourly_volume(df: DataFrame) -> DataFrame:
     """Records, null values and payload bytes per topic per UTC hour."""
-    rows = logs.distinct_records(df).withColumn("hour", F.date_trunc("hour", "timestamp"))
+    rows = logs.distinct_records(df, F.date_trunc("hour", "timestamp").alias("hour"),
+                                 F.octet_length("value").alias("_bytes"))
     return rows.groupBy("topic", "hour").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("_bytes").isNull()).alias("null_values"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"))
 
 
 def hot_keys(df: DataFrame, n: int = 10) -> DataFrame:
@@ -82,7 +83,7 @@ def hot_keys(df: DataFrame, n: int = 10) -> DataFrame:
     ``row_number() <= n`` lets Spark keep only each task's local top ``n`` per
     topic before the shuffle, so no task ranks a whole topic's keys.
     """
-    keyed = logs.distinct_records(df).filter(F.col("key").isNotNull())
+    keyed = logs.distinct_records(df.filter(F.col("key").isNotNull()), "key")
     counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("records"), F.asc("key")))
     top = counts.withColumn("rank", rank).filter(F.col("rank") <= n)

@@ -35,7 +35,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     the unread count is then a partial aggregation.
     """
     pos = positions(logs.read_commits(spark, folder))
-    records = logs.distinct_records(logs.read_all_logs(spark, folder)).select(*logs.POSITION, "timestamp")
+    records = logs.distinct_records(logs.read_all_logs(spark, folder), "timestamp")
     ends = records.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"), F.max("timestamp").alias("last_record_time"))
     # Positions hold one row per group partition, a size set by the consumer

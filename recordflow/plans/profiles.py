@@ -25,15 +25,23 @@ def keyed_text(df: DataFrame, key_name: str, value_name: str) -> DataFrame:
     return df.withColumn(key_name, text.utf8(F.col("key"))).withColumn(value_name, text.utf8(F.col("value")))
 
 
-def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
-    rows = keyed_text(logs.read_log_table(spark, folder, PROFILE_TABLE), "user", "profile")
-    return rows.filter(F.col("user").isNotNull())
+def profile_changes(spark: SparkSession, folder: str, dedup: bool = False) -> DataFrame:
+    """Profile records with a non-null key, as text; with ``dedup`` one per
+    position (copies are dropped on the raw bytes, before decoding)."""
+    rows = logs.read_log_table(spark, folder, PROFILE_TABLE).filter(F.col("key").isNotNull())
+    if dedup:
+        rows = logs.distinct_records(rows, "timestamp", "key", "value")
+    return keyed_text(rows, "user", "profile")
 
 
-def purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase records with a non-null key and value."""
-    rows = keyed_text(logs.read_log_table(spark, folder, PURCHASE_TABLE), "user", "purchase")
-    return rows.filter(F.col("user").isNotNull() & F.col("purchase").isNotNull())
+def purchases(spark: SparkSession, folder: str, dedup: bool = False) -> DataFrame:
+    """Purchase records with a non-null key and value, as text; with
+    ``dedup`` one per position."""
+    rows = logs.read_log_table(spark, folder, PURCHASE_TABLE).filter(
+        F.col("key").isNotNull() & F.col("value").isNotNull())
+    if dedup:
+        rows = logs.distinct_records(rows, "timestamp", "key", "value")
+    return keyed_text(rows, "user", "purchase")
 
 
 def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +51,7 @@ def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def deleted_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose last record is a deletion, with when it happened."""
-    rows = logs.distinct_records(profile_changes(spark, folder))
+    rows = profile_changes(spark, folder, dedup=True)
     last = F.max_by(F.struct("profile", "timestamp", "partition", "offset"),
                     F.struct(*[F.col(c) for c in logs.LOG_ORDER]))
     per_user = rows.groupBy("user").agg(last.alias("_l"), F.count_if(F.col("profile").isNotNull()).alias("versions"))
@@ -80,13 +88,13 @@ def enrich_purchases_inner(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_join_snapshot_left(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase with the buyer's final profile (null when none)."""
     final = latest_profiles(spark, folder)
-    return joins.lookup_join(logs.distinct_records(purchases(spark, folder)), final, "left")
+    return joins.lookup_join(purchases(spark, folder, dedup=True), final, "left")
 
 
 def lookup_join_snapshot_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases whose buyer has a final profile, with it."""
     final = latest_profiles(spark, folder)
-    return joins.lookup_join(logs.distinct_records(purchases(spark, folder)), final, "inner")
+    return joins.lookup_join(purchases(spark, folder, dedup=True), final, "inner")
 
 
 def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +117,7 @@ def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchases_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase records per buyer key."""
-    return (logs.distinct_records(purchases(spark, folder)).groupBy("user")
+    return (purchases(spark, folder, dedup=True).groupBy("user")
             .agg(F.count(F.lit(1)).alias("purchases")))
 
 
@@ -117,7 +125,7 @@ def item_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed purchases, total quantity and distinct buyers per item
     from ``Item name (qty)`` texts."""
     pattern = r"(?s)^(.*) \(([0-9]+)\)$"
-    rows = (logs.distinct_records(purchases(spark, folder))
+    rows = (purchases(spark, folder, dedup=True)
             .filter(F.col("purchase").rlike(pattern))
             .withColumn("item", F.regexp_extract("purchase", pattern, 1))
             .withColumn("qty", F.regexp_extract("purchase", pattern, 2).try_cast("bigint")))

@@ -32,7 +32,7 @@ def keyed_counts(counts: DataFrame) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word occurrence of each distinct line, with its position."""
-    return word_tokens(logs.distinct_records(logs.read_log_table(spark, folder, WORD_TABLE)))
+    return word_tokens(logs.distinct_records(logs.read_log_table(spark, folder, WORD_TABLE), "value"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,20 +52,17 @@ def top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct words per partition and for the whole topic.
+    """Estimated distinct words per partition and for the whole topic
+    (partition null).
 
     HLL sketches are exact while small (list and set modes) and have about
-    0.8% standard error at ``lg_k`` = 14.  Per-partition sketches are merged
-    for the total, so the text is read once.  Copies of a position cannot
-    change a distinct count, so no de-duplication is needed.
+    0.8% standard error at ``lg_k`` = 14.  A rollup builds the per-partition
+    and the total sketches in one pass.  Copies of a position cannot change a
+    distinct count, so no de-duplication is needed.
     """
     tokens = word_tokens(logs.read_log_table(spark, folder, WORD_TABLE))
-    per_partition = tokens.groupBy("partition").agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
-    per_partition = per_partition.cache()
-    overall = per_partition.agg(F.hll_union_agg("sketch").alias("sketch")).select(
-        F.lit(None).cast("int").alias("partition"), "sketch")
-    return per_partition.unionByName(overall).select(
-        "partition", F.hll_sketch_estimate("sketch").cast("bigint").alias("words"))
+    return tokens.rollup("partition").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("words"))
 
 
 def frequent_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:

@@ -79,14 +79,19 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS_SCHEMA).parquet(table_path(folder, "post_documents"))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, *columns) -> DataFrame:
     """One row per log position.
 
     Copies of a position are equal in every column, so a plain ``distinct``
     keeps one of each; it runs as a hash aggregation whose shuffle spreads
     positions evenly, with no hot key even when one record key dominates.
-    Streams drop copies by position, which keeps their state small.
+    With ``columns`` only the position and those columns (names or column
+    expressions of the record) are kept, so the shuffle carries no more than
+    the job needs.  Streams drop copies by position, which keeps their state
+    small.
     """
+    if columns:
+        df = df.select(*POSITION, *columns)
     if df.isStreaming:
         return df.dropDuplicates(POSITION)
     return df.distinct()
