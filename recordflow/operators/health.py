@@ -13,6 +13,17 @@ from recordflow.sources import logs
 PART = ["topic", "partition"]
 
 
+def observe_records(df: DataFrame, name: str = "log") -> DataFrame:
+    """Pass records through unchanged while collecting metrics about them
+    (records, null keys and values, offset range, last record time), readable
+    from the query's observed metrics once an action has run."""
+    return df.observe(name, F.count(F.lit(1)).alias("records"),
+                      F.count_if(F.col("key").isNull()).alias("null_keys"),
+                      F.count_if(F.col("value").isNull()).alias("null_values"),
+                      F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+                      F.max("timestamp").alias("last_time"))
+
+
 def duplicate_positions(df: DataFrame) -> DataFrame:
     """Positions stored in more than one row, with the number of copies."""
     return (df.groupBy(*logs.POSITION).agg(F.count(F.lit(1)).alias("copies"))

@@ -42,6 +42,16 @@ def lookup_join(records: DataFrame, table: DataFrame, how: str = "left",
                          render_join(F.col(value), F.col(item)).alias("joined"))
 
 
+def lookup_join_inner(records: DataFrame, table: DataFrame, **names) -> DataFrame:
+    """Records with the table value; records without one are dropped."""
+    return lookup_join(records, table, "inner", **names)
+
+
+def lookup_join_left(records: DataFrame, table: DataFrame, **names) -> DataFrame:
+    """Records with the table value, null where the key has none."""
+    return lookup_join(records, table, "left", **names)
+
+
 def previous_value(df: DataFrame, keys: Sequence[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: struct ``v`` holding the value of the key's previous record
     in log order (null for the first record).  ``df`` must be chunked."""

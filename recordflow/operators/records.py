@@ -70,6 +70,37 @@ def json_value(df: DataFrame, out: str = "doc") -> DataFrame:
     return df.withColumn(out, F.when(text.is_utf8(F.col("value")), json.parse_object(value_text)))
 
 
+KEY_DECODERS = {
+    "string": lambda c: text.utf8(c),
+    "int32": binary.decode_int32,
+    "int64": binary.decode_int64,
+    "bytes": lambda c: c,
+}
+
+
+def decode_records(df: DataFrame, key_format: str = "string", value_format: str = "string",
+                   value_schema: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Turn envelope records into typed ``key`` and ``value`` columns.
+
+    ``key_format`` is ``string``, ``int32``, ``int64`` or ``bytes``;
+    ``value_format`` is ``string``, ``int64`` or ``json`` (with a DDL
+    ``value_schema``, read from a VARIANT so that numbers in quotes still
+    cast).  Returns ``(decoded, rejects)``: a record is rejected when a
+    non-null key or value does not decode; rejects keep the raw bytes.
+    """
+    key = KEY_DECODERS[key_format](F.col("key"))
+    if value_format == "json":
+        parsed = F.when(text.is_utf8(F.col("value")), json.parse_object(F.col("value").cast("string")))
+        value = F.try_variant_get(parsed, "$", value_schema) if value_schema else parsed
+    else:
+        value = KEY_DECODERS[value_format](F.col("value"))
+    staged = df.withColumns({"_k": key, "_v": value})
+    bad = ((F.col("key").isNotNull() & F.col("_k").isNull()) | (F.col("value").isNotNull() & F.col("_v").isNull()))
+    decoded = staged.filter(~bad).drop("key", "value").withColumnsRenamed({"_k": "key", "_v": "value"})
+    rejects = staged.filter(bad).drop("_k", "_v")
+    return decoded, rejects
+
+
 def encode_records(df: DataFrame, key: Column | None, value: Column) -> DataFrame:
     """Typed columns to key and value bytes."""
     key_col = key if key is not None else F.lit(None).cast("binary")

@@ -154,3 +154,14 @@ def test_redeliveries(spark, scratch):
     write(spark, scratch, "txn_records", data)
     kept = [r[2] for r in rows(log_jobs.drop_redeliveries(spark, scratch))]
     assert kept == [0, 2, 3]
+
+
+def test_decode_records_and_options(spark):
+    df = spark.createDataFrame([("t", 0, 0, T0, 1, struct.pack(">i", -5), b'{"n":"7"}'),
+                                ("t", 0, 1, T0, 1, b"\x01", b"{bad"),
+                                ("t", 0, 2, T0, 1, None, None)], logs.ENVELOPE_SCHEMA)
+    decoded, rejects = records.decode_records(df, "int32", "json", "struct<n:int>")
+    assert rows(decoded.select("offset", "key", F.col("value.n").alias("n"))) == [(0, -5, 7), (2, None, None)]
+    assert [r.offset for r in rejects.collect()] == [1]
+    from recordflow.sources import sinks
+    assert sinks.kafka_replay_options("t", 2, 10) == {"assign": '{"t": [2]}', "startingOffsets": '{"t": {"2": 10}}'}
