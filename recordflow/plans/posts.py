@@ -214,20 +214,51 @@ def upsert_documents(index: DataFrame, posts_rows: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
+INDEX_COLUMNS = ["doc_id", "document", "timestamp", "partition", "offset"]
+
+
+def indexed_documents(documents_df: DataFrame) -> DataFrame:
+    """Stored documents with empty log positions: older than any feed record."""
+    return documents_df.select("doc_id", "document", F.lit(None).cast("timestamp").alias("timestamp"),
+                               F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
+
+
+def stored_posts(rows: DataFrame) -> DataFrame:
+    """Tracked posts with a usable id, as index rows with their log position."""
+    return rows.filter(F.col("tracked") & F.col("reason").isNull()).select(
+        F.col("id_str").alias("doc_id"), F.col("value_text").alias("document"), "timestamp", "partition", "offset")
+
+
+def merge_documents(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Per doc_id keep the document of the last record in log order; stored
+    documents without a position count as oldest.  Replays change nothing."""
+    both = new if old is None else old.select(*INDEX_COLUMNS).unionByName(new.select(*INDEX_COLUMNS))
+    order = F.struct(F.coalesce("timestamp", F.lit(0).cast("timestamp")), F.coalesce("partition", F.lit(-1)),
+                     F.coalesce("offset", F.lit(-1)))
+    last = F.max_by(F.struct("document", "timestamp", "partition", "offset"), order)
+    return both.groupBy("doc_id").agg(last.alias("_l")).select("doc_id", "_l.*")
+
+
+def document_index(spark: SparkSession, path: str, buckets: int = 64) -> versions.BucketedTable:
+    return versions.BucketedTable(spark, path, "doc_id", buckets)
+
+
 def index_posts_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """The document index after loading the tracked feed posts by post id.
 
-    The index is kept as versions in ``table_dir`` (a fresh folder below the
-    shared folder when not given): the load writes a new version, never the
-    one being read, and loading the same records again is skipped.
+    The index is a bucketed, versioned table in ``table_dir`` (a fresh
+    folder below the shared folder when not given).  Loading writes a new
+    version that rewrites only the buckets the posts touch, never the
+    version being read; loading the same records again is skipped.  Tracked
+    records without a usable id are left out (see :func:`post_rejects`).
     """
-    rows = tracked_for_upsert(posts(spark, folder, dedup=False))
-    table = versions.VersionedTable(spark, table_dir or new_run_dir(spark, "post-index"))
-    if table.current() is None:
-        table.commit(documents(spark, folder), input_id="post_documents")
-    if not table.has_input(POST_TABLE):
-        table.commit(upsert_documents(table.read(), rows), input_id=POST_TABLE)
-    return table.read().select("doc_id", "document")
+    index = document_index(spark, table_dir or new_run_dir(spark, "post-index"))
+    if index.current() is None:
+        index.create(indexed_documents(documents(spark, folder)), input_id="post_documents")
+    if not index.has_input(POST_TABLE):
+        rows = classify_posts(posts(spark, folder, dedup=False))
+        index.upsert(stored_posts(rows), merge_documents, input_id=POST_TABLE)
+    return index.read().select("doc_id", "document")
 
 
 def append_documents(index: DataFrame, posts_rows: DataFrame) -> DataFrame:

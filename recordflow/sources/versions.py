@@ -105,3 +105,100 @@ class BatchTable(_Log):
                 raise FileNotFoundError(f"no committed batch in {self.path}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
+
+
+BUCKET_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), False),
+    T.StructField("input_id", T.StringType(), True),
+    T.StructField("buckets", T.MapType(T.IntegerType(), T.StringType()), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class BucketedTable:
+    """A keyed table split into hash buckets, kept as versions.
+
+    A version is a manifest naming one data folder per bucket.  An upsert
+    reads and rewrites only the buckets its changes touch; every other bucket
+    of the new version is the previous version's folder, reused as it is.
+    The manifest is published after the data, so readers never see a
+    half-written version, and it names the input merged, so a repeat is
+    skipped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self._entries: list | None = None
+
+    def bucket_of(self, key_col) -> "F.Column":
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def entries(self, refresh: bool = False) -> list:
+        if self._entries is None or refresh:
+            try:
+                rows = self.spark.read.schema(BUCKET_LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r.version)
+        return self._entries
+
+    def current(self) -> int | None:
+        entries = self.entries()
+        return entries[-1].version if entries else None
+
+    def has_input(self, input_id: str) -> bool:
+        return any(r.input_id == input_id for r in self.entries())
+
+    def _manifest(self) -> dict:
+        entries = self.entries()
+        return dict(entries[-1].buckets) if entries else {}
+
+    def read(self, buckets=None) -> DataFrame:
+        manifest = self._manifest()
+        if not manifest:
+            raise FileNotFoundError(f"no committed version in {self.path}")
+        paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths)
+
+    def _write(self, df: DataFrame, manifest: dict, input_id: str | None) -> int:
+        entries = self.entries(refresh=True)
+        version = entries[-1].version + 1 if entries else 0
+        data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
+        staged = df.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        staged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(data_path)
+        written = {int(r._bucket) for r in staged.select("_bucket").distinct().collect()}
+        new_manifest = dict(manifest)
+        for b in written:
+            new_manifest[b] = f"{data_path}/_bucket={b}"
+        entry = self.spark.createDataFrame(
+            [(version, input_id, new_manifest, datetime.datetime.now(datetime.timezone.utc))], BUCKET_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        self._entries = None
+        return version
+
+    def create(self, df: DataFrame, input_id: str | None = None) -> int:
+        """Write the first version from a whole table."""
+        return self._write(df, {}, input_id)
+
+    def upsert(self, changes: DataFrame, merge, input_id: str | None = None) -> int:
+        """Merge ``changes`` into the buckets they touch.
+
+        ``merge(old_rows, changes)`` returns the new rows of those buckets.
+        Only the touched bucket numbers (at most ``buckets`` integers) reach
+        the driver.
+        """
+        manifest = self._manifest()
+        keyed = changes.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        touched = sorted(int(r._bucket) for r in keyed.select("_bucket").distinct().collect())
+        if not touched:
+            return self.current()
+        present = [b for b in touched if b in manifest]
+        old = self.read(present) if present else None
+        changes = keyed.drop("_bucket")
+        merged = merge(old, changes)
+        # Buckets that end up empty must still replace their old folder.
+        version = self._write(merged, {b: p for b, p in manifest.items() if b not in touched}, input_id)
+        return version

@@ -165,3 +165,25 @@ def test_decode_records_and_options(spark):
     assert [r.offset for r in rejects.collect()] == [1]
     from recordflow.sources import sinks
     assert sinks.kafka_replay_options("t", 2, 10) == {"assign": '{"t": [2]}', "startingOffsets": '{"t": {"2": 10}}'}
+
+
+def test_bucketed_index_rewrites_only_touched_buckets(spark, scratch):
+    from recordflow.sources.versions import BucketedTable
+
+    table = BucketedTable(spark, os.path.join(scratch, "t"), "id", buckets=8)
+    base = spark.createDataFrame([(str(i), "old") for i in range(40)], "id string, doc string")
+    table.create(base, "base")
+    before = dict(table.entries()[-1].buckets)
+    change = spark.createDataFrame([("3", "new"), ("100", "added")], "id string, doc string")
+
+    def merge(old, new):
+        kept = old.join(new.select("id"), "id", "left_anti") if old is not None else None
+        return new if kept is None else kept.unionByName(new)
+
+    table.upsert(change, merge, "change")
+    after = dict(table.entries()[-1].buckets)
+    touched = {r.b for r in change.select(table.bucket_of(F.col("id")).alias("b")).collect()}
+    assert {b for b in after if after[b] != before.get(b)} == touched
+    got = dict(rows(table.read()))
+    assert len(got) == 41 and got["3"] == "new" and got["100"] == "added" and got["7"] == "old"
+    assert table.has_input("change")
