@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions import utc_hour
 from recordflow.operators import scan
 from recordflow.sources import logs
 
@@ -81,7 +82,7 @@ def late_records(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
 
 def hourly_volume(df: DataFrame) -> DataFrame:
     """Records, null values and payload bytes per topic per UTC hour."""
-    rows = logs.distinct_records(df, F.date_trunc("hour", "timestamp").alias("hour"),
+    rows = logs.distinct_records(df, utc_hour("timestamp").alias("hour"),
                                  F.octet_length("value").alias("_bytes"))
     return rows.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("_bytes").isNull()).alias("null_values"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions import utc_day
 from recordflow.functions import binary, json
 from recordflow.operators import records, scan
 from recordflow.session import new_run_dir
@@ -154,7 +155,8 @@ def parse_instant(text: F.Column) -> F.Column:
     pattern = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z$"
     base = F.regexp_extract(text, pattern, 1)
     frac = F.rpad(F.substring(F.regexp_extract(text, pattern, 2), 1, 6), 6, "0")
-    stamp = F.try_to_timestamp(F.concat(base, F.lit("."), frac), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    # The zone letter is part of the pattern, so the session time zone plays no part.
+    stamp = F.try_to_timestamp(F.concat(base, F.lit("."), frac, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
     return F.when(text.rlike(pattern), stamp)
 
 
@@ -189,7 +191,7 @@ def account_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits, withdrawals and net per account per UTC day of record time."""
-    rows = valid_transactions(transactions(spark, folder)).withColumn("day", F.to_date("timestamp"))
+    rows = valid_transactions(transactions(spark, folder)).withColumn("day", utc_day("timestamp"))
     amount = F.col("amount")
     return (rows.groupBy("account", "day")
             .agg(F.count(F.lit(1)).alias("transactions"),
@@ -213,7 +215,7 @@ def approx_active_accounts_daily(spark: SparkSession, folder: str, lg_k: int = 1
 
     Copies cannot change a distinct count, so positions are not de-duplicated.
     """
-    rows = valid_transactions(transactions(spark, folder), dedup=False).withColumn("day", F.to_date("timestamp"))
+    rows = valid_transactions(transactions(spark, folder), dedup=False).withColumn("day", utc_day("timestamp"))
     return rows.groupBy("day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("account", lg_k)).cast("bigint").alias("accounts"))
 
@@ -224,7 +226,7 @@ def amount_quantiles_daily(spark: SparkSession, folder: str, accuracy: int = 100
     ``percentile_approx`` returns values that occur in the data, with rank
     error about 1/``accuracy`` of the day's count.
     """
-    rows = valid_transactions(transactions(spark, folder)).withColumn("day", F.to_date("timestamp"))
+    rows = valid_transactions(transactions(spark, folder)).withColumn("day", utc_day("timestamp"))
     q = F.percentile_approx("amount", [0.5, 0.99], accuracy)
     return (rows.groupBy("day").agg(F.count(F.lit(1)).alias("transactions"), q.alias("_q"))
             .select("day", "transactions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions import utc_day
 from recordflow.operators import aggregates, records, scan
 from recordflow.sources import logs
 
@@ -69,7 +70,7 @@ def colour_switches(spark: SparkSession, folder: str) -> DataFrame:
 def colour_daily_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and colour: users gained and lost, net, and the count after
     the colour's last change that day."""
-    changes = colour_changes(colour_lines(spark, folder)).withColumn("day", F.to_date("timestamp"))
+    changes = colour_changes(colour_lines(spark, folder)).withColumn("day", utc_day("timestamp"))
     last = F.max_by("count", F.struct(*[F.col(c) for c in CHANGE_ORDER]))
     return (changes.groupBy("day", "colour")
             .agg(F.count_if(F.col("step") == 1).alias("gained"), F.count_if(F.col("step") == 0).alias("lost"),

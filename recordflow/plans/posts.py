@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions import utc_day
 from recordflow.functions import json, text
 from recordflow.operators import records, scan
 from recordflow.session import new_run_dir
@@ -140,7 +141,7 @@ def author_reach(spark: SparkSession, folder: str) -> DataFrame:
 def term_mentions_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: records mentioning the term, those above the follower
     threshold, and distinct post ids among them."""
-    rows = posts(spark, folder).filter(F.col("tracked")).withColumn("day", F.to_date("timestamp"))
+    rows = posts(spark, folder).filter(F.col("tracked")).withColumn("day", utc_day("timestamp"))
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("mentions"),
                                    F.count_if(F.col("followers") > FOLLOWER_THRESHOLD).alias("popular"),
                                    F.count_distinct("id_str").alias("posts"))
