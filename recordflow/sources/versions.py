@@ -50,12 +50,17 @@ class _Log:
     def write(self, df: DataFrame, version: int, input_id: str | None) -> str:
         data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(data_path)
-        entry = self.spark.createDataFrame(
-            [(version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA)
+        row = (version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))
+        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
-        self._entries = None
+        self._remember(entry.collect()[0])
         return data_path
 
+    def _remember(self, row) -> None:
+        """Add the entry just written to the cached log."""
+        if self._entries is not None:
+            self._entries = sorted([*self._entries, row], key=lambda r: r.version)
+
 
 class VersionedTable(_Log):
     """A table whose every change is a new complete version."""
@@ -110,6 +115,7 @@ class BatchTable(_Log):
 BUCKET_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("input_id", T.StringType(), True),
+    T.StructField("bucket_count", T.IntegerType(), False),
     T.StructField("buckets", T.MapType(T.IntegerType(), T.StringType()), False),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
@@ -126,12 +132,19 @@ class BucketedTable:
     skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None,
+                 rows_per_bucket: int = 1_000_000):
+        """``buckets`` fixes the bucket count of a new table; by default it is
+        chosen at creation from the table's size (a power of two giving about
+        ``rows_per_bucket`` rows each).  An existing table keeps the count
+        recorded in its log."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
         self._entries: list | None = None
+        entries = self.entries()
+        self.buckets = entries[-1].bucket_count if entries else buckets
 
     def bucket_of(self, key_col) -> "F.Column":
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
@@ -173,14 +186,17 @@ class BucketedTable:
         new_manifest = dict(manifest)
         for b in written:
             new_manifest[b] = f"{data_path}/_bucket={b}"
-        entry = self.spark.createDataFrame(
-            [(version, input_id, new_manifest, datetime.datetime.now(datetime.timezone.utc))], BUCKET_LOG_SCHEMA)
+        row = (version, input_id, self.buckets, new_manifest, datetime.datetime.now(datetime.timezone.utc))
+        entry = self.spark.createDataFrame([row], BUCKET_LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
-        self._entries = None
+        self._entries = sorted([*self._entries, entry.collect()[0]], key=lambda r: r.version)
         return version
 
     def create(self, df: DataFrame, input_id: str | None = None) -> int:
         """Write the first version from a whole table."""
+        if self.buckets is None:
+            wanted = max(1, -(-df.count() // self.rows_per_bucket))
+            self.buckets = min(8192, 1 << (wanted - 1).bit_length())
         return self._write(df, {}, input_id)
 
     def upsert(self, changes: DataFrame, merge, input_id: str | None = None) -> int:
