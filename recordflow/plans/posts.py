@@ -240,7 +240,7 @@ def merge_documents(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return both.groupBy("doc_id").agg(last.alias("_l")).select("doc_id", "_l.*")
 
 
-def document_index(spark: SparkSession, path: str, buckets: int = 64) -> versions.BucketedTable:
+def document_index(spark: SparkSession, path: str, buckets: int | None = None) -> versions.BucketedTable:
     return versions.BucketedTable(spark, path, "doc_id", buckets)
 
 

@@ -176,13 +176,14 @@ class BucketedTable:
         paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
         return self.spark.read.parquet(*paths)
 
-    def _write(self, df: DataFrame, manifest: dict, input_id: str | None) -> int:
+    def _write(self, df: DataFrame, manifest: dict, input_id: str | None, written: list[int]) -> int:
+        """Write ``df`` (rows of the ``written`` buckets only) and publish a
+        manifest that replaces those buckets."""
         entries = self.entries(refresh=True)
         version = entries[-1].version + 1 if entries else 0
         data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
         staged = df.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         staged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(data_path)
-        written = {int(r._bucket) for r in staged.select("_bucket").distinct().collect()}
         new_manifest = dict(manifest)
         for b in written:
             new_manifest[b] = f"{data_path}/_bucket={b}"
@@ -194,10 +195,15 @@ class BucketedTable:
 
     def create(self, df: DataFrame, input_id: str | None = None) -> int:
         """Write the first version from a whole table."""
-        if self.buckets is None:
-            wanted = max(1, -(-df.count() // self.rows_per_bucket))
-            self.buckets = min(8192, 1 << (wanted - 1).bit_length())
-        return self._write(df, {}, input_id)
+        df = df.persist()
+        try:
+            if self.buckets is None:
+                wanted = max(1, -(-df.count() // self.rows_per_bucket))
+                self.buckets = min(8192, 1 << (wanted - 1).bit_length())
+            written = [int(r.b) for r in df.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
+            return self._write(df, {}, input_id, written)
+        finally:
+            df.unpersist()
 
     def upsert(self, changes: DataFrame, merge, input_id: str | None = None) -> int:
         """Merge ``changes`` into the buckets they touch.
@@ -207,14 +213,16 @@ class BucketedTable:
         the driver.
         """
         manifest = self._manifest()
-        keyed = changes.withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        touched = sorted(int(r._bucket) for r in keyed.select("_bucket").distinct().collect())
-        if not touched:
-            return self.current()
-        present = [b for b in touched if b in manifest]
-        old = self.read(present) if present else None
-        changes = keyed.drop("_bucket")
-        merged = merge(old, changes)
-        # Buckets that end up empty must still replace their old folder.
-        version = self._write(merged, {b: p for b, p in manifest.items() if b not in touched}, input_id)
-        return version
+        changes = changes.persist()
+        try:
+            bucket = self.bucket_of(F.col(self.key)).alias("b")
+            touched = sorted(int(r.b) for r in changes.select(bucket).distinct().collect())
+            if not touched:
+                return self.current()
+            present = [b for b in touched if b in manifest]
+            old = self.read(present) if present else None
+            merged = merge(old, changes)
+            kept = {b: p for b, p in manifest.items() if b not in touched}
+            return self._write(merged, kept, input_id, touched)
+        finally:
+            changes.unpersist()
