@@ -217,7 +217,7 @@ def approx_active_accounts_daily(spark: SparkSession, folder: str, lg_k: int = 1
     """
     rows = valid_transactions(transactions(spark, folder), dedup=False).withColumn("day", utc_day("timestamp"))
     return rows.groupBy("day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("account", lg_k)).cast("bigint").alias("accounts"))
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("account", lg_k))).cast("bigint").alias("accounts"))
 
 
 def amount_quantiles_daily(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -62,7 +62,7 @@ def approx_distinct_words(spark: SparkSession, folder: str, lg_k: int = 14) -> D
     """
     tokens = word_tokens(logs.read_log_table(spark, folder, WORD_TABLE))
     return tokens.rollup("partition").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("words"))
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))).cast("bigint").alias("words"))
 
 
 def frequent_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
