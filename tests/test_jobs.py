@@ -161,3 +161,20 @@ def test_daily_sketches(spark, folder):
             target = -(-int(q * 1000) * n // 1000)
             ranks = [i + 1 for i, a in enumerate(amounts) if a == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_republish_by_id_properties(spark, folder, scratch):
+    out = rows(posts.republish_posts_by_id(spark, folder, os.path.join(scratch, "by-id")))
+    source = {(r["partition"], r["offset"]): r for r in brute.post_rows(folder) if r["doc"] is not None}
+    assert sorted((s_p, s_o) for s_p, s_o, *_ in out) == sorted(source)
+    by_partition, key_partition, key_rows = {}, {}, {}
+    for s_p, s_o, p, o, key, value in out:
+        src = source[(s_p, s_o)]
+        assert key == src["id_str"] and value == src["value_text"] and 0 <= p < 8
+        by_partition.setdefault(p, []).append(o)
+        if key is not None:
+            assert key_partition.setdefault(key, p) == p
+            key_rows.setdefault(key, []).append((o, brute.order_key(src)))
+    assert all(sorted(offs) == list(range(len(offs))) for offs in by_partition.values())
+    assert all([k for _, k in sorted(v)] == sorted(k for _, k in v) for v in key_rows.values())
