@@ -17,7 +17,7 @@ from recordflow.functions import utc_day
 from recordflow.functions import binary, json
 from recordflow.operators import records, scan
 from recordflow.session import new_run_dir
-from recordflow.sources import logs, versions
+from recordflow.sources import logs, sinks, versions
 
 TXN_TABLE = "txn_records"
 
@@ -86,11 +86,32 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rows.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
 
 
-def account_balance(spark: SparkSession, folder: str) -> DataFrame:
+def account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: count, balance, and name and timestamp of its last transaction."""
     return fold_balances(valid_transactions(transactions(spark, folder)))
 
 
+BALANCE_VALUE = "struct<count:bigint,name:string,balance:bigint,timestamp:string>"
+
+
+def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fold transactions into balances in one pass over the decoded records:
+    invalid records go to ``<out_dir>/rejects`` with their reason, balances
+    to ``<out_dir>/balances`` as keyed records (4-byte account, compact JSON
+    value).  Returns the published balances, decoded."""
+    out_dir = out_dir or new_run_dir(spark, "balances")
+    classified = scan.materialize(classify_transactions(logs.distinct_records(
+        transactions(spark, folder), "timestamp", "key", "value")))
+    classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    balances = fold_balances(classified.filter(F.col("reason").isNull()))
+    sinks.write_keyed(encode_balance_records(balances).drop("account"), f"{out_dir}/balances")
+    back = spark.read.parquet(f"{out_dir}/balances")
+    value = F.from_json(F.decode("value", "UTF-8"), BALANCE_VALUE)
+    return back.select(binary.decode_int32(F.col("key")).alias("account"), value.alias("v")).select(
+        "account", "v.count", "v.name", "v.balance", "v.timestamp")
+
+
 def encode_balance_records(balances: DataFrame) -> DataFrame:
     """Balances as keyed records: 4-byte account key, compact JSON value with
     fields count, name, balance, timestamp in that order (nulls kept)."""
@@ -100,7 +121,7 @@ def encode_balance_records(balances: DataFrame) -> DataFrame:
 
 
 def encode_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_balance_records(account_balance(spark, folder))
+    return encode_balance_records(account_balances(spark, folder))
 
 
 def balance_as_of(spark: SparkSession, folder: str, cutoff: str = "2026-06-15T00:00:00Z") -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import utc_day
+from recordflow.functions import binary
 from recordflow.operators import aggregates, records, scan
-from recordflow.sources import logs
+from recordflow.session import new_run_dir
+from recordflow.sources import logs, sinks
 
 COLOUR_TABLE = "colour_lines"
 CHANGE_ORDER = ["timestamp", "partition", "offset", "step"]
@@ -33,11 +35,23 @@ def parse_colour_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return colour_pairs(logs.distinct_records(colour_lines(spark, folder))).drop("topic")
 
 
-def preference_count(spark: SparkSession, folder: str) -> DataFrame:
+def preference_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per current colour; each user's latest valid line wins."""
     return aggregates.count_current_values(colour_pairs(colour_lines(spark, folder)), ["user"], "colour")
 
 
+def preference_count(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Count users per current colour (lines re-keyed by user, latest valid
+    line per user) and publish the counts as keyed records (UTF-8 colour,
+    8-byte count) to ``out_dir``; returns the published counts, decoded."""
+    out_dir = out_dir or new_run_dir(spark, "colour-counts")
+    counts = preference_counts(spark, folder)
+    sinks.write_keyed(counts.select(binary.encode_utf8(F.col("colour")).alias("key"),
+                                    binary.encode_int64(F.col("count")).alias("value")), out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.select(F.decode("key", "UTF-8").alias("colour"), binary.decode_int64(F.col("value")).alias("count"))
+
+
 def preference_count_as_of(spark: SparkSession, folder: str, cutoff: str = "2026-06-15T00:00:00Z") -> DataFrame:
     """Users per colour as the colour table stood at ``cutoff`` (record time)."""
     lines = colour_lines(spark, folder).filter(F.col("timestamp") < F.to_timestamp(F.lit(cutoff)))

@@ -68,17 +68,15 @@ def popular_posts_of(rows: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> Da
     return rows.filter(F.col("tracked") & (F.col("followers") > threshold))
 
 
-def popular_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracked posts by authors with more than 10,000 followers."""
-    return popular_posts_of(posts(spark, folder)).select("partition", "offset", F.col("value_text").alias("value"))
-
-
-def publish_popular_posts(spark: SparkSession, folder: str, topic_dir: str) -> DataFrame:
-    """Write the popular posts, unchanged and keyless, to an output topic folder."""
+def popular_posts(spark: SparkSession, folder: str, topic_dir: str | None = None) -> DataFrame:
+    """Tracked posts by authors with more than 10,000 followers, written
+    unchanged and keyless to an output topic folder (a fresh folder below the
+    shared folder when not given) and read back from it."""
+    topic_dir = topic_dir or new_run_dir(spark, "popular-posts")
     kept = popular_posts_of(posts(spark, folder))
-    out = sinks.as_records(kept, "popular-posts", key=None, value=F.col("value"))
-    sinks.write_log(out, topic_dir)
-    return out
+    sinks.write_log(sinks.as_records(kept, "popular-posts", key=None, value=F.col("value")), topic_dir)
+    back = spark.read.schema(logs.ENVELOPE_SCHEMA).parquet(topic_dir)
+    return back.select("partition", "offset", text.utf8(F.col("value")).alias("value"))
 
 
 def tags_of(d) -> F.Column:

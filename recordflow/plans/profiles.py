@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import text
-from recordflow.operators import joins, tables
+from recordflow.operators import joins, scan, tables
 from recordflow.session import new_run_dir
 from recordflow.sources import logs, versions
 
@@ -75,14 +75,30 @@ def profile_activity(spark: SparkSession, folder: str) -> DataFrame:
         last.alias("live"))
 
 
-def enrich_purchases_left(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase with the buyer's profile as it stood when the purchase arrived."""
     return joins.lookup_join_asof(profile_changes(spark, folder), purchases(spark, folder))
 
 
-def enrich_purchases_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases whose buyer had a live profile when they arrived."""
-    return enrich_purchases_left(spark, folder).filter(F.col("profile").isNotNull())
+def publish_enrichment(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
+    """Write the left output (every purchase) and the inner output (purchases
+    with a profile) to ``<out_dir>/left`` and ``<out_dir>/inner`` from one
+    computed pass; returns ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "enrichment")
+    left = scan.materialize(enriched_purchases(spark, folder))
+    left.write.mode("errorifexists").parquet(f"{out_dir}/left")
+    left.filter(F.col("profile").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/inner")
+    return out_dir
+
+
+def enrich_purchases_left(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The published left output: each purchase with its as-of profile or null."""
+    return spark.read.parquet(f"{publish_enrichment(spark, folder, out_dir)}/left")
+
+
+def enrich_purchases_inner(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The published inner output: purchases whose buyer had a live profile."""
+    return spark.read.parquet(f"{publish_enrichment(spark, folder, out_dir)}/inner")
 
 
 def lookup_join_snapshot_left(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import binary
 from recordflow.operators import records
 from recordflow.session import new_run_dir
-from recordflow.sources import logs, versions
+from recordflow.sources import logs, sinks, versions
 
 WORD_TABLE = "word_lines"
 
@@ -35,18 +35,28 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return word_tokens(logs.distinct_records(logs.read_log_table(spark, folder, WORD_TABLE), "value"))
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
+def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every lower-cased, blank-separated word over all lines."""
     return count_words(tokenize_lines(spark, folder))
 
 
+def word_count(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Count words and publish them as keyed records (UTF-8 word, 8-byte
+    big-endian count) to ``out_dir`` (a fresh folder below the shared folder
+    when not given); returns the published counts, decoded."""
+    out_dir = out_dir or new_run_dir(spark, "word-counts")
+    sinks.write_keyed(keyed_counts(word_counts(spark, folder)), out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.select(F.decode("key", "UTF-8").alias("word"), binary.decode_int64(F.col("value")).alias("count"))
+
+
 def top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words; ties by word in code-point order.
 
     ``orderBy().limit()`` becomes a per-partition top-n merged once, so no
     task ever holds more than ``n`` rows per partition.
     """
-    top = word_count(spark, folder).orderBy(F.desc("count"), F.asc("word")).limit(n)
+    top = word_counts(spark, folder).orderBy(F.desc("count"), F.asc("word")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
@@ -71,7 +81,7 @@ def frequent_words_approx(spark: SparkSession, folder: str, support: float = 0.0
     Counts come from the partial-aggregated word count, so they are exact and
     meet any error bound; the total is a scalar subquery, not a join.
     """
-    counts = word_count(spark, folder)
+    counts = word_counts(spark, folder)
     total = counts.agg(F.sum("count")).scalar()
     return counts.filter(F.col("count") >= F.lit(support) * total)
 
