@@ -165,12 +165,19 @@ class BucketedTable:
     def has_input(self, input_id: str) -> bool:
         return any(r.input_id == input_id for r in self.entries())
 
-    def _manifest(self) -> dict:
-        entries = self.entries()
-        return dict(entries[-1].buckets) if entries else {}
+    def manifest(self, version: int | None = None) -> dict:
+        """Bucket number to data folder, for a version (default: the latest)."""
+        entries = {r.version: r for r in self.entries()}
+        if not entries:
+            return {}
+        return dict(entries[max(entries) if version is None else version].buckets)
+
+    def version_of(self, input_id: str) -> int | None:
+        """The version that merged ``input_id``, if any."""
+        return next((r.version for r in self.entries() if r.input_id == input_id), None)
 
-    def read(self, buckets=None) -> DataFrame:
-        manifest = self._manifest()
+    def read(self, buckets=None, version: int | None = None) -> DataFrame:
+        manifest = self.manifest(version)
         if not manifest:
             raise FileNotFoundError(f"no committed version in {self.path}")
         paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
@@ -212,7 +219,7 @@ class BucketedTable:
         Only the touched bucket numbers (at most ``buckets`` integers) reach
         the driver.
         """
-        manifest = self._manifest()
+        manifest = self.manifest()
         changes = changes.persist()
         try:
             bucket = self.bucket_of(F.col(self.key)).alias("b")

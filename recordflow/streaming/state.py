@@ -106,19 +106,3 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
     T.StructField("balance", T.LongType()),
 ])
-RUNNING_STATE = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("balance", T.LongType()),
-])
-
-
-def running_totals(key, chunks, state) -> Iterator[pd.DataFrame]:
-    """Per account, in log order: the count and balance after each record,
-    continuing from the stored totals."""
-    rows = _rows(chunks, ["ts", "partition", "offset"])
-    count, balance = state.get if state.exists else (0, 0)
-    counts = rows["amount"].notna().cumsum().astype("int64") + count
-    balances = rows["amount"].astype("int64").cumsum() + balance
-    state.update((int(counts.iloc[-1]), int(balances.iloc[-1])))
-    yield pd.DataFrame({"partition": rows["partition"], "offset": rows["offset"], "account": rows["account"],
-                        "amount": rows["amount"], "count": counts, "balance": balances})
