@@ -100,8 +100,13 @@ def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None
     to ``<out_dir>/balances`` as keyed records (4-byte account, compact JSON
     value).  Returns the published balances, decoded."""
     out_dir = out_dir or new_run_dir(spark, "balances")
-    classified = scan.materialize(classify_transactions(logs.distinct_records(
-        transactions(spark, folder), "timestamp", "key", "value")))
+    decoded = classify_transactions(logs.distinct_records(transactions(spark, folder), "timestamp", "key", "value"))
+    # Written once and read twice (rejects, balances); raw bytes are kept
+    # only where the quarantine needs them.
+    rejected = F.col("reason").isNotNull()
+    classified = scan.materialize(decoded.select(
+        "partition", "offset", "timestamp", "account", "name", "event_time", "amount", "reason",
+        F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value")))
     classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value") \
         .write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     balances = fold_balances(classified.filter(F.col("reason").isNull()))

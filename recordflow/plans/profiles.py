@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import text
-from recordflow.operators import joins, scan, tables
+from recordflow.operators import joins, tables
 from recordflow.session import new_run_dir
 from recordflow.sources import logs, versions
 
@@ -85,8 +85,8 @@ def publish_enrichment(spark: SparkSession, folder: str, out_dir: str | None = N
     with a profile) to ``<out_dir>/left`` and ``<out_dir>/inner`` from one
     computed pass; returns ``out_dir``."""
     out_dir = out_dir or new_run_dir(spark, "enrichment")
-    left = scan.materialize(enriched_purchases(spark, folder))
-    left.write.mode("errorifexists").parquet(f"{out_dir}/left")
+    enriched_purchases(spark, folder).write.mode("errorifexists").parquet(f"{out_dir}/left")
+    left = spark.read.parquet(f"{out_dir}/left")
     left.filter(F.col("profile").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/inner")
     return out_dir
 
