@@ -4,7 +4,7 @@ large topic partition does not become one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import utc_hour
@@ -14,15 +14,20 @@ from recordflow.sources import logs
 PART = ["topic", "partition"]
 
 
-def observe_records(df: DataFrame, name: str = "log") -> DataFrame:
-    """Pass records through unchanged while collecting metrics about them
-    (records, null keys and values, offset range, last record time), readable
-    from the query's observed metrics once an action has run."""
-    return df.observe(name, F.count(F.lit(1)).alias("records"),
-                      F.count_if(F.col("key").isNull()).alias("null_keys"),
-                      F.count_if(F.col("value").isNull()).alias("null_values"),
-                      F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-                      F.max("timestamp").alias("last_time"))
+def observe_records(df: DataFrame, name: str = "log"):
+    """Pass records through unchanged while collecting metrics about them.
+
+    Returns ``(df, observation)``; once an action has run on ``df``,
+    ``observation.get`` holds the records seen, null keys and values, the
+    offset range and the last record time.
+    """
+    observation = Observation(name)
+    observed = df.observe(observation, F.count(F.lit(1)).alias("records"),
+                          F.count_if(F.col("key").isNull()).alias("null_keys"),
+                          F.count_if(F.col("value").isNull()).alias("null_values"),
+                          F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+                          F.max("timestamp").alias("last_time"))
+    return observed, observation
 
 
 def duplicate_positions(df: DataFrame) -> DataFrame:

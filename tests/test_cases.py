@@ -187,3 +187,15 @@ def test_bucketed_index_rewrites_only_touched_buckets(spark, scratch):
     got = dict(rows(table.read()))
     assert len(got) == 41 and got["3"] == "new" and got["100"] == "added" and got["7"] == "old"
     assert table.has_input("change")
+
+
+def test_observe_records_passes_data_through(spark, scratch):
+    from recordflow.operators import health
+
+    data = envelope("bank-transactions", [b"v", None, b"w"], [b"k", None, None], partition=2, offsets=[8, 10, 11])
+    df = spark.createDataFrame(data, logs.ENVELOPE_SCHEMA)
+    observed, observation = health.observe_records(df)
+    assert rows(observed) == rows(df)
+    metrics = observation.get
+    assert (metrics["records"], metrics["null_keys"], metrics["null_values"]) == (3, 2, 1)
+    assert (metrics["min_offset"], metrics["max_offset"]) == (8, 11)
