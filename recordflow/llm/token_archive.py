@@ -68,10 +68,12 @@ class Encoder:
         fresh = [i for i, key in enumerate(keys) if key not in self.known]
         if fresh:
             self.known.update(zip((keys[i] for i in fresh), count(len(self.lengths)), strict=False))
-            new = self.tokenizer.encode_batch_fast([found.text(first[i]).decode() for i in fresh],
-                                                   add_special_tokens=False)
+            new = []
+            for at in range(0, len(fresh), 5_000):  # the library's results take much more room than their ids
+                texts = [found.text(first[i]).decode() for i in fresh[at:at + 5_000]]
+                new += [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self.lengths = np.append(self.lengths, [len(x) for x in new]).astype(np.int64)
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(x.ids for x in new), np.int64))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.int64))
         numbers = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[codes]
         numbers = np.insert(numbers, found.bounds[1:], len(self.lengths))
         lengths, ids = np.append(self.lengths, 1), np.append(self.ids, END_ID)
@@ -85,6 +87,13 @@ def load(definition: bytes) -> Encoder:
     return Encoder(definition)
 
 
+_MARK_BITS = 20
+
+
+def _mark(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _MARK_BITS)
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``rules`` (left and right symbols), their expansion lengths and the body.
     A round replaces all pairs nearly as frequent as the most frequent one."""
@@ -98,13 +107,19 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         chosen = ordered[first[counts >= max(MIN_USES, counts.max() // SPREAD)]]
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hits = np.flatnonzero(chosen[at] == pairs)
+        # Most pairs aren't chosen, which a table of some hash bits tells without a search.
+        marked = np.zeros(1 << _MARK_BITS, bool)
+        marked[_mark(chosen)] = True
+        hits = np.flatnonzero(marked[_mark(pairs)])
+        at = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
+        same = chosen[at] == pairs[hits]
+        hits, at = hits[same], at[same]
         # Of pairs that overlap, every other one is replaced from the left.
         index = np.arange(len(hits))
         begins = np.concatenate([[True], np.diff(hits) > 1])
-        hits = hits[(index - np.maximum.accumulate(np.where(begins, index, 0))) % 2 == 0]
-        body[hits] = FIRST_RULE + len(rules) + at[hits]
+        taken = (index - np.maximum.accumulate(np.where(begins, index, 0))) % 2 == 0
+        hits = hits[taken]
+        body[hits] = FIRST_RULE + len(rules) + at[taken]
         keep = np.ones(len(body), bool)
         keep[hits + 1] = False
         body = body[keep]

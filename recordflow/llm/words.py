@@ -20,6 +20,9 @@ SLICE_BYTES = 4 << 20
 
 GAP = np.zeros(256, dtype=bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
+_LATIN = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b".,;:!?)'\"")] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -96,8 +99,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def find_stretches(column: pa.Array) -> Words:
-    """The texts cut before each run of white space that follows something else: a
-    word with the white space before it is one stretch."""
+    """The texts cut before each run of white space that follows something else, and
+    before a mark that ends a word: a word with the white space before it is one stretch."""
     data, offsets = text_bytes(column)
     gap = GAP[data]
     at = np.flatnonzero(gap[1:] & ~gap[:-1]) + 1
@@ -106,6 +109,7 @@ def find_stretches(column: pa.Array) -> Words:
     wide = (before >= 128) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     cut = np.zeros(len(data) + 1, bool)
     cut[at[~wide]] = True
+    cut[1:-1] |= _MARK[data[1:]] & _LATIN[data[:-1]]
     cut[offsets] = True
     starts = np.flatnonzero(cut)
     return Words(data, starts[:-1], starts[1:], np.searchsorted(starts, offsets))
