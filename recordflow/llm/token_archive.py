@@ -11,7 +11,7 @@ ascending order of id. A block holds
 - ``body``: the symbols that spell all documents.
 
 The rules come from Re-Pair: pairs that are frequent in the block become symbols,
-again and again, until none is frequent. With the expansion lengths a reader finds
+again and again, until that shortens the block no more. With the expansion lengths a reader finds
 the symbols of one document and expands only those.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from recordflow.llm import tables
 from recordflow.llm.bpe import ranges, vocabulary_path
-from recordflow.llm.words import EXACT_SEEDS, distinct, find_stretches, hash_words, slices
+from recordflow.llm.words import EXACT_SEEDS, GAP, distinct, find_stretches, follows_word, hash_words, slices
 from recordflow.session import new_run_dir
 
 END_ID = 0
@@ -37,6 +37,8 @@ FIRST_RULE = 1 << 24
 MIN_USES = 16
 # Pairs down to this part of the most frequent pair's count are replaced in one round.
 SPREAD = 64
+# A round that leaves more than this part of the symbols is the last.
+MAX_LEFT = 0.98
 
 # Distinct stretches whose ids a worker keeps; beyond them it starts afresh.
 KNOWN_STRETCHES = 1_000_000
@@ -52,11 +54,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = len(token)  # a letter of the vocabulary is a byte
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.ids, self.lengths = {}, np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _ask(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all stretches, one after the other, and the number of each one's. Those
+        that start with white space and end without, at the front, are one text to the
+        library; the bytes of its tokens tell where each ends."""
+        alone = np.flatnonzero(~(GAP[data[starts]] & follows_word(data, ends)))
+        one = int(alone[0]) if len(alone) else len(starts)
+        sizes = ends[:one] - starts[:one]
+        text = data[ranges(starts[:one], sizes)].tobytes().decode()
+        joined = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        last = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum(sizes)) + 1
+        texts = [data[a:b].tobytes().decode() for a, b in zip(starts[one:], ends[one:], strict=True)]
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.append(joined, np.fromiter(chain.from_iterable(rest), np.int64))
+        return ids, np.append(np.diff(last, prepend=0), [len(x) for x in rest]).astype(np.int64)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with an end id after each, and the number of each text's."""
         if len(self.known) > KNOWN_STRETCHES:
@@ -67,13 +88,13 @@ class Encoder:
         keys = hashes[first].tolist()
         fresh = [i for i, key in enumerate(keys) if key not in self.known]
         if fresh:
+            # Those that may be joined into one text come first.
+            joined = GAP[found.data[found.starts[first]]] & follows_word(found.data, found.ends[first])
+            fresh.sort(key=(~joined).tolist().__getitem__)
             self.known.update(zip((keys[i] for i in fresh), count(len(self.lengths)), strict=False))
-            new = []
-            for at in range(0, len(fresh), 5_000):  # the library's results take much more room than their ids
-                texts = [found.text(first[i]).decode() for i in fresh[at:at + 5_000]]
-                new += [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self.lengths = np.append(self.lengths, [len(x) for x in new]).astype(np.int64)
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.int64))
+            at = first[fresh]
+            ids, lengths = self._ask(found.data, found.starts[at], found.ends[at])
+            self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
         numbers = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[codes]
         numbers = np.insert(numbers, found.bounds[1:], len(self.lengths))
         lengths, ids = np.append(self.lengths, 1), np.append(self.ids, END_ID)
@@ -98,8 +119,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``rules`` (left and right symbols), their expansion lengths and the body.
     A round replaces all pairs nearly as frequent as the most frequent one."""
     body, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
-    lengths = np.zeros(0, np.int64)
-    while len(body) > 1:
+    lengths, before = np.zeros(0, np.int64), 2 * len(body)
+    while len(body) < MAX_LEFT * before:
+        before = len(body)
         pairs = body[:-1] << 32 | body[1:]
         ordered = np.sort(pairs)
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))

@@ -98,17 +98,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def follows_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the letter before each place is surely no white space: beyond ASCII, that
+    ends in bytes of a two or three byte letter."""
+    before, second, third = data[at - 1], data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
+    return ~GAP[before] & ((before < 128) | ((second != 0xC2) & ((third < 0xE1) | (third > 0xE3))))
+
+
 def find_stretches(column: pa.Array) -> Words:
     """The texts cut before each run of white space that follows something else, and
     before a mark that ends a word: a word with the white space before it is one stretch."""
     data, offsets = text_bytes(column)
     gap = GAP[data]
     at = np.flatnonzero(gap[1:] & ~gap[:-1]) + 1
-    # White space beyond ASCII ends in bytes of a two or three byte letter.
-    before, second, third = data[at - 1], data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
-    wide = (before >= 128) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     cut = np.zeros(len(data) + 1, bool)
-    cut[at[~wide]] = True
+    cut[at[follows_word(data, at)]] = True
     cut[1:-1] |= _MARK[data[1:]] & _LATIN[data[:-1]]
     cut[offsets] = True
     starts = np.flatnonzero(cut)
