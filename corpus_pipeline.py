@@ -33,7 +33,7 @@ def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the ``text`` that they decode to."""
-    return bpe.decode(bpe.encode(docs))
+    return bpe.encode(docs, decoded=True)
 
 
 STAGES = [

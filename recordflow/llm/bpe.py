@@ -23,7 +23,7 @@ from recordflow.llm.words import slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Distinct pieces whose ids a worker keeps; beyond them it starts afresh.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 250_000
 
 # How the vocabulary's texts were cut into pieces before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -76,9 +76,9 @@ class ByteBpe:
         self.token_lengths = np.array([len(pieces.get(i, b"")) for i in range(size)])
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(size)), np.uint8)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known = _Numbers()
         for token in self.special:
             self.known["\0special" + token]
@@ -134,7 +134,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the number of each text's."""
         if len(self.known) > KNOWN_PIECES:
-            self._forget()
+            self.forget()
         numbers, counts = [], []
         for text in texts:
             found = self.pieces(text or "")
@@ -169,11 +169,13 @@ def _shared(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, id_column: str = "doc_id", vocabulary: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, id_column: str = "doc_id", vocabulary: str | None = None,
+           decoded: bool = False) -> DataFrame:
     """The id and the token ``ids`` of every whole ``text``; null and empty texts have
     none. Special tokens written in a text get their own id. Rows stay as many as
     they are, and other columns are not read. ``vocabulary`` is the path of a
-    byte-level BPE definition that the driver can open; its size bounds the broadcast."""
+    byte-level BPE definition that the driver can open; its size bounds the broadcast.
+    With ``decoded`` there is also the ``text`` that the ids spell."""
     shared = _shared(docs.sparkSession, vocabulary)
     docs = docs.select(id_column, "text")
 
@@ -183,9 +185,13 @@ def encode(docs: DataFrame, id_column: str = "doc_id", vocabulary: str | None =
             ids, counts = bpe.encode(batch.column(1).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
                                              pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], [id_column, "ids"])
+            columns = {id_column: batch.column(0), "ids": lists}
+            if decoded:
+                columns["text"] = pa.array(bpe.decode(ids, counts), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+        bpe.forget()  # an idle worker shall not hold on to a task's pieces
 
-    return docs.mapInArrow(run, f"`{id_column}` {docs.dtypes[0][1]}, ids array<int>")
+    return docs.mapInArrow(run, f"`{id_column}` {docs.dtypes[0][1]}, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, id_column: str = "doc_id", vocabulary: str | None = None) -> DataFrame:
@@ -210,7 +216,7 @@ def decode(encoded: DataFrame, id_column: str = "doc_id", vocabulary: str | None
 def digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Number of tokens of each document, and SHA-256 digests of its ids, written in
     decimal with commas, and of the text that they decode to."""
-    return decode(encode(docs, vocabulary=vocabulary), vocabulary=vocabulary).select(
+    return encode(docs, vocabulary=vocabulary, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -27,7 +27,7 @@ HIDDEN = 16
 STEPS, BATCH, RATE = 500, 512, 0.01
 # Longer words are read in parts of this many bytes.
 PART_BYTES = 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 # Bytes outside words: all of ASCII but letters.
 _BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])

@@ -41,7 +41,7 @@ SPREAD = 64
 MAX_LEFT = 0.98
 
 # Distinct stretches whose ids a worker keeps; beyond them it starts afresh.
-KNOWN_STRETCHES = 1_000_000
+KNOWN_STRETCHES = 600_000
 
 
 class Encoder:

@@ -30,7 +30,7 @@ MIN_SHARE = 0.015
 WINDOW = 6
 QUOTED = 0.2
 THRESHOLD = 0.7
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 # Words that report what someone else said, in English, French, German and Spanish.
 REPORTING = frozenset("said says wrote writes called quote quoted quotes dit écrit appelé citation "

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; temporary arrays take about 40 times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 GAP = np.zeros(256, dtype=bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
@@ -70,6 +70,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker may idle now
 
 
 def find_words(column: pa.Array, between: np.ndarray = GAP) -> Words:
