@@ -11,6 +11,7 @@ the texts themselves decide.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -95,15 +96,32 @@ def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["a", "b", "similarity"])
 
 
+def _pairs(shared: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """Every text (a) with the first and the last text (b) of each of its buckets, unless
+    both are of one class already. Each turn after the first puts every bucket in another order."""
+    root, order = F.col("digest"), F.col("digest")
+    if roots is not None:
+        shared = shared.join(roots, shared.digest == roots.node, "left")
+        root, order = F.coalesce("root", "digest"), F.xxhash64("digest", "band", "hash", F.lit(turn))
+    members = shared.select("band", "hash", "digest", root.alias("class"), order.alias("order"))
+    end = F.struct("order", "digest", "class")
+    ends = (members.groupBy("band", "hash").agg(F.min(end).alias("low"), F.max(end).alias("high"),
+                                                F.min("class").alias("one"), F.max("class").alias("other"))
+            .where("one < other").select("band", "hash", F.explode(F.array("low", "high")).alias("end")))
+    return (members.join(ends, ["band", "hash"]).where("class != end.class")
+            .select(F.least("digest", "end.digest").alias("a"), F.greatest("digest", "end.digest").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id`` (the smallest id of its class) and
     ``similar_texts``, the number of other texts found similar to its own.
 
-    Equal texts are one text from the start. In every band each text is compared
-    with the first and the last text of its bucket, never with all, so a bucket of
-    any size costs two comparisons per text; classes are what the confirmed links
-    connect. Texts without words are equal only to the same text. A null text is a
+    Equal texts are one text from the start. In every band each text is compared with
+    the first and the last text of its bucket, never with all, so a bucket of any size
+    costs two comparisons per text. Classes are what the confirmed links connect; texts
+    that share a bucket but no class are compared with others of it, until that finds no
+    further link. Texts without words are equal only to the same text. A null text is a
     class of its own, and a null id stays null. Other columns are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.unhex(F.md5(F.col(text_column).cast("binary"))).alias("digest"))
@@ -113,25 +131,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         signed.where("digest is not null").groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "distinct-texts")
     members = texts.select(F.posexplode("bands").alias("band", "hash"), "digest")
-    ends = (members.groupBy("band", "hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-            .where("low < high"))
-    near = members.join(ends, ["band", "hash"])
-    pairs = (near.select(F.explode(F.array("low", "high")).alias("b"), F.col("digest").alias("a"))
-             .where("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = tables.write_once(pairs, "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    # One row of each wanted text: the one with the text's smallest id.
-    firsts = texts.join(wanted, texts.digest == wanted.a, "left_semi").select("digest", "first_id")
+    full = members.groupBy("band", "hash").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = tables.write_once(members.join(full, ["band", "hash"]).drop("texts"), "buckets")
+    # One row of each text in such a bucket: the one with the text's smallest id.
+    firsts = texts.join(shared.select("digest").distinct(), "digest", "left_semi").select("digest", "first_id")
     bodies = tables.write_once(
         rows.join(firsts, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
         .select("digest", "text").dropDuplicates(["digest"]), "bodies")
-    checked = (pairs.join(bodies.withColumnRenamed("digest", "a"), "a")
-               .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("other")), "b")
-               .select("a", "b", "text", "other")
-               .mapInArrow(_similarity, "a binary, b binary, similarity double"))
-    links = tables.write_once(checked.where(F.col("similarity") >= similarity), "similar")
-    roots = tables.components(links)
+    links, roots = None, None
+    for turn in count():
+        checked = (_pairs(shared, roots, turn).join(bodies.withColumnRenamed("digest", "a"), "a")
+                   .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("other")), "b")
+                   .select("a", "b", "text", "other")
+                   .mapInArrow(_similarity, "a binary, b binary, similarity double"))
+        found = tables.write_once(checked.where(F.col("similarity") >= similarity), "similar")
+        if links is not None and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        roots = tables.components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                .agg(F.count("*").alias("similar_texts")))
     grouped = (texts.select("digest", "first_id").join(roots, texts.digest == roots.node, "left")
