@@ -14,10 +14,19 @@ NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE",
 INTEGER_TEXT = "^[+-]?[0-9]+$"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a VARIANT when it is a well-formed JSON object without
-    repeated field names, else null."""
-    return F.when(text.rlike("^[ \\t\\r\\n]*\\{"), F.try_parse_json(text))
+def parse_marked(text: Column) -> Column:
+    """The text and its hash as the two elements of a JSON array.  The parser
+    ignores what follows a complete value; with the hash behind the text,
+    :func:`marked_object` sees whether anything did."""
+    array = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.when(text.rlike("^[ \\t\\r\\n]*\\{"), F.try_parse_json(array))
+
+
+def marked_object(marked: Column, text: Column) -> Column:
+    """The text as a VARIANT when it is one well-formed JSON object without
+    repeated field names and nothing else, else null."""
+    return F.when(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text),
+                  F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -47,7 +47,7 @@ def term_pattern(terms: Iterable[str]) -> str:
     """
     alternatives = "|".join("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E" for t in terms)
     edge = "[\\p{L}\\p{N}_]"
-    return f"(?i)(?<!{edge})(?:{alternatives})(?!{edge})"
+    return f"(?iu)(?<!{edge})(?:{alternatives})(?!{edge})"
 
 
 def mentions(text: Column, terms: Iterable[str]) -> Column:

@@ -67,7 +67,8 @@ def json_value(df: DataFrame, out: str = "doc") -> DataFrame:
     """Parse the value as a JSON object (VARIANT); null when it is not valid
     UTF-8, malformed, not an object or has repeated field names."""
     value_text = F.col("value").cast("string")
-    return df.withColumn(out, F.when(text.is_utf8(F.col("value")), json.parse_object(value_text)))
+    marked = df.withColumn("_marked", F.when(text.is_utf8(F.col("value")), json.parse_marked(value_text)))
+    return marked.withColumn(out, json.marked_object(F.col("_marked"), value_text)).drop("_marked")
 
 
 KEY_DECODERS = {
@@ -90,11 +91,12 @@ def decode_records(df: DataFrame, key_format: str = "string", value_format: str
     """
     key = KEY_DECODERS[key_format](F.col("key"))
     if value_format == "json":
-        parsed = F.when(text.is_utf8(F.col("value")), json.parse_object(F.col("value").cast("string")))
-        value = F.try_variant_get(parsed, "$", value_schema) if value_schema else parsed
+        df = json_value(df, "_json")
+        value = F.try_variant_get(F.col("_json"), "$", value_schema) if value_schema else F.col("_json")
     else:
         value = KEY_DECODERS[value_format](F.col("value"))
     staged = df.withColumns({"_k": key, "_v": value})
+    staged = staged.drop("_json")
     bad = ((F.col("key").isNotNull() & F.col("_k").isNull()) | (F.col("value").isNotNull() & F.col("_v").isNull()))
     decoded = staged.filter(~bad).drop("key", "value").withColumnsRenamed({"_k": "key", "_v": "value"})
     rejects = staged.filter(bad).drop("_k", "_v")

@@ -5,7 +5,8 @@ A transaction is valid when its key is exactly 4 bytes (a big-endian signed
 repeated field names, holding ``name``, ``timestamp`` and a whole-number
 ``amount`` (a JSON integer or a string of decimal digits with optional sign,
 within 64 bits).  Grouping always uses the key; the payload ``accountNo`` is
-only reported.  Balances are 64-bit and never wrap.
+only reported.  Balances are 64-bit and never wrap: a sum
+beyond 64 bits is null.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def fold_balances(valid: DataFrame) -> DataFrame:
     """Count, 64-bit balance, and name and timestamp of the last record in log order."""
     last = F.max_by(F.struct("name", "event_time"), logs.log_order())
     return (valid.groupBy("account")
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), last.alias("_last"))
+            .agg(F.count(F.lit(1)).alias("count"), F.try_sum("amount").alias("balance"), last.alias("_last"))
             .select("account", "count", F.col("_last.name").alias("name"), "balance",
                     F.col("_last.event_time").alias("timestamp")))
 
@@ -98,7 +99,8 @@ def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None
     """Fold transactions into balances in one pass over the decoded records:
     invalid records go to ``<out_dir>/rejects`` with their reason, balances
     to ``<out_dir>/balances`` as keyed records (4-byte account, compact JSON
-    value).  Returns the published balances, decoded."""
+    value).  Returns the published balances, decoded.  After a stop, a repeated
+    call writes only what is missing."""
     out_dir = out_dir or new_run_dir(spark, "balances")
     decoded = classify_transactions(logs.distinct_records(transactions(spark, folder), "timestamp", "key", "value"))
     # Written once and read twice (rejects, balances); raw bytes are kept
@@ -107,8 +109,8 @@ def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None
     classified = scan.materialize(decoded.select(
         "partition", "offset", "timestamp", "account", "name", "event_time", "amount", "reason",
         F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value")))
-    classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    rejects = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
+    sinks.write_unless_complete(rejects, f"{out_dir}/rejects")
     balances = fold_balances(classified.filter(F.col("reason").isNull()))
     sinks.write_keyed(encode_balance_records(balances).drop("account"), f"{out_dir}/balances")
     back = spark.read.parquet(f"{out_dir}/balances")
@@ -215,25 +217,31 @@ def account_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "account", "account_no")
 
 
+def _total(amounts: F.Column) -> F.Column:
+    """Their sum, 0 without any and null beyond 64 bits."""
+    return F.when(F.count(amounts) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(amounts))
+
+
 def daily_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Deposits, withdrawals and net per account per UTC day of record time."""
     rows = valid_transactions(transactions(spark, folder)).withColumn("day", utc_day("timestamp"))
     amount = F.col("amount")
     return (rows.groupBy("account", "day")
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("bigint").alias("deposits"),
-                 F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast("bigint").alias("withdrawals"))
-            .withColumn("net", F.col("deposits") + F.col("withdrawals")))
+                 _total(F.when(amount > 0, amount)).alias("deposits"),
+                 _total(F.when(amount < 0, amount)).alias("withdrawals"))
+            .withColumn("net", F.try_add(F.col("deposits"), F.col("withdrawals"))))
 
 
 def top_accounts_by_turnover(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` accounts that moved the most money; ties by smaller account."""
     per_account = (valid_transactions(transactions(spark, folder)).groupBy("account")
-                   .agg(F.sum(F.abs("amount")).alias("turnover"), F.count(F.lit(1)).alias("transactions"),
-                        F.sum("amount").alias("balance")))
+                   .agg(F.sum(F.abs(F.col("amount").cast("decimal(20,0)"))).alias("turnover"),
+                        F.count(F.lit(1)).alias("transactions"), F.try_sum("amount").alias("balance")))
     top = per_account.orderBy(F.desc("turnover"), F.asc("account")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("turnover"), F.asc("account")))
-    return top.select(rank.cast("int").alias("rank"), "account", "turnover", "transactions", "balance")
+    return top.select(rank.cast("int").alias("rank"), "account", F.col("turnover").try_cast("bigint").alias("turnover"),
+                      "transactions", "balance")
 
 
 def approx_active_accounts_daily(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
@@ -272,7 +280,8 @@ def merge_balances(stored: DataFrame, new_valid: DataFrame) -> DataFrame:
     return merged.select(
         "account",
         (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("n_count"), F.lit(0))).alias("count"),
-        (F.coalesce(F.col("balance"), F.lit(0)) + F.coalesce(F.col("n_balance"), F.lit(0))).alias("balance"),
+        (F.when(F.col("_new").isNull(), F.col("balance")).when(F.col("count").isNull(), F.col("n_balance"))
+         .otherwise(F.try_add(F.col("balance"), F.col("n_balance")))).alias("balance"),
         F.when(is_new, F.col("n_name")).otherwise(F.col("name")).alias("name"),
         F.when(is_new, F.col("n_ts")).otherwise(F.col("timestamp")).alias("timestamp"))
 
@@ -283,14 +292,11 @@ def balance_merge_incremental(spark: SparkSession, folder: str, table_dir: str |
 
     The table lives in ``table_dir`` as immutable versions.  The stored
     version is the balance as of the cut-off; the merge writes a new version
-    and records the merged input's id, so merging the same input again is
-    skipped.
+    and records how far it read, so each transaction counts once and a later
+    call adds those that have arrived since.
     """
     table = versions.VersionedTable(spark, table_dir or new_run_dir(spark, "balance"))
-    if table.current() is None:
-        table.commit(balance_as_of(spark, folder, cutoff), input_id=f"{TXN_TABLE}<{cutoff}")
-    new_input = transactions(spark, folder).filter(F.col("timestamp") >= F.to_timestamp(F.lit(cutoff)))
-    input_id = f"{TXN_TABLE}>={cutoff}"
-    if not table.has_input(input_id):
-        table.commit(merge_balances(table.read(), valid_transactions(new_input)), input_id=input_id)
+    versions.keep_current(table, transactions(spark, folder), cutoff,
+                          lambda records: fold_balances(valid_transactions(records)),
+                          lambda stored, records: merge_balances(stored, valid_transactions(records)))
     return table.read().select("account", "count", "balance", "name", "timestamp")

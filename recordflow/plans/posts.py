@@ -248,16 +248,19 @@ def index_posts_upsert(spark: SparkSession, folder: str, table_dir: str | None =
     The index is a bucketed, versioned table in ``table_dir`` (a fresh
     folder below the shared folder when not given).  Loading writes a new
     version that rewrites only the buckets the posts touch, never the
-    version being read; loading the same records again is skipped.  Tracked
+    version being read, and records how far it read: a later call loads what
+    has arrived since.  Tracked
     records without a usable id are left out (see :func:`post_rejects`).
     """
     index = document_index(spark, table_dir or new_run_dir(spark, "post-index"))
     if index.current() is None:
         index.create(indexed_documents(documents(spark, folder)), input_id="post_documents")
-    if not index.has_input(POST_TABLE):
+    seen, ends = index.entries()[-1].input_id, logs.end_offsets(logs.read_log_table(spark, folder, POST_TABLE))
+    if seen != ends:
         rows = classify_posts(posts(spark, folder, dedup=False))
-        index.upsert(stored_posts(rows), merge_documents, input_id=POST_TABLE)
-    return index.read().select("doc_id", "document")
+        rows = rows if seen == "post_documents" else logs.after_offsets(rows, seen)
+        index.upsert(stored_posts(rows), merge_documents, input_id=ends)
+    return index.read(schema="doc_id string, document string").select("doc_id", "document")
 
 
 def append_documents(index: DataFrame, posts_rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import text
 from recordflow.operators import joins, tables
 from recordflow.session import new_run_dir
-from recordflow.sources import logs, versions
+from recordflow.sources import logs, sinks, versions
 
 PROFILE_TABLE = "profile_changes"
 PURCHASE_TABLE = "purchase_records"
@@ -83,11 +83,12 @@ def enriched_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def publish_enrichment(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
     """Write the left output (every purchase) and the inner output (purchases
     with a profile) to ``<out_dir>/left`` and ``<out_dir>/inner`` from one
-    computed pass; returns ``out_dir``."""
+    computed pass; returns ``out_dir``.  After a stop, a repeated call writes only
+    what is missing."""
     out_dir = out_dir or new_run_dir(spark, "enrichment")
-    enriched_purchases(spark, folder).write.mode("errorifexists").parquet(f"{out_dir}/left")
+    sinks.write_unless_complete(enriched_purchases(spark, folder), f"{out_dir}/left")
     left = spark.read.parquet(f"{out_dir}/left")
-    left.filter(F.col("profile").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/inner")
+    sinks.write_unless_complete(left.filter(F.col("profile").isNotNull()), f"{out_dir}/inner")
     return out_dir
 
 
@@ -140,7 +141,7 @@ def purchases_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def item_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed purchases, total quantity and distinct buyers per item
     from ``Item name (qty)`` texts."""
-    pattern = r"(?s)^(.*) \(([0-9]+)\)$"
+    pattern = r"(?s)^(.*) \(([0-9]+)\)\z"
     rows = (purchases(spark, folder, dedup=True)
             .filter(F.col("purchase").rlike(pattern))
             .withColumn("item", F.regexp_extract("purchase", pattern, 1))
@@ -153,17 +154,11 @@ def item_totals(spark: SparkSession, folder: str) -> DataFrame:
 def profile_snapshot_merge(spark: SparkSession, folder: str, table_dir: str | None = None,
                            cutoff: str = "2026-06-15T00:00:00Z") -> DataFrame:
     """Upsert profile changes at or after ``cutoff`` into the profile table
-    stored at the cut-off, deletions included; repeat merges are skipped."""
-    cut = F.to_timestamp(F.lit(cutoff))
-    changes = profile_changes(spark, folder)
+    stored at the cut-off, deletions included. A later call adds the changes that have arrived since."""
     table = versions.VersionedTable(spark, table_dir or new_run_dir(spark, "profiles"))
-    if table.current() is None:
-        table.commit(tables.latest_by_key(changes.filter(F.col("timestamp") < cut), ["user"], "profile"),
-                     input_id=f"{PROFILE_TABLE}<{cutoff}")
-    input_id = f"{PROFILE_TABLE}>={cutoff}"
-    if not table.has_input(input_id):
-        merged = tables.upsert_latest(table.read(), changes.filter(F.col("timestamp") >= cut), ["user"], "profile")
-        table.commit(merged, input_id=input_id)
+    versions.keep_current(table, profile_changes(spark, folder), cutoff,
+                          lambda changes: tables.latest_by_key(changes, ["user"], "profile"),
+                          lambda stored, changes: tables.upsert_latest(stored, changes, ["user"], "profile"))
     return table.read().select("user", "profile", "partition", "offset", "timestamp")
 
 

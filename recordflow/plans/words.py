@@ -99,16 +99,11 @@ def word_count_merge(spark: SparkSession, folder: str, table_dir: str | None = N
 
     The table is kept as versions in ``table_dir`` (a fresh folder below the
     shared folder when not given).  Each merge writes a new version and
-    records its input, so merging the same lines again is skipped.
+    records how far it read, so each line is counted once and a later call adds
+    the lines that have arrived since.
     """
     table = versions.VersionedTable(spark, table_dir or new_run_dir(spark, "word-count"))
-    cut = F.to_timestamp(F.lit(cutoff))
-    lines = logs.read_log_table(spark, folder, WORD_TABLE)
-    if table.current() is None:
-        before = count_words(word_tokens(logs.distinct_records(lines.filter(F.col("timestamp") < cut))))
-        table.commit(before, input_id=f"{WORD_TABLE}<{cutoff}")
-    input_id = f"{WORD_TABLE}>={cutoff}"
-    if not table.has_input(input_id):
-        batch = count_words(word_tokens(logs.distinct_records(lines.filter(F.col("timestamp") >= cut))))
-        table.commit(merge_word_counts(table.read(), batch), input_id=input_id)
+    counts = lambda lines: count_words(word_tokens(logs.distinct_records(lines)))
+    versions.keep_current(table, logs.read_log_table(spark, folder, WORD_TABLE), cutoff, counts,
+                          lambda stored, lines: merge_word_counts(stored, counts(lines)))
     return table.read().select("word", "count")

@@ -7,6 +7,8 @@ parquet dump of one.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,3 +137,19 @@ def replay_from_time(df: DataFrame, start_time: str) -> DataFrame:
     # One row per partition: a bounded, tiny table.
     return (distinct_records(df).join(F.broadcast(starts), ["topic", "partition"])
             .filter(F.col("offset") >= F.col("_start")).drop("_start"))
+
+
+def end_offsets(df: DataFrame) -> str:
+    """The last offset of every partition, as a JSON object."""
+    rows = df.groupBy("partition").agg(F.max("offset").alias("end")).collect()
+    return json.dumps({str(r.partition): r.end for r in sorted(rows)})
+
+
+def after_offsets(df: DataFrame, ends: str) -> DataFrame:
+    """Records beyond the offsets that :func:`end_offsets` gave; all of a partition
+    that it didn't name."""
+    seen = json.loads(ends)
+    if not seen:
+        return df
+    last = F.create_map(*(F.lit(x) for p, end in seen.items() for x in (int(p), end)))
+    return df.filter(F.col("offset") > F.coalesce(F.try_element_at(last, F.col("partition")), F.lit(-1)))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.sources import logs
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("input_id", T.StringType(), True),
@@ -27,6 +29,15 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def _first_entries(rows: list) -> list:
+    """One entry per version, the one completed first.  An entry's folder has a
+    name of its own, so what a stopped write left behind blocks no retry."""
+    first = {}
+    for row in sorted(rows, key=lambda r: (r.version, r.committed_at)):
+        first.setdefault(row.version, row)
+    return list(first.values())
+
+
 class _Log:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,7 +55,7 @@ class _Log:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
             except AnalysisException:
                 rows = []
-            self._entries = sorted(rows, key=lambda r: r.version)
+            self._entries = _first_entries(rows)
         return self._entries
 
     def write(self, df: DataFrame, version: int, input_id: str | None) -> str:
@@ -52,7 +63,7 @@ class _Log:
         df.write.mode("errorifexists").parquet(data_path)
         row = (version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}-{uuid.uuid4().hex[:12]}")
         self._remember(entry.collect()[0])
         return data_path
 
@@ -87,6 +98,24 @@ class VersionedTable(_Log):
         return version
 
 
+def keep_current(table: VersionedTable, log: DataFrame, cutoff: str, create, merge) -> None:
+    """Bring a table up to date with a record log.
+
+    ``create(records)`` makes the first version from the records before
+    ``cutoff``; ``merge(stored, records)`` adds the others.  A version names the
+    end offsets it has seen, so a later call adds only what has arrived since,
+    and a repeated call changes nothing.
+    """
+    cut = F.to_timestamp(F.lit(cutoff))
+    if table.current() is None:
+        table.commit(create(log.filter(F.col("timestamp") < cut)), input_id=f"before {cutoff}")
+    seen, ends = table.entries()[-1].input_id, logs.end_offsets(log)
+    if seen.startswith("before "):
+        table.commit(merge(table.read(), log.filter(F.col("timestamp") >= cut)), input_id=ends)
+    elif seen != ends:
+        table.commit(merge(table.read(), logs.after_offsets(log, seen)), input_id=ends)
+
+
 class BatchTable(_Log):
     """An append-only table of micro-batch outputs, each written once.
 
@@ -155,7 +184,7 @@ class BucketedTable:
                 rows = self.spark.read.schema(BUCKET_LOG_SCHEMA).parquet(f"{self.path}/_log/*").collect()
             except AnalysisException:
                 rows = []
-            self._entries = sorted(rows, key=lambda r: r.version)
+            self._entries = _first_entries(rows)
         return self._entries
 
     def current(self) -> int | None:
@@ -176,8 +205,11 @@ class BucketedTable:
         """The version that merged ``input_id``, if any."""
         return next((r.version for r in self.entries() if r.input_id == input_id), None)
 
-    def read(self, buckets=None, version: int | None = None) -> DataFrame:
+    def read(self, buckets=None, version: int | None = None, schema: str | None = None) -> DataFrame:
+        """Rows of a version; one without rows needs ``schema``."""
         manifest = self.manifest(version)
+        if not manifest and schema and self.entries():
+            return self.spark.createDataFrame([], schema)
         if not manifest:
             raise FileNotFoundError(f"no committed version in {self.path}")
         paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
@@ -196,7 +228,7 @@ class BucketedTable:
             new_manifest[b] = f"{data_path}/_bucket={b}"
         row = (version, input_id, self.buckets, new_manifest, datetime.datetime.now(datetime.timezone.utc))
         entry = self.spark.createDataFrame([row], BUCKET_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}-{uuid.uuid4().hex[:12]}")
         self._entries = sorted([*self._entries, entry.collect()[0]], key=lambda r: r.version)
         return version
 
