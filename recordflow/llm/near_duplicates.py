@@ -97,18 +97,24 @@ def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(shared: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Every text (a) with the first and the last text (b) of each of its buckets, unless
-    both are of one class already. Each turn after the first puts every bucket in another order."""
+    """Texts to compare in buckets of several classes: those outside a bucket's largest
+    class with its first and last text, and with the first of themselves. Each turn after
+    the first puts every bucket in another order."""
     root, order = F.col("digest"), F.col("digest")
     if roots is not None:
         shared = shared.join(roots, shared.digest == roots.node, "left")
         root, order = F.coalesce("root", "digest"), F.xxhash64("digest", "band", "hash", F.lit(turn))
     members = shared.select("band", "hash", "digest", root.alias("class"), order.alias("order"))
-    end = F.struct("order", "digest", "class")
-    ends = (members.groupBy("band", "hash").agg(F.min(end).alias("low"), F.max(end).alias("high"),
-                                                F.min("class").alias("one"), F.max("class").alias("other"))
-            .where("one < other").select("band", "hash", F.explode(F.array("low", "high")).alias("end")))
-    return (members.join(ends, ["band", "hash"]).where("class != end.class")
+    text = F.struct("order", "digest", "class")
+    largest = (members.groupBy("band", "hash", "class")
+               .agg(F.count("*").alias("texts"), F.min(text).alias("low"), F.max(text).alias("high"))
+               .groupBy("band", "hash").agg(F.max(F.struct("texts", "class", "low", "high")).alias("most"),
+                                            F.count("*").alias("classes")).where("classes > 1"))
+    outside = members.join(largest, ["band", "hash"]).where("class != most.class")
+    first = outside.groupBy("band", "hash").agg(F.min(text).alias("end"))
+    ends = (largest.select("band", "hash", F.explode(F.array("most.low", "most.high")).alias("end"))
+            .union(first))
+    return (outside.select("band", "hash", "digest", "class").join(ends, ["band", "hash"]).where("class != end.class")
             .select(F.least("digest", "end.digest").alias("a"), F.greatest("digest", "end.digest").alias("b")).distinct())
 
 
@@ -117,11 +123,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """One row per document: its id, ``class_id`` (the smallest id of its class) and
     ``similar_texts``, the number of other texts found similar to its own.
 
-    Equal texts are one text from the start. In every band each text is compared with
-    the first and the last text of its bucket, never with all, so a bucket of any size
-    costs two comparisons per text. Classes are what the confirmed links connect; texts
-    that share a bucket but no class are compared with others of it, until that finds no
-    further link. Texts without words are equal only to the same text. A null text is a
+    Equal texts are one text from the start. In every band a text is compared with a few
+    texts of its bucket, never with all, so the comparisons grow with the texts whatever
+    a bucket's size. Classes are what the confirmed links connect; texts that share a
+    bucket but no class are compared with others of it, until that finds no further link. Texts without words are equal only to the same text. A null text is a
     class of its own, and a null id stays null. Other columns are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.unhex(F.md5(F.col(text_column).cast("binary"))).alias("digest"))

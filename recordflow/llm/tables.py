@@ -31,14 +31,14 @@ def components(edges: DataFrame) -> DataFrame:
     both = write_once(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "links")
     labels = write_once(both.groupBy(F.col("a").alias("node"))
                         .agg(F.least(F.first("a"), F.min("b")).alias("root")), "labels")
+    own = lambda table: table.select("node", "root", F.col("root").alias("before"))
     while True:
-        spread = (both.join(labels, both.b == labels.node)
-                  .select(both.a.alias("node"), "root"))
+        none = F.lit(None).cast(labels.schema["root"].dataType).alias("before")
+        spread = both.join(labels, both.b == labels.node).select(both.a.alias("node"), "root", none)
         jumped = (labels.alias("x").join(labels.alias("y"), F.col("x.root") == F.col("y.node"))
-                  .select("x.node", F.col("y.root").alias("root")))
-        new = write_once(spread.union(jumped).union(labels).groupBy("node")
-                         .agg(F.min("root").alias("root")), "labels")
-        changed = new.join(labels, ["node", "root"], "left_anti")
-        if changed.isEmpty():
-            return new
-        labels = new
+                  .select("x.node", F.col("y.root").alias("root"), none))
+        labels = write_once(spread.union(jumped).union(own(labels)).groupBy("node")
+                            .agg(F.min("root").alias("root"), F.min("before").alias("before")), "labels")
+        if labels.where("root != before").isEmpty():
+            return labels.select("node", "root")
+        labels = labels.select("node", "root")
