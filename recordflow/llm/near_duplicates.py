@@ -101,9 +101,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     ``similar_texts``, the number of other texts found similar to its own.
 
     Equal texts are one text from the start. In every band each text is compared
-    with the first and the last text of its bucket, never with all, so a bucket of
+    with the most central and the first text of its bucket, never with all, so a bucket of
     any size costs two comparisons per text; classes are what the confirmed links
-    connect. Texts without words are equal only to the same text. A null text is a
+    connect. A text that is barely similar to others of its bucket, but to neither of
+    those two, can so be left out of their class. Texts without words are equal only to the same text. A null text is a
     class of its own, and a null id stays null. Other columns are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.unhex(F.md5(F.col(text_column).cast("binary"))).alias("digest"))
@@ -113,10 +114,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         signed.where("digest is not null").groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "distinct-texts")
     members = texts.select(F.posexplode("bands").alias("band", "hash"), "digest")
-    ends = (members.groupBy("band", "hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-            .where("low < high"))
-    near = members.join(ends, ["band", "hash"])
-    pairs = (near.select(F.explode(F.array("low", "high")).alias("b"), F.col("digest").alias("a"))
+    full = members.groupBy("band", "hash").agg(F.count("*").alias("texts")).where("texts > 1")
+    near = tables.write_once(members.join(full, ["band", "hash"]), "buckets")
+    # The text that shares most buckets with most others is nearest to the original of its copies.
+    central = near.groupBy("digest").agg(F.sum("texts").alias("shared"))
+    near = near.join(central, "digest").select("band", "hash", "digest", F.struct("shared", "digest").alias("rank"))
+    ends = near.groupBy("band", "hash").agg(F.max("rank").alias("high"), F.min("digest").alias("low"))
+    pairs = (near.join(ends, ["band", "hash"])
+             .select(F.explode(F.array("low", "high.digest")).alias("b"), F.col("digest").alias("a"))
              .where("a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = tables.write_once(pairs, "pairs")
