@@ -104,8 +104,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     with the most central and the first text of its bucket, never with all, so a bucket of
     any size costs two comparisons per text; classes are what the confirmed links
     connect. A text that is barely similar to others of its bucket, but to neither of
-    those two, can so be left out of their class. Texts without words are equal only to the same text. A null text is a
-    class of its own, and a null id stays null. Other columns are not read."""
+    those two, can so be left out of their class. Texts without words are equal only to
+    the same text. A null text is a class of its own, and a null id stays null. Other
+    columns are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.unhex(F.md5(F.col(text_column).cast("binary"))).alias("digest"))
     signed = tables.write_once(
