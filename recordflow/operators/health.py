@@ -77,7 +77,8 @@ def offset_gaps(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
 def late_records(df: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Records whose time is earlier than the greatest time of any lower offset
     in the same partition (producer-time topics)."""
-    rows = scan.cluster_by_chunk(scan.with_offset_chunk(df, chunk_offsets), PART, dedup=True)
+    times = df.select(*logs.POSITION, "timestamp")
+    rows = scan.cluster_by_chunk(scan.with_offset_chunk(times, chunk_offsets), PART, dedup=True)
     high = scan.running_agg(rows, PART, ["offset"], {"high_time": F.col("timestamp")}, "max", inclusive=False)
     late = high.filter(F.col("timestamp") < F.col("high_time"))
     return late.select(*PART, "offset", "timestamp", "high_time",

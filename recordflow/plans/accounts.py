@@ -75,10 +75,18 @@ def fold_balances(valid: DataFrame) -> DataFrame:
                     F.col("_last.event_time").alias("timestamp")))
 
 
-def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the valid transaction records."""
-    return valid_transactions(transactions(spark, folder)).select(
-        "partition", "offset", "timestamp", "account", "account_no", "name", "amount", "event_time")
+def decode_transactions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the valid transaction records.
+
+    One pass writes all records to ``out_dir``: valid ones below ``rejected=false``,
+    the others below ``rejected=true`` with the reason and their raw key and value."""
+    out_dir = out_dir or new_run_dir(spark, "transactions")
+    rejected = F.col("reason").isNotNull()
+    typed = ["partition", "offset", "timestamp", "account", "account_no", "name", "amount", "event_time"]
+    rows = classify_transactions(logs.distinct_records(transactions(spark, folder), "timestamp", "key", "value")).select(
+        *typed, "reason", *(F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")), rejected.alias("rejected"))
+    sinks.write_unless_complete(rows, out_dir, "rejected")
+    return spark.read.schema(rows.schema).parquet(out_dir).filter(~F.col("rejected")).select(*typed)
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +100,27 @@ def account_balances(spark: SparkSession, folder: str) -> DataFrame:
     return fold_balances(valid_transactions(transactions(spark, folder)))
 
 
+def balance_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose balance counts retried sends, and what to add to put it right.
+
+    A valid record with the key and value of an earlier one in its partition is a
+    retry.  Equal records are counted first, so each payload is decoded once and
+    a hot account arrives as partial sums.  Sums beyond 64 bits are null.
+    """
+    sends = (logs.distinct_records(transactions(spark, folder), "key", "value")
+             .groupBy("partition", "key", "value").agg(F.count("*").alias("sends")))
+    valid = classify_transactions(sends).filter(F.col("reason").isNull())
+    amount = F.col("amount").cast("decimal(19,0)")
+    total = lambda times: F.sum(amount * times.cast("decimal(18,0)"))
+    sums = valid.groupBy("account").agg(
+        total(F.col("sends")).alias("all"), total(F.lit(1)).alias("once"),
+        F.sum(F.col("sends") - 1).alias("redeliveries"))
+    return sums.filter(F.col("redeliveries") > 0).select(
+        "account", F.col("all").try_cast("bigint").alias("balance"), "redeliveries",
+        (F.col("once") - F.col("all")).try_cast("bigint").alias("correction"),
+        F.col("once").try_cast("bigint").alias("corrected_balance"))
+
+
 BALANCE_VALUE = "struct<count:bigint,name:string,balance:bigint,timestamp:string>"
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions import utc_day
+from recordflow.operators import scan
 from recordflow.sources import logs
 
 GROUP_PART = ["group_id", "topic", "partition"]
@@ -69,11 +71,9 @@ def unconsumed_records(records: DataFrame, commits: DataFrame, group_id: str, to
     offset for the resumed job."""
     pos = (positions(commits.filter((F.col("group_id") == group_id) & (F.col("topic") == topic)))
            .select("partition", "committed_offset"))
-    rows = logs.distinct_records(records.filter(F.col("topic") == topic))
-    # One row per partition of one topic: small by construction.
-    return (rows.join(F.broadcast(pos), "partition", "left")
-            .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-            .drop("committed_offset").orderBy("partition", "offset"))
+    unread = (records.filter(F.col("topic") == topic).join(pos, "partition", "left")
+              .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))))
+    return logs.distinct_records(unread.drop("committed_offset")).orderBy("partition", "offset")
 
 
 def unconsumed_transactions(spark: SparkSession, folder: str, group_id: str = "balance-app",
@@ -83,6 +83,72 @@ def unconsumed_transactions(spark: SparkSession, folder: str, group_id: str = "b
     return rows.select("partition", "offset", "timestamp", "key", "value")
 
 
+def offset_commit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits beyond the end of their partition, and whether the group would
+    resume there: what is left of positions after topics lost their newest records.
+
+    Normal and restored commits count alike, stored copies once.  The end is the
+    offset after the last stored record, 0 for a partition without records.
+    """
+    commits = (logs.read_commits(spark, folder).unionByName(logs.read_commits(spark, folder, "restored_commits"))
+               .select(*GROUP_PART, "committed_offset", "commit_ts").distinct())
+    ends = (logs.read_all_logs(spark, folder).groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("end_offset")))
+    latest = positions(commits).withColumn("_latest", F.lit(True))
+    end = F.coalesce("end_offset", F.lit(0))
+    return (commits.join(ends, ["topic", "partition"], "left").filter(F.col("committed_offset") > end)
+            .join(latest, [*GROUP_PART, "committed_offset", "commit_ts"], "left")
+            .select(*GROUP_PART, "committed_offset", "commit_ts", end.alias("end_offset"),
+                    (F.col("committed_offset") - end).alias("beyond"),
+                    F.coalesce("_latest", F.lit(False)).alias("latest")))
+
+
+def processed_times(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every record (topic, partition, offset, timestamp) once per group that commits
+    its topic, with ``processed_at``: the earliest commit beyond its offset, or null.
+
+    Walking each partition from its end, the earliest commit time so far applies
+    to all lower offsets.  Commits are scanned alone, then carried to the records
+    within offset chunks, so a long partition spreads over many tasks.
+    """
+    per_offset = commits.groupBy(*GROUP_PART, "committed_offset").agg(F.min("commit_ts").alias("commit_ts"))
+    beyond = Window.partitionBy(*GROUP_PART).orderBy(F.desc("committed_offset"))
+    marks = per_offset.select(*GROUP_PART, (-F.col("committed_offset")).alias("offset"), F.lit(1).alias("side"),
+                              F.lit(None).cast("timestamp").alias("timestamp"),
+                              F.min("commit_ts").over(beyond).alias("_at"))
+    read = records.join(commits.select("group_id", "topic").distinct(), "topic").select(
+        *GROUP_PART, (-F.col("offset")).alias("offset"), F.lit(0).alias("side"), "timestamp",
+        F.lit(None).cast("timestamp").alias("_at"))
+    merged = scan.cluster_by_chunk(scan.with_offset_chunk(marks.unionByName(read)), GROUP_PART)
+    carried = scan.carry_last(merged, GROUP_PART, ["offset", "side"], F.col("_at"), "processed_at")
+    return carried.filter(F.col("side") == 0).select(
+        *GROUP_PART, (-F.col("offset")).alias("offset"), "timestamp", "processed_at")
+
+
+def processing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group, topic and day: records, how many still wait, and the median, 99th
+    percentile and longest delay in milliseconds of those processed.
+
+    Exact ranks come from a running count over distinct delays, so a group's records are
+    counted before they are put in order.
+    """
+    records = logs.distinct_records(logs.read_all_logs(spark, folder), "timestamp")
+    delay = F.floor((F.unix_micros("processed_at") - F.unix_micros("timestamp")) / 1000).cast("bigint")
+    group = ["group_id", "topic", "day"]
+    counts = (processed_times(records, logs.read_commits(spark, folder))
+              .groupBy("group_id", "topic", utc_day("timestamp").alias("day"), delay.alias("delay"))
+              .agg(F.count("*").alias("n")))
+    done = F.when(F.col("delay").isNotNull(), F.col("n"))
+    upto = F.sum(done).over(Window.partitionBy(*group).orderBy("delay"))
+    ranked = counts.withColumns({"upto": upto, "done": F.sum(done).over(Window.partitionBy(*group))})
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("waiting"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("done"), F.col("delay"))).alias("median_ms"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("done") * 99, F.col("delay"))).alias("p99_ms"),
+        F.max("delay").alias("max_ms"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return.
 
@@ -124,3 +190,37 @@ SELECT t.partition, t."offset", t."timestamp", t."key", t."value"
 FROM (SELECT DISTINCT * FROM txn_records) t LEFT JOIN pos USING (partition)
 WHERE pos.committed_offset IS NULL OR t."offset" >= pos.committed_offset
 """
+
+ALL_POSITIONS_SQL = """
+SELECT DISTINCT topic, partition, "offset", "timestamp" FROM (
+  SELECT * FROM txn_records UNION ALL SELECT * FROM word_lines UNION ALL SELECT * FROM colour_lines
+  UNION ALL SELECT * FROM profile_changes UNION ALL SELECT * FROM purchase_records UNION ALL SELECT * FROM post_records)
+"""
+
+OFFSET_COMMIT_AUDIT_SQL = """
+WITH commits AS (SELECT DISTINCT group_id, topic, partition, committed_offset, commit_ts
+                 FROM (SELECT * FROM offset_commits UNION ALL SELECT * FROM restored_commits)),
+ends AS (SELECT topic, partition, max("offset") + 1 AS e FROM (""" + ALL_POSITIONS_SQL + """) GROUP BY ALL)
+SELECT group_id, topic, partition, committed_offset, commit_ts, coalesce(e, 0) AS end_offset,
+       committed_offset - coalesce(e, 0) AS beyond, rn = 1 AS latest
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                   ORDER BY commit_ts DESC, committed_offset DESC) AS rn FROM commits)
+LEFT JOIN ends USING (topic, partition)
+WHERE committed_offset > coalesce(e, 0)
+"""
+
+PROCESSING_DELAYS_SQL = """
+WITH readers AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+waits AS (
+  SELECT r.group_id, r.topic, CAST(p."timestamp" AS DATE) AS "day", p.partition, p."offset",
+         CAST(floor((epoch_us(min(c.commit_ts)) - epoch_us(any_value(p."timestamp"))) / 1000) AS BIGINT) AS ms
+  FROM readers r JOIN (""" + ALL_POSITIONS_SQL + """) p ON p.topic = r.topic
+  LEFT JOIN offset_commits c ON c.group_id = r.group_id AND c.topic = r.topic AND c.partition = p.partition
+                                AND c.committed_offset > p."offset"
+  GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "day" ORDER BY ms NULLS LAST) AS k,
+                  count(ms) OVER (PARTITION BY group_id, topic, "day") AS n FROM waits)
+SELECT group_id, topic, "day", count(*) AS records, count(*) - count(ms) AS waiting,
+       min(ms) FILTER (2 * k >= n) AS median_ms, min(ms) FILTER (100 * k >= 99 * n) AS p99_ms, max(ms) AS max_ms
+FROM ranked GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ its value, a fraction cut toward zero, and 0 otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import utc_day
@@ -178,17 +178,17 @@ def classify_posts(rows: DataFrame) -> DataFrame:
                            .when(F.col("id_str").isNull(), F.lit("id")))
 
 
-def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records no post job can read, with the first reason each fails."""
-    rows = classify_posts(posts(spark, folder)).filter(F.col("reason").isNotNull())
-    return rows.select("partition", "offset", "reason", F.col("value_text").alias("value"))
+def rejected_posts(rows: DataFrame) -> DataFrame:
+    """Classified records that failed a check, with their text."""
+    return rows.filter(F.col("reason").isNotNull()).select(
+        "partition", "offset", "reason", F.col("value_text").alias("value"))
 
 
-def quarantine_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the rejected feed records to a quarantine folder and return them."""
+def post_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed records that no post job can read to the quarantine folder
+    ``out_dir``, with the first reason each fails, and return them."""
     out_dir = out_dir or new_run_dir(spark, "post-rejects")
-    rejects = post_rejects(spark, folder)
-    rejects.write.mode("errorifexists").parquet(out_dir)
+    sinks.write_unless_complete(rejected_posts(classify_posts(posts(spark, folder))), out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -242,41 +242,104 @@ def document_index(spark: SparkSession, path: str, buckets: int | None = None) -
     return versions.BucketedTable(spark, path, "doc_id", buckets)
 
 
-def index_posts_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+# Offsets of each partition that one load of the index covers.
+BATCH_OFFSETS = 10_000_000
+
+
+def index_posts_upsert(spark: SparkSession, folder: str, table_dir: str | None = None,
+                       batch_offsets: int = BATCH_OFFSETS) -> DataFrame:
     """The document index after loading the tracked feed posts by post id.
 
     The index is a bucketed, versioned table in ``table_dir`` (a fresh
-    folder below the shared folder when not given).  Loading writes a new
-    version that rewrites only the buckets the posts touch, never the
-    version being read, and records how far it read: a later call loads what
-    has arrived since.  Tracked
-    records without a usable id are left out (see :func:`post_rejects`).
+    folder below the shared folder when not given).  Posts are loaded in
+    batches of at most ``batch_offsets`` offsets per partition.  Each batch with
+    posts writes a new version that rewrites only the buckets they touch, never the
+    version being read, and records how far it read: a later call, also after a
+    stop, goes on from there.  Tracked records without a usable id go to
+    ``<table_dir>/rejects``, which keeps a record of its own of how far it read.
     """
-    index = document_index(spark, table_dir or new_run_dir(spark, "post-index"))
+    table_dir = table_dir or new_run_dir(spark, "post-index")
+    index = document_index(spark, table_dir)
     if index.current() is None:
-        index.create(indexed_documents(documents(spark, folder)), input_id="post_documents")
-    seen, ends = index.entries()[-1].input_id, logs.end_offsets(logs.read_log_table(spark, folder, POST_TABLE))
-    if seen != ends:
-        rows = classify_posts(posts(spark, folder, dedup=False))
-        rows = rows if seen == "post_documents" else logs.after_offsets(rows, seen)
-        index.upsert(stored_posts(rows), merge_documents, input_id=ends)
+        index.create(indexed_documents(documents(spark, folder)), input_id="{}")
+    feed = logs.read_log_table(spark, folder, POST_TABLE)
+    for rows, ends in logs.offset_batches(feed, index.entries()[-1].input_id, batch_offsets):
+        index.upsert(stored_posts(classify_posts(post_fields(rows))), merge_documents, input_id=ends)
+    rejects = versions.BatchTable(spark, f"{table_dir}/rejects")
+    for rows, ends in logs.offset_batches(feed, rejects.last_input() or "{}", batch_offsets):
+        tracked = classify_posts(post_fields(logs.distinct_records(rows))).filter(F.col("tracked"))
+        rejects.append_next(rejected_posts(tracked), ends)
     return index.read(schema="doc_id string, document string").select("doc_id", "document")
 
 
-def append_documents(index: DataFrame, posts_rows: DataFrame) -> DataFrame:
-    """Append each tracked, well-formed post as a new document under an id
-    derived from its log position; a replay adds nothing."""
-    new_docs = (posts_rows.filter(F.col("tracked") & F.col("doc").isNotNull())
-                .select(F.concat_ws("-", "topic", F.col("partition").cast("string"),
-                                    F.col("offset").cast("string")).alias("doc_id"),
-                        F.col("value_text").alias("document"))
-                .dropDuplicates(["doc_id"]))
-    fresh = new_docs.join(index.select("doc_id"), "doc_id", "left_anti")
-    return index.select("doc_id", "document").unionByName(fresh)
+def positioned_documents(rows: DataFrame) -> DataFrame:
+    """Tracked, well-formed posts as documents under ids made of their log position."""
+    return (rows.filter(F.col("tracked") & F.col("doc").isNotNull())
+            .select(F.concat_ws("-", "topic", F.col("partition").cast("string"),
+                                F.col("offset").cast("string")).alias("doc_id"),
+                    F.col("value_text").alias("document"))
+            .dropDuplicates(["doc_id"]))
+
+
+def index_posts_append(spark: SparkSession, folder: str, table_dir: str | None = None,
+                       batch_offsets: int = BATCH_OFFSETS) -> DataFrame:
+    """The document index after appending every tracked post as a document of its own.
+
+    The index is a table of batches in ``table_dir``: first the stored documents, then
+    the posts of at most ``batch_offsets`` offsets per partition each.  A batch
+    records how far it read, so a later call, also after a stop, adds only what follows.
+    """
+    index = versions.BatchTable(spark, table_dir or new_run_dir(spark, "post-archive"))
+    stored = documents(spark, folder)
+    if index.last_input() is None:
+        index.append_next(stored, "{}")
+    for rows, ends in logs.offset_batches(logs.read_log_table(spark, folder, POST_TABLE), index.last_input(),
+                                          batch_offsets):
+        index.append_next(positioned_documents(post_fields(rows)).join(stored, "doc_id", "left_anti"), ends)
+    return index.read().select("doc_id", "document")
+
+
+SEARCHES = ["covid-19 vaccine", "school closed", "ticket queue help"]
+
 
+def search_terms(text_col) -> F.Column:
+    """Lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text_col), F.lit(r"([\p{L}\p{Nd}]+)"))
 
-def index_posts_append(spark: SparkSession, folder: str) -> DataFrame:
-    return append_documents(documents(spark, folder), posts(spark, folder, dedup=False))
+
+def search_documents(index: DataFrame, searches: list[str], best: int = 10) -> DataFrame:
+    """The ``best`` documents (doc_id, document) of each search by BM25 over their
+    posts' text (k1 1.2, b 0.75, rounded to 6 decimals).
+
+    Of each document only its length and the searched terms are kept; how many
+    documents hold a term and each term's count are then partial aggregations.
+    """
+    spark = index.sparkSession
+    wanted = (spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
+              .select("search", F.explode(F.array_distinct(search_terms(F.col("search")))).alias("term")))
+    terms = [r.term for r in wanted.select("term").distinct().collect()]
+    parsed = records.json_value(index.select("doc_id", F.encode("document", "UTF-8").alias("value")), "doc")
+    words = F.when(json.field_type(F.col("doc"), "$.text") == "STRING",
+                   search_terms(json.text_field(F.col("doc"), "$.text")))
+    docs = scan.materialize(
+        parsed.select("doc_id", F.inline(F.array(F.struct(words.alias("words"))))).filter(F.col("words").isNotNull())
+        .select("doc_id", F.size("words").alias("length"), F.filter("words", lambda w: w.isin(terms)).alias("words")))
+    size = docs.agg(F.count("*").alias("documents"), F.avg("length").alias("length")).first()
+    found = (docs.select("doc_id", "length", F.explode("words").alias("term"))
+             .groupBy("doc_id", "length", "term").agg(F.count("*").alias("f")))
+    holders = found.groupBy("term").agg(F.count("*").alias("n"))
+    rarity = F.log(1 + (F.lit(size.documents) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    weight = F.col("f") / (F.col("f") + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(size.length)))
+    scores = (found.join(wanted.join(holders, "term"), "term").groupBy("search", "doc_id")
+              .agg(F.round(F.sum(rarity * weight), 6).alias("score")))
+    rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "doc_id"))
+    return scores.withColumn("rank", rank).filter(F.col("rank") <= best).select("search", "rank", "doc_id", "score")
+
+
+def search_posts(spark: SparkSession, folder: str, searches: list[str] = SEARCHES,
+                 table_dir: str | None = None) -> DataFrame:
+    """Load the feed's tracked posts into the document index, then search it."""
+    return search_documents(index_posts_upsert(spark, folder, table_dir), searches)
 
 
 def index_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,11 @@ with a null key are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import text
-from recordflow.operators import joins, tables
+from recordflow.operators import joins, scan, tables
 from recordflow.session import new_run_dir
 from recordflow.sources import logs, sinks, versions
 
@@ -138,17 +138,101 @@ def purchases_per_user(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchases")))
 
 
-def item_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed purchases, total quantity and distinct buyers per item
-    from ``Item name (qty)`` texts."""
+def bought_items(rows: DataFrame) -> DataFrame:
+    """Purchases whose text reads ``Item name (qty)``, with ``item`` and ``qty``."""
     pattern = r"(?s)^(.*) \(([0-9]+)\)\z"
-    rows = (purchases(spark, folder, dedup=True)
-            .filter(F.col("purchase").rlike(pattern))
+    return (rows.filter(F.col("purchase").rlike(pattern))
             .withColumn("item", F.regexp_extract("purchase", pattern, 1))
             .withColumn("qty", F.regexp_extract("purchase", pattern, 2).try_cast("bigint")))
-    return rows.groupBy("item").agg(F.count(F.lit(1)).alias("purchases"),
-                                    F.sum("qty").cast("bigint").alias("quantity"),
-                                    F.count_distinct("user").alias("buyers"))
+
+
+def sales(rows: DataFrame, *by: str) -> DataFrame:
+    """Purchases, total quantity and distinct buyers of bought items per ``by``."""
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("purchases"),
+                                 F.sum("qty").cast("bigint").alias("quantity"),
+                                 F.count_distinct("user").alias("buyers"))
+
+
+def item_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, total quantity and distinct buyers per item."""
+    return sales(bought_items(purchases(spark, folder, dedup=True)), "item")
+
+
+def profile_field(profile, name: str) -> F.Column:
+    """The value of the first ``name=value`` field of a comma-separated profile."""
+    found = F.filter(F.split(profile, ",", -1), lambda f: f.startswith(f"{name}="))
+    return F.substr(F.get(found, F.lit(0)), F.lit(len(name) + 2))
+
+
+def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per city, customer tier and item, by the profile each buyer had at the
+    time of the purchase; city and tier are null where that profile lacks them."""
+    rows = bought_items(enriched_purchases(spark, folder))
+    return sales(rows.withColumns({"city": profile_field(F.col("profile"), "City"),
+                                   "tier": profile_field(F.col("profile"), "Tier")}), "city", "tier", "item")
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which profile each user had from when to when.
+
+    A change is a record that sets another value than the one in force, or deletes
+    it.  Changes are numbered per user, and each version ends at the time of the
+    change numbered one higher, so no step holds all records of a user.
+    """
+    changes = profile_changes(spark, folder).select(*logs.POSITION, "timestamp", "user", "profile")
+    rows = joins.previous_value(tables.ordered_by_key(changes, ["user"]), ["user"], F.col("profile"), "_before")
+    changed = rows.filter(~F.col("profile").eqNullSafe(F.col("_before.v")))
+    numbered = scan.running_sums(changed, ["user"], logs.LOG_ORDER, {
+        "_n": F.lit(1).cast("bigint"), "version": F.col("profile").isNotNull().cast("bigint")})
+    ends = numbered.select("user", (F.col("_n") - 1).alias("_n"), F.col("timestamp").alias("valid_to"))
+    return (numbered.filter(F.col("profile").isNotNull()).join(ends, ["user", "_n"], "left")
+            .select("user", "version", "profile", F.col("timestamp").alias("valid_from"), "valid_to"))
+
+
+def recommend_items(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+    """Up to ``count`` items that a buyer hasn't bought, by what buyers of the same items bought.
+
+    Two items are as similar as the buyers they share over the root of the product
+    of their buyers; an item scores the sum of its similarities to what was bought.
+    """
+    bought = scan.materialize(bought_items(purchases(spark, folder)).select("user", "item").distinct())
+    buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
+    both = (bought.join(bought.withColumnRenamed("item", "other"), "user").filter(F.col("item") != F.col("other"))
+            .groupBy("item", "other").agg(F.count("*").alias("shared")))
+    similar = (both.join(buyers, "item").join(buyers.select(F.col("item").alias("other"), F.col("buyers").alias("_b")),
+                                              "other")
+               .select("item", "other", (F.col("shared") / F.sqrt(F.col("buyers") * F.col("_b"))).alias("similarity")))
+    scores = (bought.join(similar, "item").groupBy("user", F.col("other").alias("item"))
+              .agg(F.round(F.sum("similarity"), 6).alias("score"))
+              .join(bought, ["user", "item"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return scores.withColumn("rank", rank).filter(F.col("rank") <= count).select("user", "rank", "item", "score")
+
+
+def erase_deleted_users(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Both topics without the records of users whose profile is deleted, as erasure demands.
+
+    The deletion itself stays, so that readers of the new topics drop the user too.
+    Each topic becomes a new version of a table in ``out_dir``, named as the one it was
+    read from; the table ``erased`` gets the number of erased records per topic.
+    """
+    out_dir = out_dir or new_run_dir(spark, "erased-users")
+    changes = logs.read_log_table(spark, folder, PROFILE_TABLE)
+    gone = (tables.latest_changes(changes.filter(F.col("key").isNotNull()), ["key"], "value")
+            .filter(F.col("value").isNull())
+            .select("key", F.struct("partition", "offset").alias("_deletion")))
+    kept, erased = [], []
+    for name in (PROFILE_TABLE, PURCHASE_TABLE):
+        rows = logs.distinct_records(logs.read_log_table(spark, folder, name)).join(gone, "key", "left")
+        stays = F.col("_deletion").isNull()
+        if name == PROFILE_TABLE:
+            stays = stays | (F.struct("partition", "offset") == F.col("_deletion"))
+        table = versions.VersionedTable(spark, f"{out_dir}/{name}")
+        table.commit(rows.filter(stays).select(*logs.ENVELOPE_COLUMNS))
+        kept.append(table.read())
+        erased.append(rows.filter(~stays).groupBy("topic").agg(F.count("*").alias("erased")))
+    versions.VersionedTable(spark, f"{out_dir}/erased").commit(erased[0].unionByName(erased[1]))
+    return kept[0].unionByName(kept[1])
 
 
 def profile_snapshot_merge(spark: SparkSession, folder: str, table_dir: str | None = None,
@@ -222,3 +306,46 @@ FROM scanned WHERE side = 1
 """
 
 ENRICH_PURCHASES_INNER_SQL = "SELECT * FROM (" + ENRICH_PURCHASES_LEFT_SQL + ") WHERE profile IS NOT NULL"
+
+SALES_BY_CITY_SQL = """
+SELECT nullif(regexp_extract(',' || profile, ',City=([^,]*)', 0), '')[7:] AS city,
+       nullif(regexp_extract(',' || profile, ',Tier=([^,]*)', 0), '')[7:] AS tier,
+       regexp_extract(purchase, '^(.*) \\(([0-9]+)\\)$', 1) AS item, count(*) AS purchases,
+       CAST(sum(CAST(regexp_extract(purchase, '^(.*) \\(([0-9]+)\\)$', 2) AS BIGINT)) AS BIGINT) AS quantity,
+       count(DISTINCT "user") AS buyers
+FROM (""" + ENRICH_PURCHASES_LEFT_SQL + """) WHERE regexp_matches(purchase, '^(.*) \\(([0-9]+)\\)$') GROUP BY ALL
+"""
+
+PROFILE_HISTORY_SQL = PROFILE_RECORDS_SQL + """
+, changes AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp", partition, "offset") AS valid_to
+  FROM (SELECT *, lag(profile) OVER (PARTITION BY "user" ORDER BY "timestamp", partition, "offset") AS before FROM prof)
+  WHERE profile IS DISTINCT FROM before)
+SELECT "user", row_number() OVER (PARTITION BY "user" ORDER BY "timestamp", partition, "offset") AS version, profile,
+       "timestamp" AS valid_from, valid_to
+FROM changes WHERE profile IS NOT NULL
+"""
+
+RECOMMEND_ITEMS_SQL = PROFILE_RECORDS_SQL + """
+, bought AS (SELECT DISTINCT "user", regexp_extract(purchase, '^(.*) \\(([0-9]+)\\)$', 1) AS item
+             FROM buys WHERE regexp_matches(purchase, '^(.*) \\(([0-9]+)\\)$')),
+buyers AS (SELECT item, count(*) AS n FROM bought GROUP BY item),
+alike AS (SELECT a.item, b.item AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS s
+            FROM bought a JOIN bought b ON a."user" = b."user" AND a.item != b.item
+            JOIN buyers x ON x.item = a.item JOIN buyers y ON y.item = b.item GROUP BY ALL),
+scores AS (SELECT b."user", s.other AS item, round(sum(s.s), 6) AS score FROM bought b JOIN alike s USING (item)
+           WHERE NOT EXISTS (SELECT 1 FROM bought h WHERE h."user" = b."user" AND h.item = s.other) GROUP BY ALL)
+SELECT * FROM (SELECT "user", row_number() OVER (PARTITION BY "user" ORDER BY score DESC, item) AS rank, item, score
+               FROM scores) WHERE rank <= 3
+"""
+
+ERASE_DELETED_USERS_SQL = """
+WITH gone AS (
+  SELECT "key", arg_max({'p': partition, 'o': "offset"}, ("timestamp", partition, "offset")) AS deletion
+  FROM profile_changes WHERE "key" IS NOT NULL
+  GROUP BY "key" HAVING arg_max({'v': "value"}, ("timestamp", partition, "offset")).v IS NULL)
+SELECT DISTINCT r.topic, r.partition, r."offset", r."timestamp", r.timestampType, r."key", r."value"
+FROM (SELECT *, true AS changelog FROM profile_changes UNION ALL SELECT *, false FROM purchase_records) r
+LEFT JOIN gone g ON r."key" = g."key"
+WHERE g."key" IS NULL OR (changelog AND r.partition = deletion.p AND r."offset" = deletion.o)
+"""

@@ -8,6 +8,7 @@ parquet dump of one.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,8 @@ def read_log_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_topic(spark, table_path(folder, name))
 
 
-def read_commits(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(COMMITS_SCHEMA).parquet(table_path(folder, "offset_commits"))
+def read_commits(spark: SparkSession, folder: str, table: str = "offset_commits") -> DataFrame:
+    return spark.read.schema(COMMITS_SCHEMA).parquet(table_path(folder, table))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +135,8 @@ def replay_from_time(df: DataFrame, start_time: str) -> DataFrame:
     start = F.to_timestamp(F.lit(start_time))
     starts = (df.filter(F.col("timestamp") >= start)
               .groupBy("topic", "partition").agg(F.min("offset").alias("_start")))
-    # One row per partition: a bounded, tiny table.
-    return (distinct_records(df).join(F.broadcast(starts), ["topic", "partition"])
-            .filter(F.col("offset") >= F.col("_start")).drop("_start"))
+    later = df.join(starts, ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
+    return distinct_records(later.drop("_start"))
 
 
 def end_offsets(df: DataFrame) -> str:
@@ -153,3 +153,18 @@ def after_offsets(df: DataFrame, ends: str) -> DataFrame:
         return df
     last = F.create_map(*(F.lit(x) for p, end in seen.items() for x in (int(p), end)))
     return df.filter(F.col("offset") > F.coalesce(F.try_element_at(last, F.col("partition")), F.lit(-1)))
+
+
+def offset_batches(df: DataFrame, seen: str, batch_offsets: int) -> Iterator[tuple[DataFrame, str]]:
+    """The records beyond the offsets ``seen``, in batches of at most ``batch_offsets``
+    offsets per partition, each with the offsets seen after it (both as
+    :func:`end_offsets` gives them)."""
+    seen = json.loads(seen)
+    spans = df.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("end")).collect()
+    ends = {str(r.partition): r.end for r in spans}
+    seen = {str(r.partition): seen.get(str(r.partition), r.first - 1) for r in spans}
+    while any(seen[p] < end for p, end in ends.items()):
+        upto = {p: max(seen[p], min(end, seen[p] + batch_offsets)) for p, end in ends.items()}
+        last = F.create_map(*(F.lit(x) for p, end in upto.items() for x in (int(p), end)))
+        yield after_offsets(df, json.dumps(seen)).filter(F.col("offset") <= last[F.col("partition")]), json.dumps(upto)
+        seen = upto

@@ -126,6 +126,16 @@ class BatchTable(_Log):
     def has_batch(self, batch_id: int) -> bool:
         return any(r.version == batch_id for r in self.entries())
 
+    def last_input(self) -> str | None:
+        """What the newest batch was made from."""
+        entries = self.entries()
+        return entries[-1].input_id if entries else None
+
+    def append_next(self, df: DataFrame, input_id: str) -> None:
+        """Write the batch after the newest one and name what it was made from."""
+        entries = self.entries(refresh=True)
+        self.write(df, entries[-1].version + 1 if entries else 0, input_id)
+
     def append(self, df: DataFrame, batch_id: int) -> bool:
         if self.has_batch(batch_id):
             return False

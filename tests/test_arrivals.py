@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -103,3 +104,53 @@ def test_terms_ignore_case_in_any_script(spark):
     row = spark.range(1).select(text.mentions(F.lit("Das ist ÜBER alles"), ["über"]).alias("a"),
                                 text.mentions(F.lit("ÜBERALL"), ["über"]).alias("b")).first()
     assert (row.a, row.b) == (True, False)
+
+
+def test_index_loads_in_batches_and_keeps_rejects(spark, scratch):
+    post = lambda i, more: record("post", i, None, '{"text":"COVID-19"' + more + "}")
+    write(spark, scratch, "post_records", [post(i, f',"id_str":"{i % 3}","n":{i}') for i in range(5, 12)] + [post(12, "")])
+    spark.createDataFrame([("0", "old", None), ("x", "old", None)], "doc_id string, document string, indexed_at timestamp"
+                          ).write.parquet(f"{scratch}/post_documents.parquet")
+    for more in ([], [post(13, ""), post(14, ',"id_str":"9"')]):
+        if more:
+            write(spark, scratch, "post_records", more)
+        index = posts.index_posts_upsert(spark, scratch, f"{scratch}/i", batch_offsets=3)
+        archive = posts.index_posts_append(spark, scratch, f"{scratch}/a", batch_offsets=3)
+        assert {r.doc_id for r in index.collect()} == {"0", "1", "2", "x"} | ({"9"} if more else set())
+        assert '"n":11' in {r.doc_id: r.document for r in index.collect()}["2"]
+        assert sorted(r.doc_id for r in archive.collect()) == sorted(["0", "x", *(f"post-0-{i}" for i in range(5, 13 + len(more)))])
+        rejects = versions.BatchTable(spark, f"{scratch}/i/rejects").read().collect()
+        assert {(r.offset, r.reason) for r in rejects} == {(12, "id")} | ({(13, "id")} if more else set())
+    assert len(posts.document_index(spark, f"{scratch}/i").entries()) == 5
+
+
+def test_rejected_transactions_are_written_with_the_typed_ones(spark, scratch):
+    write(spark, scratch, "txn_records", [payment(1, 5), payment(2, None)])
+    assert accounts.decode_transactions(spark, scratch, f"{scratch}/out").count() == 1
+    assert [(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/out/rejected=true").collect()] == [(2, "amount")]
+
+
+def test_corrections_give_the_balance_without_retries(spark, scratch):
+    rows = [payment(1, 5), payment(2, 5), payment(3, -4), payment(4, 5), payment(5, 8, account=9), payment(6, None), payment(7, None)]
+    write(spark, scratch, "txn_records", rows + rows[:2])
+    assert [tuple(r) for r in accounts.balance_corrections(spark, scratch).collect()] == [(7, 11, 2, -10, 1)]
+
+
+def test_search_scores_match_the_formula(spark):
+    texts = {"a": "Covid-19 covid news", "b": "vaccine", "c": "nothing here at all", "d": "COVID vaccine ÜBER", "e": ""}
+    rows = [*((i, json.dumps({"text": t})) for i, t in texts.items()), ("f", '{"text":5}'), ("g", "covid")]
+    found = posts.search_documents(spark.createDataFrame(rows, "doc_id string, document string"), ["covid vaccine", "über", "zzz"])
+    split = {i: t.lower().replace("-", " ").split() for i, t in texts.items()}
+    mean = sum(map(len, split.values())) / len(split)
+    want = []
+    for search in ("covid vaccine", "über"):
+        scores = {}
+        for term in search.split():
+            n = sum(term in w for w in split.values())
+            for i, w in split.items():
+                if f := w.count(term):
+                    scores[i] = scores.get(i, 0) + math.log(1 + (5 - n + 0.5) / (n + 0.5)) * f / (
+                        f + 1.2 * (0.25 + 0.75 * len(w) / mean))
+        order = sorted(scores, key=lambda i: (-round(scores[i], 6), i))
+        want += [(search, k, i, round(scores[i], 6)) for k, i in enumerate(order, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)

@@ -9,7 +9,7 @@ from recordflow.plans import colours, consumers, logs, profiles
 from tests.test_jobs import folders, model, rows
 
 TABLES = ["txn_records", "word_lines", "colour_lines", "profile_changes", "purchase_records", "post_records",
-          "offset_commits", "post_documents"]
+          "offset_commits", "restored_commits", "post_documents"]
 
 CASES = {
     "read_log": (logs.read_log, logs.READ_LOG_SQL),
@@ -25,6 +25,12 @@ CASES = {
     "consumer_lag": (consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
     "commit_rewinds": (consumers.commit_rewinds, consumers.COMMIT_REWINDS_SQL),
     "unconsumed_transactions": (consumers.unconsumed_transactions, consumers.UNCONSUMED_TRANSACTIONS_SQL),
+    "offset_commit_audit": (consumers.offset_commit_audit, consumers.OFFSET_COMMIT_AUDIT_SQL),
+    "processing_delays": (consumers.processing_delays, consumers.PROCESSING_DELAYS_SQL),
+    "sales_by_city": (profiles.sales_by_city, profiles.SALES_BY_CITY_SQL),
+    "profile_history": (profiles.profile_history, profiles.PROFILE_HISTORY_SQL),
+    "recommend_items": (profiles.recommend_items, profiles.RECOMMEND_ITEMS_SQL),
+    "erase_deleted_users": (profiles.erase_deleted_users, profiles.ERASE_DELETED_USERS_SQL),
     "latest_profiles": (profiles.latest_profiles, profiles.LATEST_PROFILES_SQL),
     "deleted_users": (profiles.deleted_users, profiles.DELETED_USERS_SQL),
     "purchases_per_user": (profiles.purchases_per_user, profiles.PURCHASES_PER_USER_SQL),
