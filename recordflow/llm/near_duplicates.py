@@ -4,8 +4,11 @@ Each shingle of a text, weighted by how often the text has it, is a Poisson
 process whose arrivals fall into random registers; a register keeps its earliest
 arrival. Two texts agree in a register with the probability Jaccard similarity of
 their weights. A process stops as soon as its next arrival is later than every
-register, so most shingles are drawn once. Bands of registers propose pairs, and
-the texts themselves decide.
+register, so most shingles are drawn once. Bands of registers put texts into buckets,
+and the texts themselves decide.
+
+Most copies are found by comparing each text with two of its bucket. Texts of a bucket
+that this leaves in different classes are then all compared, block by block.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -23,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+# Shingles of the texts that are compared with each other at once.
+BLOCK_SHINGLES = 1 << 17
 
 
 def weighted(column: pa.Array, width: int = SHINGLE_WORDS):
@@ -95,18 +101,93 @@ def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["a", "b", "similarity"])
 
 
+def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """32 bits of a hash of every shingle, its repetitions being shingles of their own."""
+    for batch in slices(batches):
+        text, grams, weights = weighted(batch.column("text"))
+        nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+        found = mix(np.repeat(grams, weights) + mix(nth.astype(np.uint64))).astype(np.uint32)
+        ends = np.cumsum(np.bincount(text, weights, batch.num_rows)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(found.view(np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "shingles"])
+
+
+def _maybe_similar(similarity: float):
+    """Finds the pairs of a block that may be similar: equal parts of hashes can only make
+    texts look more alike. Texts marked ``outside`` are compared with all that aren't."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        lists = block.column("shingles").chunk(0)
+        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        codes, kinds = pd.factorize(lists.flatten().to_numpy())
+        sizes = np.diff(np.append(starts, len(codes)))
+        classes = block.column("class").chunk(0).dictionary_encode().indices.to_numpy()
+        outside = block.column("outside").to_numpy()
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in np.flatnonzero(outside):
+            own = np.zeros(len(kinds), np.int32)
+            own[codes[starts[k]:starts[k] + sizes[k]]] = 1
+            shared = np.add.reduceat(own[codes], starts)
+            alike = shared / np.maximum(sizes + sizes[k] - shared, 1) >= similarity
+            right.append(np.flatnonzero(alike & ~outside & (classes != classes[k])))
+            left.append(np.full(len(right[-1]), k))
+        digests = block.column("digest")
+        return pa.table({"a": digests.take(pa.array(np.concatenate(left))),
+                         "b": digests.take(pa.array(np.concatenate(right)))})
+
+    return run
+
+
+def _pairs_between_classes(buckets: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of texts that share a bucket but no class and may be similar.
+
+    Of two such texts one is outside the bucket's largest class. Those outside and all
+    texts of the bucket are cut into blocks, and each block of the ones meets each of the others."""
+    sets = tables.write_once(bodies.mapInArrow(_shingle_sets, "digest binary, shingles array<int>"), "shingle-sets")
+    members = (buckets.join(roots, buckets.digest == roots.node, "left")
+               .select("band", "hash", "digest", F.coalesce("root", "digest").alias("class"))
+               .join(sets.select("digest", F.size("shingles").cast("long").alias("size")), "digest"))
+    mixed = (members.groupBy("band", "hash", "class").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+             .groupBy("band", "hash").agg(F.max(F.struct("texts", "class", "size")).alias("most"),
+                                          F.sum("size").alias("all"), F.count("*").alias("classes"))
+             .where("classes > 1")
+             .select("band", "hash", F.col("most.class").alias("largest"),
+                     F.ceil((F.col("all") - F.col("most.size")) / BLOCK_SHINGLES).alias("rows"),
+                     F.ceil(F.col("all") / BLOCK_SHINGLES).alias("columns")))
+    row, column = (F.pmod(F.xxhash64("digest", F.lit(n)), n) for n in ("rows", "columns"))
+    inside = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1),
+                         lambda i: F.struct(i.alias("row"), column.alias("column"), F.lit(False).alias("outside")))
+    outside = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1),
+                          lambda i: F.struct(row.alias("row"), i.alias("column"), F.lit(True).alias("outside")))
+    placed = members.join(mixed, ["band", "hash"]).select(
+        "band", "hash", "digest", "class",
+        F.inline(F.when(F.col("class") == F.col("largest"), inside).otherwise(F.concat(inside, outside))))
+    return (placed.join(sets, "digest").groupBy("band", "hash", "row", "column")
+            .applyInArrow(_maybe_similar(similarity), "a binary, b binary")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar."""
+    checked = (pairs.join(bodies.withColumnRenamed("digest", "a"), "a")
+               .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("other")), "b")
+               .select("a", "b", "text", "other")
+               .mapInArrow(_similarity, "a binary, b binary, similarity double"))
+    return tables.write_once(checked.where(F.col("similarity") >= similarity), "similar")
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id`` (the smallest id of its class) and
     ``similar_texts``, the number of other texts found similar to its own.
 
     Equal texts are one text from the start. In every band each text is compared
-    with the most central and the first text of its bucket, never with all, so a bucket of
-    any size costs two comparisons per text; classes are what the confirmed links
-    connect. A text that is barely similar to others of its bucket, but to neither of
-    those two, can so be left out of their class. Texts without words are equal only to
-    the same text. A null text is a class of its own, and a null id stays null. Other
-    columns are not read."""
+    with the most central and the first text of its bucket; classes are what the confirmed
+    links connect. Texts that share a bucket but no class by then are compared with each
+    other, so no link between classes is missed. That work grows with the square of a
+    bucket whose texts are mostly not similar. Texts without words are equal only to the
+    same text. A null text is a class of its own, and a null id stays null. Other columns
+    are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.unhex(F.md5(F.col(text_column).cast("binary"))).alias("digest"))
     signed = tables.write_once(
@@ -116,10 +197,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         .agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "distinct-texts")
     members = texts.select(F.posexplode("bands").alias("band", "hash"), "digest")
     full = members.groupBy("band", "hash").agg(F.count("*").alias("texts")).where("texts > 1")
-    near = tables.write_once(members.join(full, ["band", "hash"]), "buckets")
+    buckets = tables.write_once(members.join(full, ["band", "hash"]), "buckets")
     # The text that shares most buckets with most others is nearest to the original of its copies.
-    central = near.groupBy("digest").agg(F.sum("texts").alias("shared"))
-    near = near.join(central, "digest").select("band", "hash", "digest", F.struct("shared", "digest").alias("rank"))
+    central = buckets.groupBy("digest").agg(F.sum("texts").alias("shared"))
+    near = buckets.join(central, "digest").select("band", "hash", "digest", F.struct("shared", "digest").alias("rank"))
     ends = near.groupBy("band", "hash").agg(F.max("rank").alias("high"), F.min("digest").alias("low"))
     pairs = (near.join(ends, ["band", "hash"])
              .select(F.explode(F.array("low", "high.digest")).alias("b"), F.col("digest").alias("a"))
@@ -132,11 +213,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     bodies = tables.write_once(
         rows.join(firsts, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
         .select("digest", "text").dropDuplicates(["digest"]), "bodies")
-    checked = (pairs.join(bodies.withColumnRenamed("digest", "a"), "a")
-               .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("other")), "b")
-               .select("a", "b", "text", "other")
-               .mapInArrow(_similarity, "a binary, b binary, similarity double"))
-    links = tables.write_once(checked.where(F.col("similarity") >= similarity), "similar")
+    links = _similar(pairs, bodies, similarity)
+    between = _pairs_between_classes(buckets, tables.components(links), bodies, similarity)
+    links = links.union(_similar(between.join(pairs, ["a", "b"], "left_anti"), bodies, similarity))
     roots = tables.components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                .agg(F.count("*").alias("similar_texts")))

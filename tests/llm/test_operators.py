@@ -186,8 +186,18 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("changes", [(0, 1, 2, 3), pytest.param((0, 1, 2, 3, 12), marks=pytest.mark.xfail(
-    strict=False, reason="a text barely similar to others may miss the two it is compared with in each bucket"))])
+def classes_of_all_pairs(texts: dict[int, str]) -> dict[int, int]:
+    grams = {i: Counter(zip(*(t.split()[k:] for k in range(5)), strict=False)) for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if (grams[i] & grams[j]).total() >= 0.8 * (grams[i] | grams[j]).total():
+                a, b = sorted((root[i], root[j]))
+                root = {k: a if r == b else r for k, r in root.items()}
+    return root
+
+
+@pytest.mark.parametrize("changes", [(0, 1, 2, 3), (0, 1, 2, 3, 12)])
 def test_classes_of_near_copies_match_all_pairs(spark, changes):
     rng = random.Random(6)
     texts = {}
@@ -198,13 +208,7 @@ def test_classes_of_near_copies_match_all_pairs(spark, changes):
             for _ in range(rng.choice(changes)):
                 copy[rng.randrange(150)] = "changed"
             texts[len(texts)] = " ".join(copy)
-    grams = {i: Counter(zip(*(t.split()[k:] for k in range(5)), strict=False)) for i, t in texts.items()}
-    root = {i: i for i in texts}
-    for i in texts:
-        for j in range(i):
-            if (grams[i] & grams[j]).total() >= 0.8 * (grams[i] | grams[j]).total():
-                a, b = sorted((root[i], root[j]))
-                root = {k: a if r == b else r for k, r in root.items()}
+    root = classes_of_all_pairs(texts)
     docs = spark.createDataFrame([*texts.items(), (900, None), (901, None), (902, ""), (903, ""), (None, None)],
                                  "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
@@ -214,6 +218,20 @@ def test_classes_of_near_copies_match_all_pairs(spark, changes):
     assert sorted(x for x in kept if x is not None) == sorted({*root.values(), 900, 901, 902})
 
 
+def test_texts_similar_to_few_of_their_bucket_join_their_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
+    rng = random.Random(1)
+    base, texts = words(rng, 150), {}
+    for i in range(60):
+        copy = list(base)
+        for _ in range(rng.choice((1, 4, 5, 6))):
+            copy[rng.randrange(150)] = "changed"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes_of_all_pairs(texts)
+
+
 def test_bpe_equals_the_library(docs, texts):
     from tokenizers import Tokenizer
 
