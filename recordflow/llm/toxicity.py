@@ -27,6 +27,8 @@ SAMPLE_LETTERS = 20_000
 MIN_STEM, MAX_STEM = 4, 12
 # A term stands in at least this part of the toxic documents.
 MIN_SHARE = 0.015
+# Texts of one label are copies if so many of their words, chosen by checksum, agree.
+COPY_WORDS = 8
 WINDOW = 6
 QUOTED = 0.2
 THRESHOLD = 0.7
@@ -134,8 +136,10 @@ def learn_terms(texts: list[str], toxic: list[bool]) -> tuple[list[str], list[st
     seen = set()
     for text, label in zip(texts, toxic, strict=True):
         words = {bare(w) for w in text.split()} - {""}
-        # Near copies share the long word of the smallest checksum: one of them counts.
-        copy = min((crc32(w.encode()) for w in words if len(w) > 6), default=len(seen))
+        # Near copies mostly share the long words of the smallest checksums: one of them counts.
+        long = [w for w in words if len(w) > 6]
+        checksums = sorted(crc32(w.encode()) for w in (long if len(long) >= COPY_WORDS else words))
+        copy = label, *checksums[:COPY_WORDS]
         if copy in seen:
             continue
         seen.add(copy)

@@ -141,6 +141,17 @@ def test_quoted_insults_count_less_and_misspelled_ones_count():
     assert direct > misspelled > clean and direct > quoted > clean == empty == null
 
 
+def test_texts_that_share_one_word_are_no_copies():
+    rng = random.Random(9)
+    common = min(("shared" + x for x in words(rng, 5_000)), key=lambda x: crc32(x.encode()))
+    clean = [" ".join([common, *words(rng, 40)]) for _ in range(40)]
+    toxic = [" ".join([common, "vexatious", *words(rng, 40)]) for _ in range(20)]
+    copies = [" ".join(["repeated", *words(rng, 40)])] * 20
+    terms, stems, _ = toxicity.learn_terms([*clean, *toxic, *copies], [False] * 40 + [True] * 40)
+    found = toxicity.Matcher(terms, stems)
+    assert found.edits("vexatious") == 0 and found.edits("repeated") == -1
+
+
 def test_toxicity_without_labels_finds_nothing_toxic(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == docs.count()
