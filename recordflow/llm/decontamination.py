@@ -1,6 +1,6 @@
 """Documents that hold benchmark items, whole and nearly word for word.
 
-An item of n letters may differ in ``ERROR_RATE`` of them. Cut into one piece
+An item of n letters may differ in ``ERROR_RATE`` of them, a short one in none. Cut into one piece
 more than that many edits, at least one piece of every match is unchanged, so an
 exact search for all pieces finds every place worth a look. Myers' bit-parallel
 edit distance then decides there.
@@ -18,16 +18,42 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from recordflow.llm import tables
 
 ERROR_RATE = 0.05
+# Shorter items are found only word for word.
 MIN_WORDS = 8
+# Letters that count as a word in scripts without spaces.
+WORD_LETTERS = 2
 # Letters of benchmark items that one pass over the documents searches for.
 BLOCK_LETTERS = 8_000_000
 
+# Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+_UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e80-\u0ecf\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+             "\u3005-\u3007\u3041-\u3096\u30a1-\u30fa\u30fc-\u30fe\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+             "\U00020000-\U0003ffff")
 _WORD = re.compile(r"\w+")
+_LETTER = re.compile(f"[{_UNSPACED}]")
+_RUN = re.compile(f"[{_UNSPACED}]+|[^\\W{_UNSPACED}]+")
+_INNER_SPACE = re.compile(f"(?<=[{_UNSPACED}]) (?=[{_UNSPACED}])")
 
 
 def plain(text: str | None) -> str:
-    """Lower-case words with one space around each."""
-    return f" {' '.join(_WORD.findall((text or '').lower()))} "
+    """Lower-case words with one space around each, but none between letters of scripts
+    that have no spaces."""
+    text = (text or "").lower()
+    if text.isascii() or not _LETTER.search(text):
+        return f" {' '.join(_WORD.findall(text))} "
+    return _INNER_SPACE.sub("", f" {' '.join(_RUN.findall(text))} ")
+
+
+def plain_item(text: str | None) -> str:
+    """``plain`` text to search for: a script without spaces may go on at either end."""
+    text = plain(text)
+    return text[bool(_LETTER.match(text, 1)):len(text) - bool(_LETTER.match(text[-2:]))]
+
+
+def count_words(text: str) -> float:
+    """Words of a plain text, those of scripts without spaces by their letters."""
+    letters = len(_LETTER.findall(text))
+    return letters / WORD_LETTERS + len(_WORD.findall(_LETTER.sub(" ", text) if letters else text))
 
 
 def best_distance(pattern: str, text: str, masks: dict[str, int]) -> int:
@@ -60,7 +86,7 @@ class Searcher:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if count_words(text) >= MIN_WORDS else 0
             masks: dict[str, int] = {}
             for i, letter in enumerate(text):
                 masks[letter] = masks.get(letter, 0) | 1 << i
@@ -100,8 +126,8 @@ class Searcher:
 def _blocks(items: DataFrame, letters: int) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
-        text = plain(text)
-        if text.count(" ") <= MIN_WORDS:
+        text = plain_item(text)
+        if not text.strip():
             continue
         if block and size + len(text) > letters:
             yield block
@@ -118,9 +144,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
     ``edits``, the letters that differ. Case, punctuation and spacing don't count.
 
     Items pass through the driver in blocks of bounded size, each searched for in
-    all documents. Items under eight words, empty ones and nulls are everyday
-    phrases and match nothing, as do null and empty texts. Repeated rows give
-    repeated results."""
+    all documents. Items under eight words are found only without edits. Empty items
+    and nulls match nothing, as do null and empty texts. Repeated rows give repeated
+    results."""
     docs = docs.select(F.col(id_column).alias("id"), "text")
     item_type = dict(items.dtypes)[item_column]
     schema = f"id {dict(docs.dtypes)['id']}, item {item_type}, edits int"

@@ -197,6 +197,16 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Faust?"), (2, "水在什么温度下会沸腾?"), (3, "Python是什么"), (4, "?!"),
+             (5, "春天来了花园里的树木都长出了新的叶子,孩子们在草地上高兴地跑来跑去")]
+    rows = [(1, "Asked: who wrote Faust, and when?"), (2, "老师问水在什么温度下会沸腾然后等着"), (3, "请问Python是什么意思"),
+            (4, "who wrote Fausts"), (5, "今天春天来了花园里的树木都长出了新的叶片孩子们在草地上高兴地跑来跑去吧"), (6, "水在什么温度会沸腾")]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == {(1, 1): 0, (2, 2): 0, (3, 3): 0, (5, 5): 1}
+
+
 def classes_of_all_pairs(texts: dict[int, str]) -> dict[int, int]:
     grams = {i: Counter(zip(*(t.split()[k:] for k in range(5)), strict=False)) for i, t in texts.items()}
     root = {i: i for i in texts}
