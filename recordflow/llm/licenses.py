@@ -71,15 +71,30 @@ SIGNS = ("licen", "permi", "public domain", "rights reserved")
 
 _SENTENCE = regex.compile(r"\S(?:[^\n.!?]|[.!?](?!\s|$))*[.!?]?")
 _WORD = regex.compile(r"[\w.-]*\w")
+# Marks that make a line a comment, and line breaks inside a paragraph.
+_COMMENT = regex.compile(r"^[ \t]*+(?:#++|//++|/?\*++/?|;++|--++|%++|>++)(?=\s|$)", regex.MULTILINE)
+_WRAP = regex.compile(r"\n(?![ \t\r]*+(?:\n|$))")
 
 
 def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def unwrap(text: str) -> str:
+    """``text`` with each paragraph on one line and without comment marks; every letter keeps its place."""
+    return _WRAP.sub(" ", _COMMENT.sub(lambda mark: " " * len(mark[0]), text))
+
+
+def agreement(text: str, differences: list[str]) -> int:
+    """Words that agree with a template, less those that differ."""
+    sides = [[len(words(x)) for x in difference.split(">")] for difference in differences]
+    return len(words(text)) - sum(found + max(expected, found) for expected, found in sides)
+
+
 class Scanner:
     def __init__(self, templates: list[Template]):
         self.templates = [(t, words(t.text)) for t in templates]
+        self.most_words = max((len(x) for _, x in self.templates), default=0) / (1 - MAX_DIFFERENT)
         # The frame's fixed bytes say nothing about the text.
         options = {"write_checksum": 0, "write_content_size": 0, "write_dict_id": 0}
         settings = zstandard.ZstdCompressionParameters.from_level(
@@ -122,13 +137,33 @@ class Scanner:
         small = text.lower()
         if not any(sign in small for sign in SIGNS):
             return []
-        found = []
-        for sentence in _SENTENCE.finditer(text):
-            part = sentence[0].lower()
-            if any(sign in part for sign in SIGNS) and (match := self.match(sentence[0])):
-                found.append((*sentence.span(), *match))
+        found, joined = [], unwrap(text)
+        for sentence in _SENTENCE.finditer(joined):
+            part = " ".join(sentence[0].lower().split())
+            if any(sign in part for sign in SIGNS):
+                found += self._notices(text, joined, *sentence.span())
         return found
 
+    def _notices(self, text: str, joined: str, start: int, end: int) -> list[tuple[int, int, str, float, list[str]]]:
+        """Notices in a sentence. Lines before and after one may lack a full stop, so each run of
+        lines is tried, and those that agree best with a template are taken."""
+        breaks = [start, *(k + 1 for k in range(start, end) if text[k] == "\n"), end]
+        tried = []
+        for i, first in enumerate(breaks[:-1]):
+            for last in breaks[i + 1:]:
+                run = joined[first:last]
+                part = " ".join(run.split())
+                if len(words(part)) > self.most_words:
+                    break
+                if any(sign in part.lower() for sign in SIGNS) and (match := self.match(part)):
+                    at = first + len(run) - len(run.lstrip())
+                    tried.append((agreement(part, match[2]), at, first + len(run.rstrip()), match))
+        taken = []
+        for _, at, to, match in sorted(tried, key=lambda x: (-x[0], -x[3][1], x[1])):
+            if all(to <= a or b <= at for a, b, *_ in taken):
+                taken.append((at, to, *match))
+        return sorted(taken, key=lambda x: x[0])
+
 
 def find_licenses(docs: DataFrame, templates: list[Template] = TEMPLATES, id_column: str = "doc_id") -> DataFrame:
     """One row per licence notice in the whole ``text`` of each document: ``license``,

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 from zlib import crc32
 
@@ -274,6 +275,25 @@ def test_licences_with_their_differences(spark):
     assert found[6].differences == [" > now"]
 
 
+@pytest.mark.parametrize("before, mark, after", [("", "", ""), ("Copyright Some Body\n", " * ", "\n *\n * Other words"),
+                                                 ("", "# ", "\n# 1. More words follow here")])
+def test_licences_wrapped_over_lines(before, mark, after):
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for name, key in [("BSD", "binary"), ("ISC", "fee"), ("MIT", "sublicense")]:
+        notice = next(t.text for t in licenses.TEMPLATES if t.license == name and key in t.keys).split(": The above")[0]
+        for width in (40, 70):
+            wrapped = f"\n{mark}".join(textwrap.wrap(notice, width))
+            text = f"{before}{mark}{wrapped}{after}"
+            found = scanner.scan(text)
+            assert [(x[2], x[4]) for x in found] == [(name, [])]
+            assert text[found[0][0]:found[0][1]] == wrapped
+
+
+def test_a_notice_without_a_full_stop_ends_with_its_line():
+    found = licenses.Scanner(licenses.TEMPLATES).scan("Some title\nReleased under the MIT License\nEnjoy")
+    assert [x[:3] for x in found] == [(11, 41, "MIT")]
+
+
 def test_token_archive_reads_back_what_the_library_gives(docs, texts, spark, tmp_path):
     from tokenizers import Tokenizer
 
