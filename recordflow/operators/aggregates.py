@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import scan
@@ -61,3 +61,27 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], measures: dict[str, Co
     """The aggregate after each record: running sums per key in log order."""
     staged = scan.cluster_by_chunk(scan.with_chunk(df), list(keys), dedup=True)
     return scan.running_sums(staged, list(keys), logs.LOG_ORDER, measures)
+
+
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: dict[str, Column], bits: int = 20) -> DataFrame:
+    """Per key, the value at each of ``ranks`` (from 1, expressions of the key's ``total``)
+    among ``counts``: rows of a 64-bit ``value`` and how often it occurs, ``n``.
+
+    Values are counted by wide ranges first, then more narrowly within the range that
+    holds the rank.  So no task puts more than 2^``bits`` counts of a key in order, however
+    many values it has (2^(64 - 2 * ``bits``) in the widest ranges, if values spread that far).
+    """
+    total = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
+    wanted = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), rank.cast("long").alias("rank"))
+                                 for name, rank in ranks.items())))
+    found = total.select(*keys, wanted.alias("_w")).select(*keys, "_w.*")
+    by_range = Window.partitionBy(*keys, "name").orderBy("range")
+    for level, shift in enumerate((2 * bits, bits, 0)):
+        inside = counts.join(found, list(keys))
+        if level:
+            inside = inside.filter(F.shiftright("value", shift + bits) == F.col("range"))
+        summed = inside.groupBy(*keys, "name", "rank", F.shiftright("value", shift).alias("range")).agg(F.sum("n").alias("n"))
+        upto = summed.withColumn("upto", F.sum("n").over(by_range))
+        found = upto.filter((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank"))).select(
+            *keys, "name", (F.col("rank") - F.col("upto") + F.col("n")).alias("rank"), "range")
+    return found.groupBy(*keys).agg(*(F.max(F.when(F.col("name") == name, F.col("range"))).alias(name) for name in ranks))

@@ -18,7 +18,7 @@ from recordflow.functions import utc_day
 from recordflow.functions import binary, json
 from recordflow.operators import records, scan
 from recordflow.session import new_run_dir
-from recordflow.sources import logs, sinks, versions
+from recordflow.sources import logs, versions
 
 TXN_TABLE = "txn_records"
 
@@ -78,15 +78,16 @@ def fold_balances(valid: DataFrame) -> DataFrame:
 def decode_transactions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of the valid transaction records.
 
-    One pass writes all records to ``out_dir``: valid ones below ``rejected=false``,
-    the others below ``rejected=true`` with the reason and their raw key and value."""
-    out_dir = out_dir or new_run_dir(spark, "transactions")
+    One pass writes all records to the table in ``out_dir``, whose output ``rejects``
+    holds the invalid ones with the reason and their raw key and value."""
     rejected = F.col("reason").isNotNull()
     typed = ["partition", "offset", "timestamp", "account", "account_no", "name", "amount", "event_time"]
     rows = classify_transactions(logs.distinct_records(transactions(spark, folder), "timestamp", "key", "value")).select(
-        *typed, "reason", *(F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")), rejected.alias("rejected"))
-    sinks.write_unless_complete(rows, out_dir, "rejected")
-    return spark.read.schema(rows.schema).parquet(out_dir).filter(~F.col("rejected")).select(*typed)
+        *typed, "reason", *(F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")))
+    table = versions.publish(
+        spark, lambda: rows, out_dir, "transactions", [transactions(spark, folder)],
+        rejects=lambda written: written.filter(rejected).select("partition", "offset", "reason", "key", "value"))
+    return table.read().filter(~rejected).select(*typed)
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,26 +126,22 @@ BALANCE_VALUE = "struct<count:bigint,name:string,balance:bigint,timestamp:string
 
 
 def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fold transactions into balances in one pass over the decoded records:
-    invalid records go to ``<out_dir>/rejects`` with their reason, balances
-    to ``<out_dir>/balances`` as keyed records (4-byte account, compact JSON
-    value).  Returns the published balances, decoded.  After a stop, a repeated
-    call writes only what is missing."""
-    out_dir = out_dir or new_run_dir(spark, "balances")
+    """Fold transactions into balances in one pass over the decoded records, and
+    publish both outputs together in the table in ``out_dir``: ``rejects``, invalid
+    records with their reason, and ``balances`` as keyed records (4-byte account,
+    compact JSON value).  Returns the published balances, decoded."""
     decoded = classify_transactions(logs.distinct_records(transactions(spark, folder), "timestamp", "key", "value"))
-    # Written once and read twice (rejects, balances); raw bytes are kept
-    # only where the quarantine needs them.
     rejected = F.col("reason").isNotNull()
-    classified = scan.materialize(decoded.select(
+    # Raw bytes are kept only where the quarantine needs them.
+    classified = decoded.select(
         "partition", "offset", "timestamp", "account", "name", "event_time", "amount", "reason",
-        F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value")))
-    rejects = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
-    sinks.write_unless_complete(rejects, f"{out_dir}/rejects")
-    balances = fold_balances(classified.filter(F.col("reason").isNull()))
-    sinks.write_keyed(encode_balance_records(balances).drop("account"), f"{out_dir}/balances")
-    back = spark.read.parquet(f"{out_dir}/balances")
+        F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value"))
+    table = versions.publish(
+        spark, lambda: classified, out_dir, "balances", [transactions(spark, folder)],
+        rejects=lambda rows: rows.filter(rejected).select("partition", "offset", "reason", "key", "value"),
+        balances=lambda rows: encode_balance_records(fold_balances(rows.filter(~rejected))).drop("account"))
     value = F.from_json(F.decode("value", "UTF-8"), BALANCE_VALUE)
-    return back.select(binary.decode_int32(F.col("key")).alias("account"), value.alias("v")).select(
+    return table.read(output="balances").select(binary.decode_int32(F.col("key")).alias("account"), value.alias("v")).select(
         "account", "v.count", "v.name", "v.balance", "v.timestamp")
 
 

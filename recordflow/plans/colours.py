@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import utc_day
 from recordflow.functions import binary
 from recordflow.operators import aggregates, records, scan
-from recordflow.session import new_run_dir
-from recordflow.sources import logs, sinks
+from recordflow.sources import logs, versions
 
 COLOUR_TABLE = "colour_lines"
 CHANGE_ORDER = ["timestamp", "partition", "offset", "step"]
@@ -44,11 +43,9 @@ def preference_count(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Count users per current colour (lines re-keyed by user, latest valid
     line per user) and publish the counts as keyed records (UTF-8 colour,
     8-byte count) to ``out_dir``; returns the published counts, decoded."""
-    out_dir = out_dir or new_run_dir(spark, "colour-counts")
-    counts = preference_counts(spark, folder)
-    sinks.write_keyed(counts.select(binary.encode_utf8(F.col("colour")).alias("key"),
-                                    binary.encode_int64(F.col("count")).alias("value")), out_dir)
-    back = spark.read.parquet(out_dir)
+    counts = preference_counts(spark, folder).select(binary.encode_utf8(F.col("colour")).alias("key"),
+                                                     binary.encode_int64(F.col("count")).alias("value"))
+    back = versions.publish(spark, lambda: counts, out_dir, "colour-counts", [colour_lines(spark, folder)]).read()
     return back.select(F.decode("key", "UTF-8").alias("colour"), binary.decode_int64(F.col("value")).alias("count"))
 
 

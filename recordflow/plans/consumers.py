@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import utc_day
-from recordflow.operators import scan
+from recordflow.operators import aggregates, scan
 from recordflow.sources import logs
 
 GROUP_PART = ["group_id", "topic", "partition"]
@@ -129,24 +129,22 @@ def processing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per group, topic and day: records, how many still wait, and the median, 99th
     percentile and longest delay in milliseconds of those processed.
 
-    Exact ranks come from a running count over distinct delays, so a group's records are
-    counted before they are put in order.
+    Ranks are exact: delays are counted by ranges, and only those of the range that
+    holds a rank are put in order.
     """
     records = logs.distinct_records(logs.read_all_logs(spark, folder), "timestamp")
     delay = F.floor((F.unix_micros("processed_at") - F.unix_micros("timestamp")) / 1000).cast("bigint")
     group = ["group_id", "topic", "day"]
-    counts = (processed_times(records, logs.read_commits(spark, folder))
-              .groupBy("group_id", "topic", utc_day("timestamp").alias("day"), delay.alias("delay"))
-              .agg(F.count("*").alias("n")))
-    done = F.when(F.col("delay").isNotNull(), F.col("n"))
-    upto = F.sum(done).over(Window.partitionBy(*group).orderBy("delay"))
-    ranked = counts.withColumns({"upto": upto, "done": F.sum(done).over(Window.partitionBy(*group))})
-    return ranked.groupBy(*group).agg(
-        F.sum("n").alias("records"),
-        F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("waiting"),
-        F.min(F.when(F.col("upto") * 2 >= F.col("done"), F.col("delay"))).alias("median_ms"),
-        F.min(F.when(F.col("upto") * 100 >= F.col("done") * 99, F.col("delay"))).alias("p99_ms"),
-        F.max("delay").alias("max_ms"))
+    counts = scan.materialize(
+        processed_times(records, logs.read_commits(spark, folder))
+        .groupBy("group_id", "topic", utc_day("timestamp").alias("day"), delay.alias("value"))
+        .agg(F.count("*").alias("n")))
+    totals = counts.groupBy(*group).agg(
+        F.sum("n").alias("records"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("waiting"),
+        F.max("value").alias("max_ms"))
+    ranks = aggregates.values_at_ranks(counts.filter(F.col("value").isNotNull()), group, {
+        "median_ms": F.ceil(F.col("total") / 2), "p99_ms": F.ceil(F.col("total") * 99 / 100)})
+    return totals.join(ranks, group, "left").select(*group, "records", "waiting", "median_ms", "p99_ms", "max_ms")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

@@ -185,11 +185,11 @@ def rejected_posts(rows: DataFrame) -> DataFrame:
 
 
 def post_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feed records that no post job can read to the quarantine folder
+    """Write the feed records that no post job can read to the quarantine table in
     ``out_dir``, with the first reason each fails, and return them."""
-    out_dir = out_dir or new_run_dir(spark, "post-rejects")
-    sinks.write_unless_complete(rejected_posts(classify_posts(posts(spark, folder))), out_dir)
-    return spark.read.parquet(out_dir)
+    rejects = lambda: rejected_posts(classify_posts(posts(spark, folder)))
+    feed = logs.read_log_table(spark, folder, POST_TABLE)
+    return versions.publish(spark, rejects, out_dir, "post-rejects", [feed]).read()
 
 
 # ---------------------------------------------------------------- document index

@@ -80,26 +80,22 @@ def enriched_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return joins.lookup_join_asof(profile_changes(spark, folder), purchases(spark, folder))
 
 
-def publish_enrichment(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
-    """Write the left output (every purchase) and the inner output (purchases
-    with a profile) to ``<out_dir>/left`` and ``<out_dir>/inner`` from one
-    computed pass; returns ``out_dir``.  After a stop, a repeated call writes only
-    what is missing."""
-    out_dir = out_dir or new_run_dir(spark, "enrichment")
-    sinks.write_unless_complete(enriched_purchases(spark, folder), f"{out_dir}/left")
-    left = spark.read.parquet(f"{out_dir}/left")
-    sinks.write_unless_complete(left.filter(F.col("profile").isNotNull()), f"{out_dir}/inner")
-    return out_dir
+def publish_enrichment(spark: SparkSession, folder: str, out_dir: str | None = None) -> versions.VersionedTable:
+    """Write every purchase with its profile, and those that found one as the output
+    ``inner``, to one version of the table in ``out_dir``: readers see both or neither."""
+    sources = [logs.read_log_table(spark, folder, table) for table in ("profile_changes", "purchase_records")]
+    return versions.publish(spark, lambda: enriched_purchases(spark, folder), out_dir, "enrichment", sources,
+                            inner=lambda rows: rows.filter(F.col("profile").isNotNull()))
 
 
 def enrich_purchases_left(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The published left output: each purchase with its as-of profile or null."""
-    return spark.read.parquet(f"{publish_enrichment(spark, folder, out_dir)}/left")
+    return publish_enrichment(spark, folder, out_dir).read()
 
 
 def enrich_purchases_inner(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The published inner output: purchases whose buyer had a live profile."""
-    return spark.read.parquet(f"{publish_enrichment(spark, folder, out_dir)}/inner")
+    return publish_enrichment(spark, folder, out_dir).read(output="inner")
 
 
 def lookup_join_snapshot_left(spark: SparkSession, folder: str) -> DataFrame:

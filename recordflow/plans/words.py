@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import binary
 from recordflow.operators import records
 from recordflow.session import new_run_dir
-from recordflow.sources import logs, sinks, versions
+from recordflow.sources import logs, versions
 
 WORD_TABLE = "word_lines"
 
@@ -44,9 +44,8 @@ def word_count(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     """Count words and publish them as keyed records (UTF-8 word, 8-byte
     big-endian count) to ``out_dir`` (a fresh folder below the shared folder
     when not given); returns the published counts, decoded."""
-    out_dir = out_dir or new_run_dir(spark, "word-counts")
-    sinks.write_keyed(keyed_counts(word_counts(spark, folder)), out_dir)
-    back = spark.read.parquet(out_dir)
+    lines = logs.read_log_table(spark, folder, WORD_TABLE)
+    back = versions.publish(spark, lambda: keyed_counts(word_counts(spark, folder)), out_dir, "word-counts", [lines]).read()
     return back.select(F.decode("key", "UTF-8").alias("word"), binary.decode_int64(F.col("value")).alias("count"))
 
 

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.session import new_run_dir
 from recordflow.sources import logs
 
 LOG_SCHEMA = T.StructType([
@@ -58,9 +60,16 @@ class _Log:
             self._entries = _first_entries(rows)
         return self._entries
 
-    def write(self, df: DataFrame, version: int, input_id: str | None) -> str:
+    def write(self, df: DataFrame, version: int, input_id: str | None,
+              **derived: Callable[[DataFrame], DataFrame]) -> str:
+        """Write rows, then the ``derived`` outputs, each made by its function from the
+        rows as written, and publish all of them with one log entry: readers see every
+        output of a version or none."""
         data_path = f"{self.path}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(data_path)
+        for name, derive in derived.items():
+            rows = self.spark.read.schema(df.schema).parquet(data_path)
+            derive(rows).write.mode("errorifexists").parquet(f"{data_path}-{name}")
         row = (version, input_id, data_path, datetime.datetime.now(datetime.timezone.utc))
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:08d}-{uuid.uuid4().hex[:12]}")
@@ -73,6 +82,10 @@ class _Log:
             self._entries = sorted([*self._entries, row], key=lambda r: r.version)
 
 
+def _output(data_path: str, output: str | None) -> str:
+    return f"{data_path}-{output}" if output else data_path
+
+
 class VersionedTable(_Log):
     """A table whose every change is a new complete version."""
 
@@ -83,21 +96,35 @@ class VersionedTable(_Log):
     def has_input(self, input_id: str) -> bool:
         return any(r.input_id == input_id for r in self.entries())
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, output: str | None = None) -> DataFrame:
         entries = {r.version: r for r in self.entries()}
         if not entries:
             raise FileNotFoundError(f"no committed version in {self.path}")
         version = max(entries) if version is None else version
-        return self.spark.read.parquet(entries[version].data_path)
+        return self.spark.read.parquet(_output(entries[version].data_path, output))
 
-    def commit(self, df: DataFrame, input_id: str | None = None) -> int:
-        """Write ``df`` as the next version, then publish it in the log."""
+    def commit(self, df: DataFrame, input_id: str | None = None, **derived: Callable[[DataFrame], DataFrame]) -> int:
+        """Write ``df`` and its derived outputs as the next version, then publish it in the log."""
         entries = self.entries(refresh=True)
         version = entries[-1].version + 1 if entries else 0
-        self.write(df, version, input_id)
+        self.write(df, version, input_id, **derived)
         return version
 
 
+def publish(spark: SparkSession, rows: Callable[[], DataFrame], out_dir: str | None, name: str,
+            sources: list[DataFrame], **derived: Callable[[DataFrame], DataFrame]) -> VersionedTable:
+    """Write ``rows()`` and its derived outputs as the newest version of the table in ``out_dir`` (a fresh
+    folder when not given).
+
+    A version names how far it read the logs ``sources``.  After a stop, a repeated call
+    writes what no version holds yet; one without new records changes nothing."""
+    table = VersionedTable(spark, out_dir or new_run_dir(spark, name))
+    ends = " ".join(logs.end_offsets(source) for source in sources) if out_dir else None
+    if not table.entries() or table.entries()[-1].input_id != ends:
+        table.commit(rows(), ends, **derived)
+    return table
+
+
 def keep_current(table: VersionedTable, log: DataFrame, cutoff: str, create, merge) -> None:
     """Bring a table up to date with a record log.
 
@@ -136,14 +163,16 @@ class BatchTable(_Log):
         entries = self.entries(refresh=True)
         self.write(df, entries[-1].version + 1 if entries else 0, input_id)
 
-    def append(self, df: DataFrame, batch_id: int) -> bool:
+    def append(self, df: DataFrame, batch_id: int, **derived: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write a batch and its derived outputs together, unless the table holds it."""
         if self.has_batch(batch_id):
             return False
-        self.write(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, f"batch-{batch_id}")
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.write(rows, batch_id, f"batch-{batch_id}", **derived)
         return True
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        paths = [r.data_path for r in self.entries()]
+    def read(self, schema: T.StructType | None = None, output: str | None = None) -> DataFrame:
+        paths = [_output(r.data_path, output) for r in self.entries()]
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no committed batch in {self.path}")

@@ -1,0 +1,47 @@
+"""How far the topics of a stream are known to be complete.
+
+A stream with event-time timers goes by Spark's watermark, which follows the latest record
+read.  A topic's files or partitions can be read in another order than their records
+were written, so that is no proof that all earlier records have come.  Progress marks
+are: small files that name a time before which no more records will arrive.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARK = "time timestamp"
+START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def mark(spark: SparkSession, path: str, until: dt.datetime) -> None:
+    """Add a mark to the folder ``path``; the first mark of all is only written to a new folder."""
+    if until == START:
+        try:
+            spark.read.schema(MARK).parquet(path)
+            return
+        except AnalysisException:
+            pass
+    spark.createDataFrame([(until,)], MARK).coalesce(1).write.mode("append").parquet(path)
+
+
+def with_marks(rows: DataFrame, path: str, max_disorder: str | None = None) -> DataFrame:
+    """Rows of a stream with the marks among them, as rows whose numbers are 0 (a null one
+    would turn whole numbers of other rows into floating point in Python) and texts null.
+
+    The watermark follows the marks, and with ``max_disorder`` also the rows, that far
+    behind the latest.  ``timestamp`` becomes ``ts`` in microseconds, which keeps Spark
+    from dropping rows behind the watermark."""
+    delay = F.expr(f"interval {max_disorder or '0 seconds'}")
+    marks = rows.sparkSession.readStream.schema(MARK).parquet(path).select(
+        *(F.lit(0 if isinstance(f.dataType, T.NumericType) else None).cast(f.dataType).alias(f.name)
+          for f in rows.schema if f.name != "timestamp"),
+        F.col("time").alias("timestamp"), (F.col("time") + delay).alias("event_time"))
+    own = F.col("timestamp") if max_disorder else F.lit(START)
+    both = rows.withColumn("event_time", own).unionByName(marks).withWatermark("event_time", max_disorder or "0 seconds")
+    return both.withColumn("ts", F.unix_micros("timestamp")).drop("event_time", "timestamp")

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -77,13 +78,26 @@ def test_a_stopped_log_write_blocks_no_retry(spark, scratch):
     assert versions.BatchTable(spark, f"{scratch}/t").read().count() == 5
 
 
-def test_a_repeated_run_completes_a_stopped_one(spark, scratch):
+def test_a_repeated_run_replaces_a_stopped_one_and_sees_new_records(spark, scratch):
     write(spark, scratch, "txn_records", [payment(1, 5), payment(2, None)])
-    out = f"{scratch}/out"
-    os.makedirs(f"{out}/balances/_temporary/0")
-    for _ in range(2):
-        assert [r.balance for r in accounts.account_balance(spark, scratch, out).collect()] == [5]
-        assert spark.read.parquet(f"{out}/rejects").count() == 1
+    write(spark, scratch, "profile_changes", [record("p", 1, "u", "x", 3)])
+    write(spark, scratch, "purchase_records", [record("q", 1, "u", "Pen (3)"), record("q", 2, "v", "Pen (1)")])
+
+    def run(out):
+        return ([r.balance for r in accounts.account_balance(spark, scratch, f"{out}/b").collect()],
+                versions.VersionedTable(spark, f"{out}/b").read(output="rejects").count(),
+                profiles.enrich_purchases_left(spark, scratch, f"{out}/e").count(),
+                profiles.enrich_purchases_inner(spark, scratch, f"{out}/e").count())
+
+    assert run(f"{scratch}/whole") == run(f"{scratch}/whole") == ([5], 1, 2, 1)
+    assert len(versions.VersionedTable(spark, f"{scratch}/whole/b").entries()) == 1
+    # A job stopped after its files were moved into place, before it published them.
+    for table in "be":
+        shutil.copytree(f"{scratch}/whole/{table}/data", f"{scratch}/stopped/{table}/data")
+    assert run(f"{scratch}/stopped") == ([5], 1, 2, 1)
+    write(spark, scratch, "txn_records", [payment(3, 4), payment(4, None)])
+    write(spark, scratch, "purchase_records", [record("q", 3, "u", "Ink (3)")])
+    assert run(f"{scratch}/whole") == run(f"{scratch}/stopped") == ([9], 2, 3, 2)
 
 
 def test_sums_beyond_64_bits_are_null(spark, scratch):
@@ -127,7 +141,7 @@ def test_index_loads_in_batches_and_keeps_rejects(spark, scratch):
 def test_rejected_transactions_are_written_with_the_typed_ones(spark, scratch):
     write(spark, scratch, "txn_records", [payment(1, 5), payment(2, None)])
     assert accounts.decode_transactions(spark, scratch, f"{scratch}/out").count() == 1
-    assert [(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/out/rejected=true").collect()] == [(2, "amount")]
+    assert [(r.offset, r.reason) for r in versions.VersionedTable(spark, f"{scratch}/out").read(output="rejects").collect()] == [(2, "amount")]
 
 
 def test_corrections_give_the_balance_without_retries(spark, scratch):
