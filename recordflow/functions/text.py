@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # The six ASCII blanks that separate words: space, tab, LF, VT, FF, CR.
 BLANK_RUN = "[ \\t\\n\\x0B\\f\\r]+"
+# What may not touch a term that is mentioned as a whole: letters of any script, digits, underscores.
+WORD_CHARACTER = "[\\p{L}\\p{N}_]"
 
 
 def utf8(col: Column) -> Column:
@@ -46,8 +48,7 @@ def term_pattern(terms: Iterable[str]) -> str:
     underscore touches it on either side.
     """
     alternatives = "|".join("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E" for t in terms)
-    edge = "[\\p{L}\\p{N}_]"
-    return f"(?iu)(?<!{edge})(?:{alternatives})(?!{edge})"
+    return f"(?iu)(?<!{WORD_CHARACTER})(?:{alternatives})(?!{WORD_CHARACTER})"
 
 
 def mentions(text: Column, terms: Iterable[str]) -> Column:

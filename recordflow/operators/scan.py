@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.session import shared_dir
+from recordflow.sources import logs
 
 # Width of a time chunk.  A key holding a third of 100 TB over a month of
 # record time puts under a gigabyte into a one-minute chunk.
@@ -120,3 +121,24 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     scanned = staged.withColumn("_in", F.last("_v", ignorenulls=True).over(within))
     joined = scanned.join(carry, [*keys, CHUNK])
     return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_v", "_in", "_carry")
+
+
+def rolling_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column], seconds: int) -> DataFrame:
+    """Add sums of ``measures`` per key over the rows up to each one in log order whose
+    times are at most ``seconds`` before its own.
+
+    A sum is the running total at the row less the one before the period began.  Both are
+    found by chunked scans, so a hot key spreads over many tasks.
+    """
+    names, columns = list(measures), df.columns
+    totals = running_sums(cluster_by_chunk(with_chunk(df), keys), keys, logs.LOG_ORDER, measures).drop(CHUNK)
+    state = F.struct(*names)
+    # Each row twice: at its own time with its total, and at the start of its period to
+    # look up the total there.  A row at exactly that time belongs to the period.
+    ends = totals.select("*", F.lit(1).alias("_side"), state.alias("_total"))
+    starts = totals.withColumn("timestamp", F.col("timestamp") - F.make_dt_interval(secs=F.lit(seconds))).select(
+        "*", F.lit(0).alias("_side"), F.lit(None).cast(ends.schema["_total"].dataType).alias("_total"))
+    merged = cluster_by_chunk(with_chunk(starts.unionByName(ends)), keys)
+    found = carry_last(merged, keys, ["timestamp", "_side", "partition", "offset"], F.col("_total"), "_before").filter("_side = 0")
+    return found.withColumn("timestamp", F.col("timestamp") + F.make_dt_interval(secs=F.lit(seconds))).select(
+        *columns, *((F.col(n) - F.coalesce(f"_before.{n}", F.lit(0))).alias(n) for n in names))

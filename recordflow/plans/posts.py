@@ -10,7 +10,7 @@ its value, a fraction cut toward zero, and 0 otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import utc_day
@@ -108,13 +108,34 @@ def post_identity(df: DataFrame) -> list:
             F.when(no_id, F.col("offset")).alias("_no")]
 
 
+def hashtags_of(doc: Column) -> Column:
+    """The distinct hashtags of a parsed post, lower-cased."""
+    tags = F.transform(F.try_variant_get(doc, "$.entities.hashtags", "array<variant>"),
+                       lambda e: F.lower(F.try_variant_get(e, "$.text", "string")))
+    return F.array_distinct(F.filter(F.coalesce(tags, F.array()), lambda t: t.isNotNull()))
+
+
+def trending_hashtags(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The hashtags of each UTC day whose posts rose most above the daily mean of the seven
+    days before.  A post counts once, on the day of its first delivery."""
+    rows = posts(spark, folder, dedup=False).filter(F.col("doc").isNotNull())
+    rows = rows.withColumns({"_tags": hashtags_of(F.col("doc")), "day": utc_day("timestamp")})
+    first = F.min_by(F.struct("day", "_tags"), logs.log_order())
+    daily = (rows.groupBy(*post_identity(rows)).agg(first.alias("_p"))
+             .select("_p.day", F.explode("_p._tags").alias("hashtag")).groupBy("day", "hashtag").agg(F.count("*").alias("posts")))
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    rise = F.col("posts") * 7 - F.col("previous_posts")  # sevenths of a post, so nothing is rounded
+    order = Window.partitionBy("day").orderBy(rise.desc(), "hashtag")
+    return (daily.withColumn("previous_posts", F.coalesce(F.sum("posts").over(week), F.lit(0))).filter(rise > 0)
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("day", "rank", "hashtag", "posts", "previous_posts"))
+
+
 def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and distinct authors per lower-cased hashtag; each post (last
     delivery per id) counted once per hashtag."""
     rows = posts(spark, folder, dedup=False).filter(F.col("doc").isNotNull())
-    tags = F.transform(F.try_variant_get(F.col("doc"), "$.entities.hashtags", "array<variant>"),
-                       lambda e: F.lower(F.try_variant_get(e, "$.text", "string")))
-    rows = rows.withColumn("_tags", F.array_distinct(F.filter(F.coalesce(tags, F.array()), lambda t: t.isNotNull())))
+    rows = rows.withColumn("_tags", hashtags_of(F.col("doc")))
     last = F.max_by(F.struct("_tags", "author"), logs.log_order())
     per_post = rows.groupBy(*post_identity(rows)).agg(last.alias("_p"))
     exploded = per_post.select(F.explode("_p._tags").alias("hashtag"), F.col("_p.author").alias("author"))

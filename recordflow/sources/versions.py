@@ -158,10 +158,10 @@ class BatchTable(_Log):
         entries = self.entries()
         return entries[-1].input_id if entries else None
 
-    def append_next(self, df: DataFrame, input_id: str) -> None:
+    def append_next(self, df: DataFrame, input_id: str, **derived: Callable[[DataFrame], DataFrame]) -> None:
         """Write the batch after the newest one and name what it was made from."""
         entries = self.entries(refresh=True)
-        self.write(df, entries[-1].version + 1 if entries else 0, input_id)
+        self.write(df, entries[-1].version + 1 if entries else 0, input_id, **derived)
 
     def append(self, df: DataFrame, batch_id: int, **derived: Callable[[DataFrame], DataFrame]) -> bool:
         """Write a batch and its derived outputs together, unless the table holds it."""
