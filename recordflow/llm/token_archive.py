@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from recordflow.llm import tables
 from recordflow.llm.bpe import ranges, vocabulary_path
-from recordflow.llm.words import EXACT_SEEDS, GAP, distinct, find_stretches, follows_word, hash_words, slices
+from recordflow.llm.words import GAP, find_stretches, follows_word, slices
 from recordflow.session import new_run_dir
 
 END_ID = 0
@@ -37,8 +37,6 @@ FIRST_RULE = 1 << 24
 MIN_USES = 16
 # Pairs down to this part of the most frequent pair's count are replaced in one round.
 SPREAD = 64
-# A round that leaves more than this part of the symbols is the last.
-MAX_LEFT = 0.98
 
 # Distinct stretches whose ids a worker keeps; beyond them it starts afresh.
 KNOWN_STRETCHES = 600_000
@@ -63,39 +61,38 @@ class Encoder:
     def _forget(self) -> None:
         self.known, self.ids, self.lengths = {}, np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _ask(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all stretches, one after the other, and the number of each one's. Those
-        that start with white space and end without, at the front, are one text to the
-        library; the bytes of its tokens tell where each ends."""
-        alone = np.flatnonzero(~(GAP[data[starts]] & follows_word(data, ends)))
-        one = int(alone[0]) if len(alone) else len(starts)
-        sizes = ends[:one] - starts[:one]
-        text = data[ranges(starts[:one], sizes)].tobytes().decode()
-        joined = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
-        last = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum(sizes)) + 1
-        texts = [data[a:b].tobytes().decode() for a, b in zip(starts[one:], ends[one:], strict=True)]
-        rest = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.append(joined, np.fromiter(chain.from_iterable(rest), np.int64))
-        return ids, np.append(np.diff(last, prepend=0), [len(x) for x in rest]).astype(np.int64)
+    def _learn(self, stretches: list[bytes]) -> None:
+        """Ask for the ids of new stretches.  Those that start with white space and end
+        without are one text to the library; the bytes of its tokens tell where each ends."""
+        data, sizes = np.frombuffer(b"".join(stretches), np.uint8), np.fromiter(map(len, stretches), np.int64)
+        ends = np.cumsum(sizes)
+        joined = GAP[data[ends - sizes]] & follows_word(data, ends)
+        one = [stretches[i] for i in np.flatnonzero(joined)]
+        text = b"".join(one).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[joined])) + 1
+        alone = [stretches[i] for i in np.flatnonzero(~joined)]
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in alone], add_special_tokens=False)]
+        self.known.update(zip(chain(one, alone), count(len(self.lengths)), strict=False))
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.int64)])
+        self.lengths = np.concatenate([self.lengths, np.diff(last, prepend=0), np.fromiter(map(len, rest), np.int64)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with an end id after each, and the number of each text's."""
         if len(self.known) > KNOWN_STRETCHES:
             self._forget()
         found = find_stretches(column)
-        hashes = hash_words(found, EXACT_SEEDS)
-        first, codes = distinct(hashes)
-        keys = hashes[first].tolist()
-        fresh = [i for i, key in enumerate(keys) if key not in self.known]
-        if fresh:
-            # Those that may be joined into one text come first.
-            joined = GAP[found.data[found.starts[first]]] & follows_word(found.data, found.ends[first])
-            fresh.sort(key=(~joined).tolist().__getitem__)
-            self.known.update(zip((keys[i] for i in fresh), count(len(self.lengths)), strict=False))
-            at = first[fresh]
-            ids, lengths = self._ask(found.data, found.starts[at], found.ends[at])
-            self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
-        numbers = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[codes]
+        # Stretches follow each other without a gap, so their bounds make an Arrow column.
+        bounds = np.append(found.starts, len(found.data)).astype(np.int64)
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(found.starts),
+                                          [None, pa.py_buffer(bounds), pa.py_buffer(found.data)]).dictionary_encode()
+        keys = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        fresh = np.flatnonzero(numbers < 0)
+        if len(fresh):
+            self._learn([keys[i] for i in fresh])
+            numbers[fresh] = np.fromiter((self.known[keys[i]] for i in fresh), np.int64, len(fresh))
+        numbers = numbers[stretches.indices.to_numpy()]
         numbers = np.insert(numbers, found.bounds[1:], len(self.lengths))
         lengths, ids = np.append(self.lengths, 1), np.append(self.ids, END_ID)
         sizes = lengths[numbers]
@@ -116,26 +113,34 @@ def _mark(pairs: np.ndarray) -> np.ndarray:
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``rules`` (left and right symbols), their expansion lengths and the body.
-    A round replaces all pairs nearly as frequent as the most frequent one."""
+    """``rules`` (left and right symbols), their expansion lengths and the body, in which
+    no pair occurs ``MIN_USES`` times any more.
+
+    A round replaces all pairs nearly as frequent as the most frequent one, which also
+    breaks up those that overlap them. After a round down to ``MIN_USES``, only pairs
+    with one of its new symbols can be frequent: the next one looks at no others."""
     body, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
-    lengths, before = np.zeros(0, np.int64), 2 * len(body)
-    while len(body) < MAX_LEFT * before:
-        before = len(body)
-        pairs = body[:-1] << 32 | body[1:]
+    lengths, newest = np.zeros(0, np.int64), 0
+    while True:
+        new = body >= newest
+        places = np.flatnonzero(new[:-1] | new[1:])
+        pairs = body[places] << 32 | body[places + 1]
         ordered = np.sort(pairs)
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else places
         counts = np.diff(np.append(first, len(ordered)))
-        chosen = ordered[first[counts >= max(MIN_USES, counts.max() // SPREAD)]]
+        least = max(MIN_USES, counts.max(initial=0) // SPREAD)
+        chosen = ordered[first[counts >= least]]
         if not len(chosen):
-            break
+            return rules, lengths, body
+        if least == MIN_USES:
+            newest = FIRST_RULE + len(rules)
         # Most pairs aren't chosen, which a table of some hash bits tells without a search.
         marked = np.zeros(1 << _MARK_BITS, bool)
         marked[_mark(chosen)] = True
         hits = np.flatnonzero(marked[_mark(pairs)])
         at = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
         same = chosen[at] == pairs[hits]
-        hits, at = hits[same], at[same]
+        hits, at = places[hits[same]], at[same]
         # Of pairs that overlap, every other one is replaced from the left.
         index = np.arange(len(hits))
         begins = np.concatenate([[True], np.diff(hits) > 1])
@@ -148,7 +153,6 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         new = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
         lengths = np.append(lengths, symbol_lengths(new, lengths).sum(axis=1))
         rules = np.concatenate([rules, new])
-    return rules, lengths, body
 
 
 def symbol_lengths(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
