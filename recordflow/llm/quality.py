@@ -16,6 +16,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Differing documents of a host that may share a line.
 MAX_SHARING = 20
+# Documents that share all but this part of their letters are near copies of each other.
+MIN_DIFFERENT = 0.2
 # Part of a document's letters that must lie outside boilerplate.
 MIN_OWN_LETTERS = 0.3
 
@@ -80,14 +82,21 @@ def measure(docs: DataFrame, host: str = "source", text: str = "text") -> DataFr
 
 def boilerplate(measured: DataFrame, max_sharing: int = MAX_SHARING) -> DataFrame:
     """(host, hash) of lines that more than ``max_sharing`` different documents of a host
-    have. Near copies of one document count once; where they are most of the documents
-    with a line, it is theirs and no boilerplate."""
-    lines = measured.select("_measures.host", "_measures.content",
-                            F.explode(F.array_distinct("_measures.lines.hash")).alias("hash"))
-    return (lines.groupBy("host", "hash", "content").agg(F.count("*").alias("copies"))
-            .groupBy("host", "hash").agg(F.count("*").alias("contents"), F.sum("copies").alias("documents"))
-            .where((F.col("contents") > max_sharing) & (2 * F.col("contents") > F.col("documents")))
-            .select("host", "hash"))
+    have. What counts is a document without the lines that many rows share: pages stored
+    several times have the same rest and count once. A document whose rest is a small part
+    of it is a near copy of others; those with the same two longest lines count once."""
+    lines = measured.select("_row", "_measures.host", F.explode(F.array_distinct("_measures.lines.hash")).alias("hash"))
+    often = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_sharing)
+    shared = lines.join(often, ["host", "hash"]).groupBy("_row").agg(F.collect_set("hash").alias("_shared"))
+    letters = lambda found: F.aggregate(found.letters, F.lit(0).cast("long"), lambda a, b: a + b)
+    every = F.col("_measures.lines")
+    rest = F.filter(every, lambda line: ~F.array_contains("_shared", line["hash"]))
+    content = F.when(letters(rest) >= MIN_DIFFERENT * letters(every), F.xxhash64(F.lit(1), rest["hash"])).otherwise(
+        F.col("_measures.content"))
+    return (measured.join(shared, "_row").select("_measures.host", content.alias("content"), F.explode("_shared").alias("hash"))
+            .groupBy("host", "hash", "content").agg(F.count("*").alias("copies"))
+            .groupBy("host", "hash").agg(F.count("*").alias("contents"))
+            .where(F.col("contents") > max_sharing).select("host", "hash"))
 
 
 def judge(docs: DataFrame, columns: list[str], host: str = "source", text: str = "text") -> DataFrame:
@@ -111,7 +120,8 @@ def judge(docs: DataFrame, columns: list[str], host: str = "source", text: str =
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without boilerplate lines, with the columns they had."""
+    """The documents that pass, without boilerplate lines, with the columns they had. Null
+    texts fail; repeated rows are judged alike."""
     left = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda x: ~F.array_contains("_common", line_hash(x))), "\n")
     judged = judge(docs, docs.columns).where("_kept").withColumn(
