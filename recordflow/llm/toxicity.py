@@ -16,7 +16,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recordflow.llm import tables
 from recordflow.llm.words import distinct, find_words, hash_words, slices
@@ -232,10 +232,10 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> Model:
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").distinct()
     labelled = (docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_LETTERS))
                 .join(labels, "doc_id"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (labelled.select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
-           .where(F.col("place") <= per_label).select("doc_id"))
-    rows = labelled.join(ids, "doc_id", "left_semi").orderBy("doc_id", "text", "toxic").limit(2 * per_label).collect()
+    # Each task hands on its first rows of a label only.
+    first = lambda label: (labelled.where(F.col("toxic") == label).select("doc_id")
+                           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label))
+    rows = labelled.join(first(0).union(first(1)), "doc_id", "left_semi").orderBy("doc_id", "text", "toxic").limit(2 * per_label).collect()
     texts, toxic = [r.text for r in rows], [r.toxic == 1 for r in rows]
     if len(set(toxic)) < 2:
         return Model([], [], frozenset(), (-5.0, 0.0, 0.0))
@@ -257,7 +257,8 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id") -> DataFrame
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are scored below the threshold, with all their columns."""
+    """The documents that are scored below the threshold, with all their columns. Null and
+    empty texts are kept; repeated rows are judged alike."""
     model = learn(docs, labels)
     schema = docs.schema
 
