@@ -20,6 +20,8 @@ from recordflow.llm import tables
 ERROR_RATE = 0.05
 # Shorter items are found only word for word.
 MIN_WORDS = 8
+# Shorter items reject no document: ordinary texts hold them by chance.
+MIN_LEAK_WORDS = 5
 # Letters that count as a word in scripts without spaces.
 WORD_LETTERS = 2
 # Letters of benchmark items that one pass over the documents searches for.
@@ -123,11 +125,11 @@ class Searcher:
         return found
 
 
-def _blocks(items: DataFrame, letters: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(items: DataFrame, letters: int, min_words: int) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         text = plain_item(text)
-        if not text.strip():
+        if not text.strip() or count_words(text) < min_words:
             continue
         if block and size + len(text) > letters:
             yield block
@@ -139,12 +141,13 @@ def _blocks(items: DataFrame, letters: int) -> Iterator[list[tuple[object, str]]
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
-                         item_column: str = "item_id") -> DataFrame:
+                         item_column: str = "item_id", min_words: int = 0) -> DataFrame:
     """One row per document and benchmark item that its ``text`` holds: both ids and
     ``edits``, the letters that differ. Case, punctuation and spacing don't count.
 
     Items pass through the driver in blocks of bounded size, each searched for in
-    all documents. Items under eight words are found only without edits. Empty items
+    all documents. Items under eight words are found only without edits, those under
+    ``min_words`` not at all (letters of scripts without spaces count half). Empty items
     and nulls match nothing, as do null and empty texts. Repeated rows give repeated
     results."""
     docs = docs.select(F.col(id_column).alias("id"), "text")
@@ -153,7 +156,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
     result = docs.sparkSession.createDataFrame([], schema)
     arrow_item = items.select(item_column).limit(0).toArrow().schema.field(0).type
 
-    for block in _blocks(items.select(item_column, "text"), BLOCK_LETTERS):
+    for block in _blocks(items.select(item_column, "text"), BLOCK_LETTERS, min_words):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -174,12 +177,13 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
     return result.toDF(id_column, item_column, "edits")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; rows without an id are judged by
-    their text alone."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_words: int = MIN_LEAK_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``min_words`` words or more. Rows
+    without an id are judged by their text alone, repeated rows alike, and null texts hold
+    nothing. The column name ``_row_key`` is taken."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.md5("text"))
     keyed = docs.withColumn("_row_key", key)
-    found = find_benchmark_items(keyed, items, "_row_key").select("_row_key").distinct()
+    found = find_benchmark_items(keyed, items, "_row_key", min_words=min_words).select("_row_key").distinct()
     return keyed.join(found, "_row_key", "left_anti").select(docs.columns)
 
 

@@ -72,6 +72,25 @@ def test_lines_of_many_documents_are_removed_but_not_those_of_copies(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert kept[0] == bodies[0] and kept[29] == bodies[29]
     assert all(kept[100 + i] == bodies[40] for i in range(30))
+    assert 200 not in kept  # little is left of it
+
+
+def test_lines_of_pages_stored_twice_and_of_two_long_notices_are_removed(spark):
+    rng = random.Random(6)
+    text = lambda lines, n: "\n".join(" ".join(words(rng, n)) for _ in range(lines))
+    footer, notices = text(1, 9), text(2, 40)
+    twice = [f"{text(6, 15)}\n{footer}" for _ in range(50)]
+    rows = [(i, twice[i % 50], "a") for i in range(100)]
+    rows += [(200 + i, f"{notices}\n{text(8, 12)}", "b") for i in range(60)]
+    # Near copies of one document: each has a line of its own, the others are no boilerplate.
+    common = text(12, 12)
+    rows += [(300 + i, f"{common}\n{text(1, 12)}", "c") for i in range(40)]
+    kept = {r.doc_id: r.text for r in quality.clean_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len(kept) == 200
+    assert not any(footer in kept[i] for i in range(100))
+    assert not any(line in kept[200 + i] for i in range(60) for line in notices.split("\n"))
+    assert all(common in kept[300 + i] for i in range(40))
 
 
 def test_language_model_matches_plain_counts_and_beats_them(docs, texts, spark):
@@ -196,6 +215,8 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert found == {(1, 0): 0, (2, 1): 1}
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {3, 4, 5, 6}
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
+    one_word = bench.union(spark.createDataFrame([(10, other.split()[0])], bench.schema))
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, one_word).collect()} == {3, 4, 5, 6}
 
 
 def test_short_items_and_scripts_without_spaces_are_found(spark):
@@ -306,6 +327,30 @@ def test_token_archive_reads_back_what_the_library_gives(docs, texts, spark, tmp
         start += len(ids)
 
 
+def test_words_that_a_running_hash_takes_for_equal_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    # Thue-Morse words and their opposites have equal polynomial hashes modulo 2^64 for every base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    with open(bpe.vocabulary_path(), "rb") as file:
+        ids, counts = token_archive.Encoder(file.read()).encode(pa.array([f"x {one} y", f"x {other} y"]))
+    library = Tokenizer.from_file(bpe.vocabulary_path())
+    expected = [[*library.encode(f"x {word} y", add_special_tokens=False).ids, token_archive.END_ID] for word in (one, other)]
+    assert ids.tolist() == expected[0] + expected[1] and counts.tolist() == [len(x) for x in expected]
+
+
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(2)
+    phrases = [rng.integers(0, 500, rng.integers(2, 30)) for _ in range(200)]
+    ids = np.concatenate([phrases[i] for i in np.minimum(rng.zipf(1.3, 9000) - 1, 199)])
+    rules, lengths, body = token_archive.compress(ids)
+    assert (token_archive.expand(body, rules, lengths) == ids).all()
+    pairs = Counter(zip(body[:-1].tolist(), body[1:].tolist(), strict=True))
+    # Equal neighbours overlap, so only every other one can be replaced.
+    assert max(n for (a, b), n in pairs.items() if a != b) < token_archive.MIN_USES
+
+
 def test_grammar_expands_any_range():
     ids = np.random.default_rng(1).integers(0, 9, 5000)
     rules, lengths, body = token_archive.compress(ids)
