@@ -145,12 +145,15 @@ def account_balance(spark: SparkSession, folder: str, out_dir: str | None = None
         "account", "v.count", "v.name", "v.balance", "v.timestamp")
 
 
-def encode_balance_records(balances: DataFrame) -> DataFrame:
-    """Balances as keyed records: 4-byte account key, compact JSON value with
+def balance_record() -> dict[str, F.Column]:
+    """Key and value of a balance's record: 4-byte account, compact JSON with the
     fields count, name, balance, timestamp in that order (nulls kept)."""
     body = F.to_json(F.struct("count", "name", "balance", "timestamp"), {"ignoreNullFields": "false"})
-    return balances.select("account", binary.encode_int32(F.col("account")).alias("key"),
-                           binary.encode_utf8(body).alias("value"))
+    return {"key": binary.encode_int32(F.col("account")), "value": binary.encode_utf8(body)}
+
+
+def encode_balance_records(balances: DataFrame) -> DataFrame:
+    return balances.withColumns(balance_record()).select("account", "key", "value")
 
 
 def encode_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,14 +185,15 @@ def ordered_valid(df: DataFrame) -> DataFrame:
 
 
 def running_balances(df: DataFrame) -> DataFrame:
-    """Count and balance of the account after each valid transaction."""
+    """Count and balance (as decimal) of the account after each valid transaction."""
     return scan.running_sums(ordered_valid(df), ["account"], logs.LOG_ORDER,
-                             {"count": F.lit(1).cast("bigint"), "balance": F.col("amount")})
+                             {"count": F.lit(1).cast("bigint"), "balance": F.col("amount").cast("decimal(20,0)")})
 
 
 def running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and balance after every valid transaction; a balance beyond 64 bits is null."""
     return running_balances(transactions(spark, folder)).select(
-        "partition", "offset", "account", "amount", "count", "balance")
+        "partition", "offset", "account", "amount", "count", F.col("balance").try_cast("bigint").alias("balance"))
 
 
 def overdrawn_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +204,7 @@ def overdrawn_accounts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(first.alias("_f"), F.min("balance").alias("min_balance"), F.count(F.lit(1)).alias("times"))
             .select("account", F.col("_f.partition").alias("first_partition"),
                     F.col("_f.offset").alias("first_offset"), F.col("_f.timestamp").alias("first_time"),
-                    "min_balance", "times"))
+                    F.col("min_balance").try_cast("bigint").alias("min_balance"), "times"))
 
 
 def parse_instant(text: F.Column) -> F.Column:

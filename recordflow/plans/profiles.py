@@ -143,9 +143,9 @@ def bought_items(rows: DataFrame) -> DataFrame:
 
 
 def sales(rows: DataFrame, *by: str) -> DataFrame:
-    """Purchases, total quantity and distinct buyers of bought items per ``by``."""
+    """Purchases, total quantity (null beyond 64 bits) and distinct buyers of bought items per ``by``."""
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("purchases"),
-                                 F.sum("qty").cast("bigint").alias("quantity"),
+                                 F.sum(F.col("qty").cast("decimal(20,0)")).try_cast("bigint").alias("quantity"),
                                  F.count_distinct("user").alias("buyers"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import text
 from recordflow.plans import accounts, posts, profiles, words
 from recordflow.sources import logs, versions
+from recordflow.streaming import jobs
 
 
 def record(table, offset, key, value, day=20):
@@ -107,6 +108,14 @@ def test_sums_beyond_64_bits_are_null(spark, scratch):
     top = accounts.top_accounts_by_turnover(spark, scratch).collect()
     assert [(r.account, r.turnover) for r in top] == [(7, None), (8, None), (9, 3)]
     assert {r.account: r.deposits for r in accounts.daily_account_totals(spark, scratch).collect()} == {7: None, 8: 0, 9: 3}
+    write(spark, scratch, "txn_records", [payment(5, -9), payment(6, -1, account=8)])
+    running = {r.offset: r.balance for r in accounts.running_balance(spark, scratch).collect()}
+    assert running == {1: high, 2: None, 3: low, 4: 3, 5: high - 8, 6: None}
+    assert {r.account: r.min_balance for r in accounts.overdrawn_accounts(spark, scratch).collect()} == {8: None}
+    jobs.run_running_balance_stream(spark, f"{scratch}/txn_records.parquet", f"{scratch}/stream", 100)
+    assert {r.offset: r.balance for r in jobs.running_balance_stream_result(spark, f"{scratch}/stream").collect()} == running
+    write(spark, scratch, "purchase_records", [record("q", i, "u", f"Pen ({high})") for i in (1, 2)])
+    assert [r.quantity for r in profiles.item_totals(spark, scratch).collect()] == [None]
 
 
 def test_item_quantity_ends_the_text(spark, scratch):
