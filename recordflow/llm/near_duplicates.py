@@ -102,55 +102,64 @@ def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """32 bits of a hash of every shingle, its repetitions being shingles of their own."""
+    """A hash of every shingle, its repetitions being shingles of their own."""
     for batch in slices(batches):
         text, grams, weights = weighted(batch.column("text"))
         nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
-        found = mix(np.repeat(grams, weights) + mix(nth.astype(np.uint64))).astype(np.uint32)
+        found = mix(np.repeat(grams, weights) + mix(nth.astype(np.uint64)))
         ends = np.cumsum(np.bincount(text, weights, batch.num_rows)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(found.view(np.int32)))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(found.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "shingles"])
 
 
-def _maybe_similar(similarity: float):
-    """Finds the pairs of a block that may be similar: equal parts of hashes can only make
-    texts look more alike. Texts marked ``outside`` are compared with all that aren't."""
+def _joining_links(similarity: float):
+    """Finds similar pairs of a block until they connect all classes that any would. Texts
+    marked ``outside`` are compared with all that aren't; classes already joined are skipped."""
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         lists = block.column("shingles").chunk(0)
         starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         codes, kinds = pd.factorize(lists.flatten().to_numpy())
         sizes = np.diff(np.append(starts, len(codes)))
-        classes = block.column("class").chunk(0).dictionary_encode().indices.to_numpy()
+        joined = block.column("class").chunk(0).dictionary_encode().indices.to_numpy().copy()
         outside = block.column("outside").to_numpy()
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        left, right = [], []
         for k in np.flatnonzero(outside):
+            if not (~outside & (joined != joined[k])).any():
+                continue
             own = np.zeros(len(kinds), np.int32)
             own[codes[starts[k]:starts[k] + sizes[k]]] = 1
             shared = np.add.reduceat(own[codes], starts)
-            alike = shared / np.maximum(sizes + sizes[k] - shared, 1) >= similarity
-            right.append(np.flatnonzero(alike & ~outside & (classes != classes[k])))
-            left.append(np.full(len(right[-1]), k))
+            alike = ~outside & (shared / np.maximum(sizes + sizes[k] - shared, 1) >= similarity)
+            while len(other := np.flatnonzero(alike & (joined != joined[k]))):
+                left.append(k)
+                right.append(other[0])
+                joined[joined == joined[other[0]]] = joined[k]
         digests = block.column("digest")
-        return pa.table({"a": digests.take(pa.array(np.concatenate(left))),
-                         "b": digests.take(pa.array(np.concatenate(right)))})
+        return pa.table({"a": digests.take(pa.array(left, pa.int64())),
+                         "b": digests.take(pa.array(right, pa.int64()))})
 
     return run
 
 
-def _pairs_between_classes(buckets: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) of texts that share a bucket but no class and may be similar.
+def _links_between_classes(buckets: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (a, b) that connect all classes with similar texts in a shared bucket.
 
-    Of two such texts one is outside the bucket's largest class. Those outside and all
-    texts of the bucket are cut into blocks, and each block of the ones meets each of the others."""
-    sets = tables.write_once(bodies.mapInArrow(_shingle_sets, "digest binary, shingles array<int>"), "shingle-sets")
+    Of two texts in different classes one is outside the bucket's largest class. Those outside
+    and all texts of the bucket are cut into blocks, and each block of the ones meets each of
+    the others. Buckets of one class are left out."""
     members = (buckets.join(roots, buckets.digest == roots.node, "left")
-               .select("band", "hash", "digest", F.coalesce("root", "digest").alias("class"))
-               .join(sets.select("digest", F.size("shingles").cast("long").alias("size")), "digest"))
+               .select("band", "hash", "digest", F.coalesce("root", "digest").alias("class")))
+    several = (members.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low != high"))
+    members = tables.write_once(members.join(several, ["band", "hash"], "left_semi"), "mixed-buckets")
+    sets = tables.write_once(bodies.join(members.select("digest").distinct(), "digest", "left_semi")
+                             .select("digest", "text").mapInArrow(_shingle_sets, "digest binary, shingles array<long>"),
+                             "shingle-sets")
+    members = members.join(sets.select("digest", F.size("shingles").cast("long").alias("size")), "digest")
     mixed = (members.groupBy("band", "hash", "class").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
              .groupBy("band", "hash").agg(F.max(F.struct("texts", "class", "size")).alias("most"),
-                                          F.sum("size").alias("all"), F.count("*").alias("classes"))
-             .where("classes > 1")
+                                          F.sum("size").alias("all"))
              .select("band", "hash", F.col("most.class").alias("largest"),
                      F.ceil((F.col("all") - F.col("most.size")) / BLOCK_SHINGLES).alias("rows"),
                      F.ceil(F.col("all") / BLOCK_SHINGLES).alias("columns")))
@@ -162,9 +171,10 @@ def _pairs_between_classes(buckets: DataFrame, roots: DataFrame, bodies: DataFra
     placed = members.join(mixed, ["band", "hash"]).select(
         "band", "hash", "digest", "class",
         F.inline(F.when(F.col("class") == F.col("largest"), inside).otherwise(F.concat(inside, outside))))
-    return (placed.join(sets, "digest").groupBy("band", "hash", "row", "column")
-            .applyInArrow(_maybe_similar(similarity), "a binary, b binary")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    found = (placed.join(sets, "digest").groupBy("band", "hash", "row", "column")
+             .applyInArrow(_joining_links(similarity), "a binary, b binary")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return tables.write_once(found, "joining-links")
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
@@ -179,13 +189,13 @@ def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFram
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id`` (the smallest id of its class) and
-    ``similar_texts``, the number of other texts found similar to its own.
+    ``similar_texts``, the number of other texts that it was linked to.
 
     Equal texts are one text from the start. In every band each text is compared
     with the most central and the first text of its bucket; classes are what the confirmed
     links connect. Texts that share a bucket but no class by then are compared with each
-    other, so no link between classes is missed. That work grows with the square of a
-    bucket whose texts are mostly not similar. Texts without words are equal only to the
+    other until one link joins each two classes that have any. That work grows with the square
+    of a bucket whose texts are mostly not similar. Texts without words are equal only to the
     same text. A null text is a class of its own, and a null id stays null. Other columns
     are not read."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
@@ -214,8 +224,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         rows.join(firsts, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
         .select("digest", "text").dropDuplicates(["digest"]), "bodies")
     links = _similar(pairs, bodies, similarity)
-    between = _pairs_between_classes(buckets, tables.components(links), bodies, similarity)
-    links = links.union(_similar(between.join(pairs, ["a", "b"], "left_anti"), bodies, similarity))
+    links = links.select("a", "b").union(_links_between_classes(buckets, tables.components(links), bodies, similarity))
     roots = tables.components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                .agg(F.count("*").alias("similar_texts")))
