@@ -1,6 +1,6 @@
 """Deduplicated WARC archives of pages.
 
-Only headers are grouped by payload digest: the record with the smallest page id
+Only headers are shuffled by payload digest: the record with the smallest page id
 of each digest keeps its payload, the others become revisit records that refer to
 it. Spark's own text writer makes the files, one record per line with the blank
 lines that end a WARC record as line separator, so archives can lie in any store
@@ -44,11 +44,15 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     where the payload has fewer than ``min_bytes`` bytes, or where no page with it has an id."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumn("payload_digest", base32_sha1(F.col("payload")))
-    firsts = (rows.where(F.octet_length("payload") >= min_bytes)
-              .groupBy("payload_digest").agg(F.min("page_id").alias("first_id")))
-    return (rows.join(firsts, "payload_digest", "left")
-            .withColumn("refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")))
-            .drop("first_id"))
+    headers = tables.write_once(rows.where(F.octet_length("payload") >= min_bytes)
+                                .select("page_id", "payload_digest").distinct(), "headers")
+    firsts = headers.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"))
+    revisits = (headers.join(firsts, "payload_digest").where(~F.col("first_id").eqNullSafe(F.col("page_id")))
+                .select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"),
+                        F.col("first_id").alias("refers_to")))
+    # Payloads go by page, so that one page stored a million times fills no single task.
+    same = rows.page_id.eqNullSafe(revisits.id) & (rows.payload_digest == revisits.digest)
+    return rows.join(revisits, same, "left").drop("id", "digest")
 
 
 def write_archives(resolved: DataFrame, path: str, date: datetime) -> None:
