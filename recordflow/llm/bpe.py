@@ -3,7 +3,8 @@
 The distinct pieces of many texts lie as symbols in one flat array. A round finds
 the rank of every neighbouring pair by binary search in the sorted pair keys,
 merges each piece's pair of lowest rank, and closes the gaps; pieces without a
-known pair are done.
+known pair are done. Very long pieces would need a round for each of their many
+different merges, so theirs wait in a heap instead.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from recordflow.llm.words import slices
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Distinct pieces whose ids a worker keeps; beyond them it starts afresh.
 KNOWN_PIECES = 250_000
+# Bytes from which on a piece is merged on its own.
+LONG_PIECE = 2_000
 
 # How the vocabulary's texts were cut into pieces before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -85,8 +89,49 @@ class ByteBpe:
         self.ids = np.array(list(self.special.values()), np.int64)
         self.lengths = np.ones(len(self.special), np.int64)
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol of each pair."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged[self.ranks].tolist())))
+
+    def merge_long(self, piece: bytes) -> list[int]:
+        """Ids of one piece, in time that grows little faster than its length."""
+        symbols = self.first[np.frombuffer(piece, np.uint8)].tolist()
+        size, merges = len(symbols), self.merges
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(merges[pair][0], at, pair) for at in range(size - 1)
+                   if (pair := symbols[at] << 32 | symbols[at + 1]) in merges]
+        heapify(waiting)
+        while waiting:
+            _, at, pair = heappop(waiting)
+            right = after[at]
+            # An earlier merge may have changed or taken one of the two symbols.
+            if symbols[at] < 0 or right == size or symbols[at] << 32 | symbols[right] != pair:
+                continue
+            symbols[at], symbols[right] = merges[pair][1], -1
+            after[at] = after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < size:
+                    new = symbols[left] << 32 | symbols[after[left]]
+                    if new in merges:
+                        heappush(waiting, (merges[new][0], left, new))
+        return [x for x in symbols if x >= 0]
+
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every piece, one after the other, and the number of each piece's."""
+        long = {i: self.merge_long(piece) for i, piece in enumerate(pieces) if len(piece) >= LONG_PIECE}
+        if not long:
+            return self.merge_rounds(pieces)
+        ids, lengths = self.merge_rounds([b"" if i in long else piece for i, piece in enumerate(pieces)])
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
+        for i, found in long.items():
+            parts[i], lengths[i] = np.array(found, np.int64), len(found)
+        return np.concatenate(parts), lengths
+
+    def merge_rounds(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for all pieces at once, round by round."""
         sizes = np.array([len(x) for x in pieces], np.int64)
         symbols = self.first[np.frombuffer(b"".join(pieces), np.uint8)]
         piece = np.repeat(np.arange(len(pieces)), sizes)
