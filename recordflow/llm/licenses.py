@@ -21,8 +21,6 @@ from recordflow.llm import tables
 
 MIN_SAVING = 0.3
 MAX_DIFFERENT = 0.2
-# Templates that are compared word by word, best savings first.
-COMPARED = 3
 
 
 class Template(NamedTuple):
@@ -33,6 +31,26 @@ class Template(NamedTuple):
     text: str
 
 
+# Identifiers that files state in a line of their own.
+SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "MPL-2.0", "EPL-2.0", "BSL-1.0",
+        "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later",
+        "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")
+
+# The notice that the GNU licences ask for in every file, and the names that go into it.
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+              "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+              "later version.")
+GNU = [("GPL-2.0-or-later", "general 2", "General Public License", "2"),
+       ("GPL-3.0-or-later", "general 3", "General Public License", "3"),
+       ("LGPL-2.1-or-later", "lesser 2.1", "Lesser General Public License", "2.1"),
+       ("LGPL-3.0-or-later", "lesser 3", "Lesser General Public License", "3"),
+       ("AGPL-3.0-or-later", "affero 3", "Affero General Public License", "3")]
+
+CREATIVE_COMMONS = [("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+                    ("CC-BY-NC-4.0", "Attribution-NonCommercial"), ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+                    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+                    ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives")]
+
 # Usual notices of widespread licences, and the terms of the short ones.
 TEMPLATES = [Template(name, frozenset(keys.split()), text) for name, keys, text in [
     ("MIT", "mit", "Released under the MIT License."),
@@ -63,7 +81,19 @@ TEMPLATES = [Template(name, frozenset(keys.split()), text) for name, keys, text
     ("CC-BY-NC-4.0", "by-nc 4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "by-nd 4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "cc0", "Released into the public domain under CC0 1.0."),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "as-is damages", "This software is provided 'as-is', without any express or implied warranty. In no event will "
+     "the authors be held liable for any damages arising from the use of this software."),
+    ("Zlib", "freely", "Permission is granted to anyone to use this software for any purpose, including commercial "
+     "applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "eclipse 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+     "Public License 2.0."),
     ("all-rights-reserved", "rights reserved", "All rights reserved."),
+    *((name, f"spdx-license-identifier {name.lower()}", f"SPDX-License-Identifier: {name}") for name in SPDX),
+    *((name, f"gnu later {keys}", GNU_NOTICE.format(name=full, version=version)) for name, keys, full, version in GNU),
+    *((name, f"{full.lower()} 4.0", f"This work is licensed under a Creative Commons {full} 4.0 International License.")
+      for name, full in CREATIVE_COMMONS),
 ]]
 
 # What every notice above has at least one of.
@@ -113,12 +143,12 @@ class Scanner:
     def _match(self, text: str) -> tuple[str, float, list[str]] | None:
         """Licence, saving and word differences of the template behind ``text``."""
         savings, found = self.savings(text), words(text)
-        ranked = sorted(range(len(savings)), key=lambda k: (-savings[k], k))[:COMPARED]
-        best = None
+        ranked = sorted(range(len(savings)), key=lambda k: (-savings[k], k))
+        best, present = None, set(found)
         for k in ranked:
             template, expected = self.templates[k]
             too_long = (1 - MAX_DIFFERENT) * len(found) > len(expected)
-            if savings[k] < MIN_SAVING or too_long or not template.keys & set(found):
+            if savings[k] < MIN_SAVING or too_long or not template.keys & present:
                 continue
             codes = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
             same = [i for i, code in enumerate(codes) if code[0] == "equal"]

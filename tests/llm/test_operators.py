@@ -286,6 +286,19 @@ def test_bpe_equals_the_library(docs, texts):
         assert found[i] == (ids, library.decode(ids, skip_special_tokens=False)) and found[i][1] == (text or "")
 
 
+def test_very_long_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    with open(bpe.vocabulary_path(), "rb") as file:
+        own = bpe.ByteBpe(file.read())
+    library, rng = Tokenizer.from_file(bpe.vocabulary_path()), random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300_000)), "short words", "a" * 50_001,
+             " \u00e9t\u00e9" + "".join(rng.choices("\u00e9\u00e8ab", k=5_000)), ""]
+    ids, counts = own.encode(texts)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert counts.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+
+
 def test_licences_with_their_differences(spark):
     rows = [(1, "Some words. Released under the MIT License.\nMore."), (2, "Released under the ISC License."),
             (3, "This work is licensed under the GNU General Public License, version 2."), (4, None), (5, ""),
@@ -310,6 +323,37 @@ def test_licences_wrapped_over_lines(before, mark, after):
             assert text[found[0][0]:found[0][1]] == wrapped
 
 
+@pytest.mark.parametrize("license, notice", [
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+     "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+     "option) any later version."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+     "General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your "
+     "option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+     "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+     "your option) any later version."),
+    ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")])
+def test_standard_notices(license, notice):
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for mark in ("", "// ", "# "):
+        text = mark + notice.replace("\n", f"\n{mark}") + f"\n\n{mark}Something else."
+        assert [x[2] for x in scanner.scan(text)] == [license]
+
+
+@pytest.mark.parametrize("text", [
+    "You need a driving license to rent a car in version 3 of the game.", "The city permits parking in the public domain.",
+    "The General Public License is discussed in chapter 2.", "An SPDX-License-Identifier line names the license of a file.",
+    "Her work on attribution is licensed to a publisher.", "Fishing is permitted with a license from the office."])
+def test_sentences_about_licences_are_no_notices(text):
+    assert licenses.Scanner(licenses.TEMPLATES).scan(text) == []
+
+
 def test_a_notice_without_a_full_stop_ends_with_its_line():
     found = licenses.Scanner(licenses.TEMPLATES).scan("Some title\nReleased under the MIT License\nEnjoy")
     assert [x[:3] for x in found] == [(11, 41, "MIT")]
