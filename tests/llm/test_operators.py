@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -107,6 +108,18 @@ def test_language_model_matches_plain_counts_and_beats_them(docs, texts, spark):
         assert found[i][3] == pytest.approx(base) and found[i][4] < 0
 
 
+@pytest.mark.parametrize("pairs", [1_000_000, 12])
+def test_probabilities_of_all_texts_add_up_to_one(spark, monkeypatch, pairs):
+    monkeypatch.setattr(language_model, "PAIRS", pairs)
+    rng = random.Random(5)
+    learned = [(i, " ".join(rng.choices("ab", (5, 1), k=rng.choice((0, 0, 0, 1, 1, 2))))) for i in range(200)]
+    every = [" ".join(x) for size in range(8) for x in itertools.product(("a", "b", "unknown"), repeat=size)]
+    docs = spark.createDataFrame(learned + [(1000 + i, text) for i, text in enumerate(every)], "doc_id long, text string")
+    found = language_model.score(docs, F.col("doc_id") < 1000, F.col("doc_id") % 4 == 0).where("doc_id >= 1000")
+    total = found.agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
+    assert 0.99 < total < 1 + 1e-9
+
+
 def test_language_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = language.document_languages(spark, folder).where("held_out")
