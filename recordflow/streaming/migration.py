@@ -98,8 +98,8 @@ def run_migrate_topics(spark: SparkSession, topics: list[str | DataFrame], commi
     every = streams[0].select(*logs.ENVELOPE_COLUMNS)
     for stream in streams[1:]:
         every = every.unionByName(stream.select(*logs.ENVELOPE_COLUMNS))
-    jobs.run_available(every.writeStream.foreachBatch(lambda batch, _: copy_in_batches(batch, table, max_records)),
-                       work_dir, "migrate")
+    jobs.run_available(spark, every.writeStream.foreachBatch(lambda batch, _: copy_in_batches(batch, table, max_records)),
+                       work_dir, "migrate", stateful=False)
     positions = consumers.positions(commits)
     VersionedTable(spark, f"{work_dir}/positions").commit(new_positions(migrated_records(spark, work_dir), positions))
 
