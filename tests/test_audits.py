@@ -100,3 +100,14 @@ def test_trending_hashtags(spark, folder):
         rising = sorted((week(t) - 7 * n, t.encode(), t, n) for (d, t), n in list(used.items()) if d == day and 7 * n > week(t))
         expected += [(day, rank, t, n, week(t)) for rank, (_, _, t, n) in enumerate(rising[:10], 1)]
     assert rows(posts.trending_hashtags(spark, folder)) == sorted(expected)
+
+
+def test_linked_groups_broadcast_nothing(spark):
+    """Works where a broadcast of any size fails."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 41)], "a int, b int")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = {r.member: r.group for r in groups.linked_groups(links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {**dict.fromkeys(range(21), 0), 40: 40, 41: 40}
