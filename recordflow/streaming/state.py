@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 # Ship these functions to Python workers by value, so executors need only
 # pandas and pyspark, not this package on their path.
@@ -26,8 +24,6 @@ MOVE_STATE = T.StructType([
     T.StructField("offset", T.LongType()),
 ])
 
-ENRICH_SCHEMA = "partition int, offset long, user string, purchase string, profile string"
-
 
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = list(chunks)
@@ -66,64 +62,6 @@ def move_users(key, chunks, state) -> Iterator[pd.DataFrame]:
         yield frame.groupby("colour", as_index=False, sort=False)["delta"].sum()
 
 
-class EnrichPurchases(StatefulProcessor):
-    """Purchases of a user wait until the watermark has passed them and get the profile
-    of their time: the last change up to it in order of time, partition and offset.
-
-    The state holds the waiting purchases, the profile changes since the watermark and
-    the last one before it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.changes = handle.getListState("changes", "ts long, partition int, offset long, profile string")
-        self.waiting = handle.getListState("waiting", "ts long, partition int, offset long, purchase string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows), ignore_index=True)
-        if key[0] is None:  # progress marks
-            return
-        for side, stored in ((0, self.changes), (1, self.waiting)):
-            own = new[new["side"] == side]
-            if len(own):
-                stored.appendList([(int(ts), int(partition), int(offset), None if pd.isna(value) else value)
-                                   for ts, partition, offset, value in own[["ts", "partition", "offset", "text"]].values])
-                if side:
-                    self._wake(own["ts"].min())
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        until = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = list(self.waiting.get())
-        due = [row for row in waiting if row[0] < until]
-        if not due:
-            return
-        changes = sorted(self.changes.get(), key=lambda row: row[:3])
-        times = [row[0] for row in changes]
-        last = [bisect_right(times, row[0]) - 1 for row in due]
-        yield pd.DataFrame({
-            "partition": [row[1] for row in due], "offset": [row[2] for row in due], "user": key[0],
-            "purchase": [row[3] for row in due], "profile": [changes[i][3] if i >= 0 else None for i in last]})
-        _replace(self.changes, changes[max(0, bisect_left(times, until) - 1):])
-        left = [row for row in waiting if row[0] >= until]
-        _replace(self.waiting, left)
-        if left:
-            self._wake(min(row[0] for row in left))
-
-    def _wake(self, ts: int) -> None:
-        """Come back once the watermark, in whole milliseconds, has passed a time."""
-        self.handle.registerTimer(int(ts) // 1000 + 1)
-
-    def close(self) -> None:
-        pass
-
-
-def _replace(stored, rows: list) -> None:
-    """Put rows in place of a list state's own."""
-    stored.clear()
-    if rows:
-        stored.appendList([tuple(row) for row in rows])
-
-
 RUNNING_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
