@@ -25,41 +25,29 @@ MOVE_STATE = T.StructType([
 ])
 
 
-def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = list(chunks)
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return rows.sort_values(order, kind="stable")
-
-
 def move_users(key, chunks, state) -> Iterator[pd.DataFrame]:
     """Per user: each newer valid line moves the user from the stored colour
     to the line's colour, giving -1 and +1 deltas.  A line older than the
     stored one moves nobody, so disorder across batches cannot change the
     final colours; its colour still gets a 0 delta, so that every colour of
     a valid line is reported."""
-    rows = _rows(chunks, ["ts", "partition", "offset"])
+    rows = sorted(row for chunk in chunks for row in zip(*(chunk[c].tolist() for c in ("ts", "partition", "offset", "colour"))))
     colour, order = None, None
     if state.exists:
         colour, ts, part, off = state.get
         order = (ts, part, off)
-    out_colour, out_delta = [], []
-    for ts, part, off, new in zip(rows["ts"], rows["partition"], rows["offset"], rows["colour"]):
-        here = (int(ts), int(part), int(off))
+    deltas = {}
+    for *here, new in rows:
+        here = tuple(here)
+        deltas.setdefault(new, 0)
         if order is not None and here <= order:
-            out_colour.append(new)
-            out_delta.append(0)
             continue
         if colour is not None:
-            out_colour.append(colour)
-            out_delta.append(-1)
-        out_colour.append(new)
-        out_delta.append(1)
+            deltas[colour] = deltas.get(colour, 0) - 1
+        deltas[new] += 1
         colour, order = new, here
-    if order is not None:
-        state.update((colour, *order))
-    if out_colour:
-        frame = pd.DataFrame({"colour": out_colour, "delta": out_delta})
-        yield frame.groupby("colour", as_index=False, sort=False)["delta"].sum()
+    state.update((colour, *order))
+    yield pd.DataFrame({"colour": list(deltas), "delta": list(deltas.values())})
 
 
 RUNNING_SCHEMA = T.StructType([
