@@ -1,55 +1,9 @@
-"""What the streaming jobs keep per key, and how each batch changes it."""
+"""Schema of what the stream of running balances writes."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import types as T
 
-# Ship these functions to Python workers by value, so executors need only
-# pandas and pyspark, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MOVE_SCHEMA = T.StructType([
-    T.StructField("colour", T.StringType()),
-    T.StructField("delta", T.LongType()),
-])
-MOVE_STATE = T.StructType([
-    T.StructField("colour", T.StringType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-
-
-def move_users(key, chunks, state) -> Iterator[pd.DataFrame]:
-    """Per user: each newer valid line moves the user from the stored colour
-    to the line's colour, giving -1 and +1 deltas.  A line older than the
-    stored one moves nobody, so disorder across batches cannot change the
-    final colours; its colour still gets a 0 delta, so that every colour of
-    a valid line is reported."""
-    rows = sorted(row for chunk in chunks for row in zip(*(chunk[c].tolist() for c in ("ts", "partition", "offset", "colour"))))
-    colour, order = None, None
-    if state.exists:
-        colour, ts, part, off = state.get
-        order = (ts, part, off)
-    deltas = {}
-    for *here, new in rows:
-        here = tuple(here)
-        deltas.setdefault(new, 0)
-        if order is not None and here <= order:
-            continue
-        if colour is not None:
-            deltas[colour] = deltas.get(colour, 0) - 1
-        deltas[new] += 1
-        colour, order = new, here
-    state.update((colour, *order))
-    yield pd.DataFrame({"colour": list(deltas), "delta": list(deltas.values())})
-
-
 RUNNING_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
