@@ -9,7 +9,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators import scan
 from recordflow.plans import consumers
+from recordflow.session import new_run_dir
 from recordflow.sources import logs
 from recordflow.sources.versions import BatchTable, VersionedTable
 from recordflow.streaming import jobs
@@ -19,11 +21,21 @@ COPIED = "topic string, partition int, source_offset long, offset long, timestam
          "key binary, value binary"
 
 
-def distinct_ranks(records: DataFrame) -> DataFrame:
-    """Each record once, with ``rank``: its place among its partition's offsets, from 1."""
-    order = Window.partitionBy(*PARTITION).orderBy("offset")
-    ranked = records.withColumns({"rank": F.dense_rank().over(order), "_before": F.lag("offset").over(order)})
-    return ranked.filter(~F.col("_before").eqNullSafe(F.col("offset"))).drop("_before")
+def distinct_ranks(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
+    """Each record once, with ``rank``, its place among its partition's offsets from 1, and
+    ``total``, the number of those.
+
+    Records are counted by ranges of offsets first, so a long partition spreads over many tasks."""
+    key = [*PARTITION, scan.CHUNK]
+    chunks = scan.with_offset_chunk(records, chunk_offsets)
+    counts = scan.materialize(chunks.groupBy(*key).agg(F.count_distinct("offset").alias("n")))
+    whole = Window.partitionBy(*PARTITION)
+    before = whole.orderBy(scan.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"), F.sum("n").over(whole).alias("total"))
+    order = Window.partitionBy(*key).orderBy("offset")
+    ranked = chunks.withColumns({"_rank": F.dense_rank().over(order), "_before": F.lag("offset").over(order)})
+    return (ranked.filter(~F.col("_before").eqNullSafe(F.col("offset"))).join(starts, key)
+            .withColumn("rank", F.col("_start") + F.col("_rank")).drop("_before", "_rank", "_start", scan.CHUNK))
 
 
 def copy_in_batches(records: DataFrame, table: BatchTable, max_records: int) -> None:
@@ -34,37 +46,31 @@ def copy_in_batches(records: DataFrame, table: BatchTable, max_records: int) ->
     last offset read and the next one to write.  Records of a partition come in order of
     offset, so whatever lies at or below the last offset is there already.  That makes a
     repeated call, after a stop at any point, go on where the table ends.
+
+    All new records are numbered and divided into batches once, so that a batch reads no
+    others however many there are.
     """
     spark = records.sparkSession
     done = json.loads(table.last_input() or "{}")
-
-    def beyond(limits: dict[str, dict[str, list[int]]]) -> DataFrame:
-        rows = [(topic, int(p), *values) for topic, parts in limits.items() for p, values in parts.items()]
-        known = spark.createDataFrame(rows, "topic string, partition int, _last long, _next long, _upto long")
-        joined = records.join(F.broadcast(known), PARTITION, "left")
-        return joined.filter((F.col("offset") > F.coalesce("_last", F.lit(-1)))
-                             & (F.col("offset") <= F.coalesce("_upto", F.lit(2**63 - 1))))
-
-    fresh = beyond({topic: {p: [*ends, None] for p, ends in parts.items()} for topic, parts in done.items()})
-    counts = {(r.topic, r.partition): r.n for r in fresh.groupBy(*PARTITION).agg(F.count_distinct("offset").alias("n")).collect()}
+    known = spark.createDataFrame([(topic, int(p), *ends) for topic, parts in done.items() for p, ends in parts.items()],
+                                  "topic string, partition int, _last long, _next long")
+    fresh = records.join(F.broadcast(known), PARTITION, "left").filter(F.col("offset") > F.coalesce("_last", F.lit(-1)))
+    counts = fresh.groupBy(*PARTITION).agg(F.count_distinct("offset").alias("n")).collect()
     if not counts:
         return
-    batches = math.ceil(sum(counts.values()) / max(1, max_records - len(counts)))
-    # Every batch takes an equal share of each partition.  Ends: one row per batch and partition.
-    total = spark.createDataFrame([(*key, n) for key, n in counts.items()], "topic string, partition int, _n long")
-    share = F.floor((F.col("rank") - 1) * batches / F.col("_n"))
-    ends = (distinct_ranks(fresh.drop("_last", "_next", "_upto")).join(F.broadcast(total), PARTITION)
-            .groupBy(*PARTITION, share.alias("batch")).agg(F.max("offset").alias("end"), F.count("*").alias("n")).collect())
-    for number in range(batches):
-        limits: dict[str, dict[str, list[int]]] = {}
+    batches = math.ceil(sum(r.n for r in counts) / max(1, max_records - len(counts)))
+    # Every batch takes an equal share of each partition.
+    share = F.floor((F.col("rank") - 1) * batches / F.col("total"))
+    path = new_run_dir(spark, "migrated-batches")
+    distinct_ranks(fresh).select(
+        *PARTITION, F.col("offset").alias("source_offset"), (F.coalesce("_next", F.lit(0)) + F.col("rank") - 1).alias("offset"),
+        "timestamp", "timestampType", "key", "value", share.alias("batch")).write.partitionBy("batch").parquet(path)
+    numbered = spark.read.schema(f"{COPIED}, batch long").parquet(path)
+    ends = numbered.groupBy(*PARTITION, "batch").agg(F.max("source_offset").alias("end"), F.max("offset").alias("last")).collect()
+    for number in sorted({row.batch for row in ends}):
         for row in (row for row in ends if row.batch == number):
-            last, following = done.get(row.topic, {}).get(str(row.partition), (-1, 0))
-            limits.setdefault(row.topic, {})[str(row.partition)] = [last, following, row.end]
-            done.setdefault(row.topic, {})[str(row.partition)] = [row.end, following + row.n]
-        copied = distinct_ranks(beyond(limits).filter(F.col("_upto").isNotNull())).select(
-            *PARTITION, F.col("offset").alias("source_offset"), (F.col("_next") + F.col("rank") - 1).alias("offset"),
-            "timestamp", "timestampType", "key", "value")
-        table.append_next(copied, json.dumps(done))
+            done.setdefault(row.topic, {})[str(row.partition)] = [row.end, row.last + 1]
+        table.append_next(spark.read.schema(COPIED).parquet(f"{path}/batch={number}"), json.dumps(done))
 
 
 def new_positions(copied: DataFrame, positions: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:

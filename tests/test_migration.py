@@ -71,6 +71,26 @@ def test_topics_move_once_across_stops(spark, scratch, monkeypatch):
                          ("h", "b", 0): 0, ("h", "gone", 4): 0}
 
 
+def test_each_batch_reads_its_own_records_only(spark, scratch, monkeypatch):
+    add(spark, f"{scratch}/a", records("a", 0, range(100)))
+    write, read = BatchTable.append_next, []
+
+    def noted(self, df, input_id):
+        read.append(sum(spark.read.parquet(path).count() for path in df.inputFiles()))
+        write(self, df, input_id)
+
+    monkeypatch.setattr(BatchTable, "append_next", noted)
+    migration.copy_in_batches(spark.read.schema(logs.ENVELOPE_SCHEMA).parquet(f"{scratch}/a"), BatchTable(spark, f"{scratch}/out"), 26)
+    assert read == [25, 25, 25, 25]
+
+
+def test_ranks_go_on_from_range_to_range(spark):
+    offsets = [0, 3, 9, 10, 10, 25, 26, 70]
+    ranked = migration.distinct_ranks(spark.createDataFrame(records("a", 0, offsets), logs.ENVELOPE_SCHEMA), chunk_offsets=10)
+    assert sorted((r.offset, r["rank"], r.total) for r in ranked.collect()) == [
+        (o, i, 7) for i, o in enumerate(sorted(set(offsets)), 1)]
+
+
 def test_positions_in_one_range_and_beyond_it(spark):
     copied = spark.createDataFrame([("a", 0, o) for o in range(0, 100, 7)], "topic string, partition int, source_offset long")
     positions = spark.createDataFrame([(str(o), "a", 0, o) for o in (0, 1, 13, 14, 56, 99, 500)],
