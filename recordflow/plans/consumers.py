@@ -16,6 +16,8 @@ from recordflow.operators import aggregates, scan
 from recordflow.sources import logs
 
 GROUP_PART = ["group_id", "topic", "partition"]
+# Offsets of a partition that one task scans together: few enough that tasks get alike many records.
+RANGE = 1 << 16
 
 
 def positions(commits: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def processed_times(records: DataFrame, commits: DataFrame) -> DataFrame:
     read = records.join(commits.select("group_id", "topic").distinct(), "topic").select(
         *GROUP_PART, (-F.col("offset")).alias("offset"), F.lit(0).alias("side"), "timestamp",
         F.lit(None).cast("timestamp").alias("_at"))
-    merged = scan.cluster_by_chunk(scan.with_offset_chunk(marks.unionByName(read)), GROUP_PART)
+    merged = scan.cluster_by_chunk(scan.with_offset_chunk(marks.unionByName(read), RANGE), GROUP_PART)
     carried = scan.carry_last(merged, GROUP_PART, ["offset", "side"], F.col("_at"), "processed_at")
     return carried.filter(F.col("side") == 0).select(
         *GROUP_PART, (-F.col("offset")).alias("offset"), "timestamp", "processed_at")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from recordflow.operators import scan
 from recordflow.plans import accounts, colours, consumers, logs, posts, profiles, words
 from tests import brute
 from tests.conftest import data_root
@@ -178,3 +179,18 @@ def test_republish_by_id_properties(spark, folder, scratch):
             key_rows.setdefault(key, []).append((o, brute.order_key(src)))
     assert all(sorted(offs) == list(range(len(offs))) for offs in by_partition.values())
     assert all([k for _, k in sorted(v)] == sorted(k for _, k in v) for v in key_rows.values())
+
+
+def test_a_long_partition_is_scanned_in_short_ranges(spark, monkeypatch):
+    """Records and the commit are made up for the test."""
+    records = spark.range(200_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp")
+    commits = spark.sql("SELECT 'g' AS group_id, 't' AS topic, 0 AS partition, 150000L AS committed_offset, timestamp_seconds(200000) AS commit_ts")
+    carry, longest = scan.carry_last, []
+
+    def noted(df, keys, *rest):
+        longest.append(df.groupBy(*keys, scan.CHUNK).count().agg({"count": "max"}).first()[0])
+        return carry(df, keys, *rest)
+
+    monkeypatch.setattr(scan, "carry_last", noted)
+    assert consumers.processed_times(records, commits).filter("processed_at IS NOT NULL").count() == 150_000
+    assert longest[0] < 70_000
