@@ -1,15 +1,14 @@
-"""Log probability of documents under an interpolated word n-gram model.
-
-A word follows the last frequent word before it. The maximum-likelihood estimate of
-that pair is mixed with the word's own frequency (deleted interpolation). How much the
-pair counts depends on how frequent its first word is, and expectation-maximisation
-learns that from documents that were left out of the estimates. Pairs too rare for the
-broadcast table are estimated together, so that the chances of all words after a context
-add up to one.
-
-All words that training texts lack are one unknown word. Word counts of the whole
-corpus stay distributed; only what is more frequent than a fixed share of all words is
-broadcast, and no more than the inverse of that share can be.
+"""Log probability of documents under an interpolated word pair model.
+
+The maximum-likelihood estimate of a word after the word before it is mixed with the
+word's own frequency (deleted interpolation). How much the pair counts depends on how
+frequent its first word is, and expectation-maximisation learns that from documents that
+were left out of the estimates.
+
+All words that training texts lack are one unknown word. The counts of all words and of
+all neighbouring pairs stay distributed, and documents are joined to them. Only what is
+more frequent than a fixed share of all words is broadcast instead, and no more than the
+inverse of that share can be.
 """
 
 from __future__ import annotations
@@ -22,19 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recordflow.llm import tables
-from recordflow.llm.words import distinct, find_words, hash_words, mix, slices
+from recordflow.llm.words import distinct, find_words, hash_words, slices
 
 ITERATIONS = 30
-# At most so many contexts, words after them, pairs of both, and words are broadcast:
-# each is at least one in so many of the training words.
-CONTEXTS = 1_000
-FOLLOWERS = 20_000
+# Pairs and words that are at least one in so many of the training words are broadcast;
+# documents are joined to the others.
 PAIRS = 1_000_000
 WORDS = 1_000_000
 # Counts from here on are alike when rare words' estimates are weighed.
 LARGE = 1_000
-# Stand for the end and the start of a text among the hashes of words.
-END, START = 1, 2
+# Steps in which held-out pairs are put together, by the binary logarithm of their estimates' ratio.
+STEPS = 8
+# Stands for the end of a text among the hashes of words, and comes before its first word.
+END = 1
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,21 +51,12 @@ def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def contexts(hashes: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The last word of ``table`` before each token in its text, else the start."""
-    known = find(table, hashes) >= 0
-    place = np.where(known, np.arange(1, len(hashes) + 1), 0)
-    place[1:], place[:1] = place[:-1].copy(), 0
-    place[starts] = starts
-    before = np.maximum.accumulate(place)
-    first = np.zeros(len(hashes), bool)
-    first[starts] = True
-    owner = starts[np.cumsum(first) - 1] if len(starts) else place
-    return np.where(before > owner, hashes[np.maximum(before - 1, 0)], START)
-
-
-def pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(mix(context.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
+def pairs_of(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each token and the one before it, and the one before it. The key's
+    exclusive or with twice the first hash is the second."""
+    before = np.roll(hashes, 1)
+    before[starts] = END
+    return before << 1 ^ hashes, before
 
 
 class Unigram(NamedTuple):
@@ -94,32 +84,38 @@ def learn_unigram(fitted: np.ndarray, kinds: np.ndarray, held: np.ndarray, all_t
     return Unigram(unknown, (1 - unknown) * by_count / max(all_tokens, 1), (1 - unknown) * even)
 
 
-def learn_weights(size: np.ndarray, longer: np.ndarray, shorter: np.ndarray, held: np.ndarray,
-                  held_by_size: np.ndarray) -> np.ndarray:
-    """Weight of the longer estimate for each size of context, that makes the held-out
-    pairs likeliest; ``held_by_size`` counts them by size."""
-    weights = np.full(64, 0.5)
+def learn_weights(size: np.ndarray, ratio: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Weight of the pairs' estimate for each size of first word, that makes the ``held``
+    pairs likeliest; ``ratio`` is their estimate by that of the word alone."""
+    weights, by_size = np.full(64, 0.5), np.bincount(size, held, 64)
     for _ in range(ITERATIONS):
-        part = weights[size] * longer / (weights[size] * longer + (1 - weights[size]) * shorter)
-        weights = np.bincount(size, held * part, 64) / (held_by_size + 1)
-    return weights
+        part = weights[size] * ratio / (weights[size] * ratio + 1 - weights[size])
+        weights = np.bincount(size, held * part, 64) / (by_size + 1)
+    # A size without held-out pairs is taken for the next smaller one that has some.
+    return weights[np.maximum.accumulate(np.where(by_size > 0, np.arange(64), 0))]
 
 
 def sizes(counts: np.ndarray) -> np.ndarray:
-    """Bucket of a context's frequency: its number of binary digits."""
+    """Bucket of a word's frequency: its number of binary digits less one."""
     return np.log2(np.maximum(counts, 1)).astype(int)
 
 
-def _tally(keys: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
-    first, codes = distinct(keys)
+def _size(count: Column) -> Column:
+    return F.length(F.bin(count)) - 1
+
+
+def _tally(held: np.ndarray, key: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    first, codes = distinct(key)
     total, left_out = np.bincount(codes, minlength=len(first)), np.bincount(codes[held], minlength=len(first))
-    return pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(total - left_out), pa.array(left_out)],
-                                      ["key", "fitted", "held"])
+    names = {"key": key, **others}
+    return pa.RecordBatch.from_arrays([*(pa.array(x[first]) for x in names.values()), pa.array(total - left_out),
+                                       pa.array(left_out)], [*names, "fitted", "held"])
 
 
-def _sums(rows: DataFrame, run) -> DataFrame:
-    return (rows.mapInArrow(run, "key long, fitted long, held long").groupBy("key")
-            .agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")))
+def _sums(rows: DataFrame, run, *keys: str) -> DataFrame:
+    kinds = ", ".join(f"{x} long" for x in (*keys, "fitted", "held"))
+    return (rows.mapInArrow(run, kinds).groupBy(*keys).agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held"))
+            .withColumn("count", F.col("fitted") + F.col("held")))
 
 
 def _columns(table: DataFrame, *names: str) -> list[np.ndarray]:
@@ -138,90 +134,87 @@ def score(docs: DataFrame, training: Column, held: Column, id_column: str = "doc
     spark = docs.sparkSession
     train = docs.where(training).select("text", F.coalesce(held, F.lit(False)).alias("held"))
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in slices(batches):
             hashes, starts = tokens(batch.column("text"))
             lengths = np.diff(np.append(starts, len(hashes)))
-            yield _tally(hashes, np.repeat(batch.column("held").to_numpy(zero_copy_only=False), lengths))
+            yield hashes, starts, np.repeat(batch.column("held").to_numpy(zero_copy_only=False), lengths)
 
-    words = tables.write_once(_sums(train, count_words).withColumn("count", F.col("fitted") + F.col("held")), "words")
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, _, left_out in read_tokens(batches):
+            yield _tally(left_out, hashes)
+
+    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, starts, left_out in read_tokens(batches):
+            keys, before = pairs_of(hashes, starts)
+            yield _tally(left_out, keys, before=before)
+
+    words = tables.write_once(_sums(train, count_words, "key"), "words")
     total, kinds = words.agg(*(F.coalesce(x, F.lit(0)) for x in (
         F.sum("count"), F.count("*")))).first()
     by_count = words.groupBy(F.least("fitted", F.lit(LARGE)).alias("n")).agg(
         F.count("*").alias("kinds"), F.sum("held").alias("held"))
     one_word = learn_unigram(*_columns(by_count, "n", "kinds", "held"), total)
     one_word = one_word._replace(even=one_word.even / max(kinds, 1))
-    frequent, counts = _columns(words.where(F.col("count") >= total / WORDS).orderBy("key"), "key", "count")
-    first_words, followers = frequent[counts >= total / CONTEXTS], frequent[counts >= total / FOLLOWERS]
-    model = spark.sparkContext.broadcast((first_words, followers))
 
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_words, followers = model.value
-        for batch in slices(batches):
-            hashes, starts = tokens(batch.column("text"))
-            left_out = np.repeat(batch.column("held").to_numpy(zero_copy_only=False),
-                                 np.diff(np.append(starts, len(hashes))))
-            before, known = contexts(hashes, starts, first_words), find(followers, hashes) >= 0
-            # A context's own total has the context as its key.
-            yield _tally(np.append(before, pair(before[known], hashes[known])), np.append(left_out, left_out[known]))
-
-    pairs = _sums(train, count_pairs).where(
-        (F.col("fitted") + F.col("held") >= total / PAIRS) | F.col("key").isin(START)).orderBy("key")
-    keys, fitted, left_out = _columns(pairs, "key", "fitted", "held")
-    # Every pair that can be in the table, from its two words.
-    starts_of = np.append(first_words, START)
-    at = find(keys, starts_of)
-    context_fitted = np.where(at >= 0, fitted[at] if len(keys) else 0, 0)
-    context_held = np.where(at >= 0, left_out[at] if len(keys) else 0, 0)
-    found = [(np.full(len(hit), k), np.flatnonzero(places >= 0), hit) for k, word in enumerate(starts_of)
-             if len(hit := (places := find(keys, pair(np.full(len(followers), word), followers)))[places >= 0])]
-    context, follower, place = (np.concatenate([x[i] for x in found] or [np.zeros(0, np.int64)]) for i in range(3))
-    # What a context's rare pairs take of its estimate is shared out by the words' own frequency.
-    kinds_of_context = len(starts_of)
-    longer = fitted[place] / np.maximum(context_fitted[context], 1)
-    rare_part = 1 - np.bincount(context, longer, kinds_of_context)
-    follower_counts = counts[find(frequent, followers)][follower] if len(followers) else follower
-    alone = one_word.chance(follower_counts)
-    rare_held = context_held - np.bincount(context, left_out[place], kinds_of_context)
-    size_of = sizes(context_fitted)
-    weights = learn_weights(np.append(size_of[context], size_of), np.append(longer + rare_part[context] * alone, rare_part),
-                            np.append(alone, np.ones(kinds_of_context)), np.append(left_out[place], rare_held),
-                            np.bincount(size_of, context_held, 64))
-    weight_of = weights[size_of]
-    mixed = weight_of[context] * (fitted + left_out)[place] / np.maximum(context_fitted + context_held, 1)[context]
-    remaining = 1 - np.bincount(context, mixed, kinds_of_context)
-    order, by_context = np.argsort(keys[place]), np.argsort(starts_of)
+    # A text's end comes before its first word, so a word's count is also that of its pairs.
+    first_words = words.select(F.col("key").alias("before"), F.col("fitted").alias("before_fitted"),
+                               F.col("count").alias("before_count"))
+    second_words = words.select(F.col("key").alias("word"), F.col("count").alias("word_count"))
+    pairs = tables.write_once(
+        _sums(train, count_pairs, "key", "before").join(first_words, "before")
+        .withColumn("word", F.col("key").bitwiseXOR(F.shiftleft("before", 1))).join(second_words, "word")
+        .select("key", "fitted", "held", "count", "before_fitted", "before_count", "word_count"), "pairs")
+    alone = one_word.chance(F.col("word_count"))
+    step = F.round(F.log2(F.col("fitted") / F.col("before_fitted") / alone) * STEPS)
+    held_out = (pairs.where("held > 0 AND before_fitted > 0")
+                .groupBy(_size(F.col("before_fitted")).alias("size"), F.when(F.col("fitted") > 0, step).alias("step"))
+                .agg(F.sum("held").alias("held"))
+                .select("size", F.coalesce(F.pow(F.lit(2.0), F.col("step") / STEPS), F.lit(0.0)).alias("ratio"), "held"))
+    weights = learn_weights(*_columns(held_out, "size", "ratio", "held"))
+
+    # log(w * pair + (1 - w) * alone) = log(1 - w) + log(alone) + log(1 + w * pair / ((1 - w) * alone)):
+    # the first two depend on one word each, the last is what a known pair adds.
+    by_size = lambda values, count: F.element_at(F.array(*map(F.lit, values.tolist())), _size(count) + 1)
+    pairs = pairs.select("key", "count", F.log10(1 + by_size(weights / (1 - weights), F.col("before_count")) * F.col("count")
+                                                 / F.col("before_count") / alone).alias("log"))
+    is_frequent = lambda share: F.col("count") >= total / share
     estimates = spark.sparkContext.broadcast((
-        frequent, counts, first_words, keys[place][order], mixed[order], starts_of[by_context], remaining[by_context]))
+        *_columns(words.where(is_frequent(WORDS)).orderBy("key"), "key", "count"),
+        *_columns(pairs.where(is_frequent(PAIRS)).orderBy("key"), "key", "log")))
     docs = docs.select(F.col(id_column).alias("id"), "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, first_words, pair_keys, mixed, context_keys, rest = estimates.value
+        frequent, counts, frequent_pairs, pair_logs = estimates.value
+        word_logs = np.log10(one_word.chance(counts) * (1 - weights[sizes(counts)]))
+        look_up = lambda values, at: np.where(at >= 0, values[at] if len(values) else 0, 0.0)
         for batch in slices(batches):
             hashes, starts = tokens(batch.column("text"))
-            first, codes = distinct(hashes)
-            at = find(frequent, hashes[first])
-            size = np.where(at >= 0, counts[at] if len(counts) else 0, 0)[codes]
-            before, rare = contexts(hashes, starts, first_words), size == 0
-            place = find(pair_keys, pair(before, hashes))
-            chance = np.where(rare, 1, one_word.chance(size)) * rest[find(context_keys, before)]
-            chance += np.where(place >= 0, mixed[place] if len(mixed) else 0, 0)
-            lengths = np.diff(np.append(starts, len(hashes)))
-            sums = lambda x: np.add.reduceat(x, starts) if len(starts) else x
-            ends = np.append(0, np.cumsum(sums(rare.astype(np.int64))))
+            keys, _ = pairs_of(hashes, starts)
+            word, pair = find(frequent, hashes), find(frequent_pairs, keys)
+            sums = lambda x, starts=starts: np.add.reduceat(x, starts) if len(starts) else x
+            rare = np.stack([word < 0, pair < 0], axis=1)
+            ends = np.append(0, np.cumsum(sums(rare.sum(axis=1))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(lengths), pa.array(sums(np.log10(chance))), pa.array(sums(np.log10(size + 1))),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rare]))],
-                ["id", "n_tokens", "logs", "base_logs", "rare"])
+                [batch.column("id"), pa.array(np.diff(np.append(starts, len(hashes)))), pa.array(sums((word < 0).astype(np.int64))),
+                 pa.array(sums(look_up(word_logs, word) + look_up(pair_logs, pair))),
+                 pa.array(sums(np.log10(look_up(counts, word) + 1))),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.stack([hashes, keys], axis=1)[rare]))],
+                ["id", "n_tokens", "n_rare", "logs", "base_logs", "rare"])
 
     scored = tables.write_once(
-        docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n_tokens long, logs double, base_logs double, rare array<long>")
+        docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n_tokens long, n_rare long, logs double, base_logs double, "
+                             "rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scored")
-    # Frequent words were counted above, so no key of this join is frequent.
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "count"), "key").groupBy("row")
-            .agg(F.sum(F.log10(F.col("count") + 1)).alias("rare_base"), F.count("*").alias("rare_known"),
-                 F.sum(F.log10(one_word.chance(F.col("count")))).alias("rare_logs")))
-    missing = F.size("rare") - F.coalesce("rare_known", F.lit(0))
+    # Frequent words and pairs were counted above, so no key of this join is frequent.
+    known = words.where(~is_frequent(WORDS)).select(
+        "key", F.log10(one_word.chance(F.col("count")) * by_size(1 - weights, F.col("count"))).alias("log"),
+        F.col("count").alias("word_count")).unionByName(
+        pairs.where(~is_frequent(PAIRS)).select("key", "log"), allowMissingColumns=True)
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(known, "key").groupBy("row")
+            .agg(F.sum(F.log10(F.col("word_count") + 1)).alias("rare_base"), F.count("word_count").alias("rare_known"),
+                 F.sum("log").alias("rare_logs")))
+    missing = F.col("n_rare") - F.coalesce("rare_known", F.lit(0))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_tokens") - missing).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -120,6 +120,23 @@ def test_probabilities_of_all_texts_add_up_to_one(spark, monkeypatch, pairs):
     assert 0.99 < total < 1 + 1e-9
 
 
+@pytest.mark.parametrize("share", [1_000_000, 20])
+def test_every_neighbouring_pair_counts(spark, monkeypatch, share):
+    """Words that always come in the same pairs, each pair far too rare to be broadcast."""
+    monkeypatch.setattr(language_model, "PAIRS", share)
+    monkeypatch.setattr(language_model, "WORDS", share)
+    rng = random.Random(8)
+    text = lambda: " ".join(f"left{k} right{k}" for k in rng.choices(range(300), k=40))
+    usual = [text() for _ in range(300)]
+    swapped = [" ".join(w for pair in zip(t.split()[1::2], t.split()[::2]) for w in pair) for t in usual[:20]]
+    rows = [*enumerate(usual), *((1000 + i, t) for i, t in enumerate(swapped))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(language_model.score(docs, F.col("doc_id").between(20, 999), F.col("doc_id") % 5 == 0))
+    # Both have the same words; each word on the right follows from the one on its left.
+    assert all(found[i][3] == pytest.approx(found[1000 + i][3]) for i in range(20))
+    assert all(found[i][4] > found[1000 + i][4] + 40 for i in range(20))
+
+
 def test_language_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = language.document_languages(spark, folder).where("held_out")
