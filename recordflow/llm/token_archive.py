@@ -38,7 +38,7 @@ MIN_USES = 16
 # Pairs down to this part of the most frequent pair's count are replaced in one round.
 SPREAD = 64
 
-# Distinct stretches whose ids a worker keeps; beyond them it starts afresh.
+# Distinct stretches whose ids a worker keeps; beyond them it goes on with the most used quarter.
 KNOWN_STRETCHES = 600_000
 
 
@@ -56,26 +56,41 @@ class Encoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.token_bytes[number] = len(token)  # a letter of the vocabulary is a byte
-        self._forget()
+        # Numbers of the stretches, in their order; their ids one after the other; how many
+        # ids each has; and in how many columns it was met.
+        self.known, self.ids, self.lengths, self.met = {}, *(np.zeros(0, np.int64) for _ in range(3))
 
     def _forget(self) -> None:
-        self.known, self.ids, self.lengths = {}, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Keep the stretches met most often."""
+        kept = np.sort(np.argsort(-self.met, kind="stable")[:KNOWN_STRETCHES // 4])
+        stretches = list(self.known)
+        self.known = {stretches[i]: number for number, i in enumerate(kept.tolist())}
+        self.ids = self.ids[ranges((np.cumsum(self.lengths) - self.lengths)[kept], self.lengths[kept])]
+        self.lengths, self.met = self.lengths[kept], self.met[kept] // 2
 
     def _learn(self, stretches: list[bytes]) -> None:
         """Ask for the ids of new stretches.  Those that start with white space and end
-        without are one text to the library; the bytes of its tokens tell where each ends."""
+        without are one text to the library; the bytes of its tokens tell where each ends.
+        Those that start with a visible ASCII letter get a line break before them, which is a
+        token of its own there and is left out."""
         data, sizes = np.frombuffer(b"".join(stretches), np.uint8), np.fromiter(map(len, stretches), np.int64)
         ends = np.cumsum(sizes)
-        joined = GAP[data[ends - sizes]] & follows_word(data, ends)
+        first, complete = data[ends - sizes], follows_word(data, ends)
+        visible = (first > 32) & (first < 127)
+        joined = (GAP[first] | visible) & complete
+        added = visible[joined]
         one = [stretches[i] for i in np.flatnonzero(joined)]
-        text = b"".join(one).decode()
+        text = b"".join(chain.from_iterable(zip(map((b"", b"\n").__getitem__, added.tolist()), one, strict=True))).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
-        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[joined])) + 1
+        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[joined] + added)) + 1
+        lengths = np.diff(last, prepend=0)
+        ids = np.delete(ids, (last - lengths)[added])
         alone = [stretches[i] for i in np.flatnonzero(~joined)]
         rest = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in alone], add_special_tokens=False)]
         self.known.update(zip(chain(one, alone), count(len(self.lengths)), strict=False))
         self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.int64)])
-        self.lengths = np.concatenate([self.lengths, np.diff(last, prepend=0), np.fromiter(map(len, rest), np.int64)])
+        self.lengths = np.concatenate([self.lengths, lengths - added, np.fromiter(map(len, rest), np.int64)])
+        self.met = np.append(self.met, np.zeros(len(stretches), np.int64))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with an end id after each, and the number of each text's."""
@@ -92,6 +107,7 @@ class Encoder:
         if len(fresh):
             self._learn([keys[i] for i in fresh])
             numbers[fresh] = np.fromiter((self.known[keys[i]] for i in fresh), np.int64, len(fresh))
+        self.met[numbers] += 1
         numbers = numbers[stretches.indices.to_numpy()]
         numbers = np.insert(numbers, found.bounds[1:], len(self.lengths))
         lengths, ids = np.append(self.lengths, 1), np.append(self.ids, END_ID)

@@ -401,6 +401,22 @@ def test_token_archive_reads_back_what_the_library_gives(docs, texts, spark, tmp
         start += len(ids)
 
 
+def test_encoder_keeps_frequent_stretches_when_it_has_met_too_many(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_archive, "KNOWN_STRETCHES", 60)
+    rng, library = random.Random(4), Tokenizer.from_file(bpe.vocabulary_path())
+    with open(bpe.vocabulary_path(), "rb") as file:
+        encoder = token_archive.Encoder(file.read())
+    for number in range(8):
+        column = [f"“{w}”, {w}'s ({w}) often!\n\n{w}?!\u3000\u3000{w}. <|endoftext|>{w}\t" for w in words(rng, 12)]
+        column = [*column, "often", "'s", "\u3000\u3000x", ""] if number < 7 else ["something new"]
+        ids, counts = encoder.encode(pa.array(column))
+        expected = [[*library.encode(text, add_special_tokens=False).ids, token_archive.END_ID] for text in column]
+        assert ids.tolist() == list(itertools.chain.from_iterable(expected)) and counts.tolist() == list(map(len, expected))
+    assert b" often" in encoder.known and len(encoder.known) < 60
+
+
 def test_words_that_a_running_hash_takes_for_equal_keep_their_own_ids():
     from tokenizers import Tokenizer
 
